@@ -18,21 +18,26 @@ def in_scope(
     snapshots: DataFrame,
     commercial_types: DataFrame,
     scope: Scope,
-    start: date,
-    end: date,
+    start: date | None,
+    end: date | None,
 ) -> DataFrame:
     """Snapshot rows dated ``start..end`` that the reports cover, with their label.
 
+    A missing ``start`` or ``end`` leaves that side of the range open.
+
     Kept: a listed deal type, a branch that is not excluded (a missing deal
     type or branch fails both tests) and a ``"<id>-<description>"`` label
     without the excluded text. The label column ``commercial_type_label`` is
     added; all snapshot columns are kept. Input copies are not removed here.
     """
     rows = snapshots.filter(
-        F.col("snapshot_date").between(F.lit(start), F.lit(end))
-        & F.col("deal_type_id").isin(list(scope.deal_types))
+        F.col("deal_type_id").isin(list(scope.deal_types))
         & ~F.col("branch_id").isin(list(scope.excluded_branches))
     )
+    if start is not None:
+        rows = rows.filter(F.col("snapshot_date") >= F.lit(start))
+    if end is not None:
+        rows = rows.filter(F.col("snapshot_date") <= F.lit(end))
     types = commercial_types.select("commercial_type_id", "description")
     labelled = rows.join(types, "commercial_type_id", "left").withColumn(
         "commercial_type_label",
