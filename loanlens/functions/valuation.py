@@ -1,20 +1,22 @@
 """Column expressions that value a loan's outstanding principal.
 
-All arithmetic stays in decimal: amounts are integers in minor units, rates
-have six decimals, and each formula divides once at the end, so a balance is
-exact to six places before any cast to double.
+Amounts are summed exactly as decimal integers in minor units; the sum is
+then converted in double precision. Spark's decimal typing would cap the
+scale of ``amount * rate / base`` at six places (the product already needs
+more than 38 digits of precision), which loses more than double precision
+does when balances are later subtracted from each other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DoubleType
 
 from loanlens.sources.tables import MONEY
 
 # Type of every computed balance in local major units.
-BALANCE = DecimalType(38, 6)
+BALANCE = DoubleType()
 
 
 
@@ -22,8 +24,9 @@ def _zero() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def _hundred() -> Column:
-    return F.lit(100).cast(DecimalType(3, 0))
+def _major(minor: Column) -> Column:
+    """Minor units (exact decimal) to major units (double)."""
+    return minor.cast(BALANCE) / F.lit(100.0)
 
 
 def _account(name: str) -> Column:
@@ -67,16 +70,16 @@ def principal_sum(suffix: str = "") -> Column:
 
 def local_balance() -> Column:
     """Balance from the stored local-currency equivalents, in major units."""
-    return (principal_sum("_eq") / _hundred()).cast(BALANCE)
+    return _major(principal_sum("_eq"))
 
 
 def converted_balance(rate: Column, base: Column) -> Column:
     """Balance from nominal amounts at ``rate`` per ``base`` units, in major units.
 
-    Multiplies first and divides once; a zero ``base`` gives a missing
-    balance instead of an error.
+    A zero ``base`` gives a missing balance instead of an error.
     """
-    return F.try_divide(principal_sum("") * rate, base * _hundred()).cast(BALANCE)
+    converted = principal_sum("").cast(BALANCE) * rate.cast(BALANCE)
+    return F.try_divide(converted, base.cast(BALANCE)) / F.lit(100.0)
 
 
 def daily_fx_balance(currency: Column, rate: Column, base: Column) -> Column:
@@ -108,4 +111,4 @@ def legacy_balance() -> Column:
         - revised
     )
     remaining = F.col("rest_eq") - F.col("hopeless_eq") - F.col("hopeless_overdue_eq")
-    return (F.when(revised < 0, recovering).otherwise(remaining) / _hundred()).cast(BALANCE)
+    return _major(F.when(revised < 0, recovering).otherwise(remaining))

@@ -15,6 +15,7 @@ from loanlens.functions.valuation import BALANCE
 from loanlens.operators import history as hist
 from loanlens.operators.scope import LOAN
 from loanlens.operators.valuation import with_daily_fx_balance
+from loanlens.plans.sql_common import bucket_sql, daily_balance_sql
 from loanlens.sources.tables import LoanTables
 
 
@@ -198,3 +199,103 @@ def balance_movement_daily(spark: SparkSession, root: str) -> DataFrame:
         F.col("_dec").cast(DoubleType()).alias("decrease_total"),
         F.col("_inc").cast(DoubleType()).alias("increase_total"),
     )
+
+
+# Reference statements (DuckDB dialect) of what these jobs return.
+_KNOWN = "(SELECT DISTINCT deal_id, site_id, snapshot_date, dpd FROM snapshots WHERE dpd IS NOT NULL)"
+
+PANEL_GAPS_SQL = """SELECT deal_id, site_id, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date,
+       CAST(count(DISTINCT snapshot_date) AS INTEGER) AS days_present,
+       CAST(greatest(max(snapshot_date) - min(snapshot_date) + 1 - count(DISTINCT snapshot_date), 0) AS INTEGER)
+           AS days_missing
+FROM snapshots GROUP BY deal_id, site_id"""
+
+MONTHLY_MAX_DPD_SQL = f"""SELECT deal_id, site_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month_start,
+       max(dpd) AS max_dpd, max(snapshot_date) AS last_date, arg_max(dpd, snapshot_date) AS last_dpd,
+       CAST(count(*) AS INTEGER) AS rows
+FROM {_KNOWN} k GROUP BY ALL"""
+
+LATE_ARRIVAL_REPORT_SQL = """SELECT snapshot_date, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at >= CAST(snapshot_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_rows,
+       max(epoch_us(loaded_at) - epoch_us(CAST(snapshot_date AS TIMESTAMP))) / 3600000000.0 AS max_delay_hours,
+       count(*) FILTER (WHERE loaded_at >= CAST(snapshot_date + INTERVAL 2 DAY AS TIMESTAMP)) / count(*) AS share_late
+FROM snapshots GROUP BY snapshot_date"""
+
+DELINQUENCY_ENTRIES_HISTORY_SQL = f"""WITH p AS (
+    SELECT *, CAST(coalesce(lag(dpd) OVER (PARTITION BY deal_id, site_id ORDER BY snapshot_date), 0) AS INTEGER)
+        AS prev_dpd
+    FROM {_KNOWN} k
+)
+SELECT p.deal_id, p.site_id, p.snapshot_date, t.threshold, p.dpd, p.prev_dpd
+FROM p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
+  ON p.prev_dpd < t.threshold AND t.threshold <= p.dpd"""
+
+DAILY_BUCKET_TRANSITIONS_SQL = f"""WITH p AS (
+    SELECT *, lag(dpd) OVER w AS prev_dpd, lag(snapshot_date) OVER w AS prev_date
+    FROM {_KNOWN} k WINDOW w AS (PARTITION BY deal_id, site_id ORDER BY snapshot_date)
+),
+g AS (
+    SELECT {bucket_sql('prev_dpd')} AS from_bucket, {bucket_sql('dpd')} AS to_bucket, count(*) AS pairs
+    FROM p WHERE prev_date = snapshot_date - 1 GROUP BY ALL
+)
+SELECT *, pairs / sum(pairs) OVER (PARTITION BY from_bucket) AS share FROM g"""
+
+NEW_AND_CLOSED_LOANS_DAILY_SQL = """WITH spans AS (
+    SELECT deal_id, site_id, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
+    FROM snapshots GROUP BY deal_id, site_id
+),
+bounds AS (SELECT min(snapshot_date) AS lo, max(snapshot_date) AS hi FROM snapshots),
+ev AS (
+    SELECT site_id, first_date AS snapshot_date, 1 AS o, 0 AS c FROM spans
+    UNION ALL SELECT site_id, last_date, 0, 1 FROM spans
+),
+g AS (
+    SELECT ev.site_id, ev.snapshot_date,
+           CASE WHEN ev.snapshot_date = b.lo THEN 0 ELSE sum(o) END AS opened,
+           CASE WHEN ev.snapshot_date = b.hi THEN 0 ELSE sum(c) END AS last_seen
+    FROM ev, bounds b GROUP BY ev.site_id, ev.snapshot_date, b.lo, b.hi
+)
+SELECT site_id, snapshot_date, CAST(opened AS BIGINT) AS opened, CAST(last_seen AS BIGINT) AS last_seen
+FROM g WHERE opened > 0 OR last_seen > 0"""
+
+BALANCE_MOVEMENT_DAILY_SQL = f"""WITH v AS (
+    SELECT s.deal_id, s.site_id, s.snapshot_date, {daily_balance_sql('s', 'r')} AS balance
+    FROM (SELECT DISTINCT * FROM snapshots) s
+    LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL
+),
+p AS (
+    SELECT *, lag(balance) OVER (PARTITION BY deal_id, site_id ORDER BY snapshot_date) AS prev
+    FROM v WHERE balance IS NOT NULL
+)
+SELECT site_id, snapshot_date, count(*) AS loans, sum(greatest(prev - balance, 0)) AS decrease_total,
+       sum(greatest(balance - prev, 0)) AS increase_total
+FROM p WHERE prev IS NOT NULL GROUP BY ALL"""
+
+BUCKET_DEFAULT_RATE_SQL = f"""WITH k AS (
+    SELECT DISTINCT deal_id, site_id, snapshot_date, coalesce(dpd, 0) AS dpd FROM snapshots
+),
+f AS (
+    SELECT a.snapshot_date, {bucket_sql('a.dpd')} AS bucket,
+           EXISTS (SELECT 1 FROM k b WHERE b.deal_id = a.deal_id AND b.site_id = a.site_id
+                   AND b.snapshot_date > a.snapshot_date AND b.snapshot_date <= a.snapshot_date + 30
+                   AND b.dpd >= 91) AS defaulted
+    FROM k a WHERE a.snapshot_date BETWEEN DATE '2026-03-25' AND DATE '2026-05-03'
+)
+SELECT snapshot_date, bucket, count(*) AS loans, count(*) FILTER (WHERE defaulted) AS defaulted,
+       count(*) FILTER (WHERE defaulted) / count(*) AS rate
+FROM f WHERE bucket IN ('0', '1-30', '31-60', '61-90') GROUP BY ALL"""
+
+DELINQUENCY_EPISODES_SQL = f"""WITH p AS (
+    SELECT *, lag(dpd) OVER w AS prev_dpd, lead(snapshot_date) OVER w AS next_date,
+           min(snapshot_date) OVER (PARTITION BY deal_id, site_id) AS first_date
+    FROM {_KNOWN} k WINDOW w AS (PARTITION BY deal_id, site_id ORDER BY snapshot_date)
+),
+r AS (
+    SELECT *, sum(CASE WHEN dpd >= 1 AND coalesce(prev_dpd, 0) < 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY deal_id, site_id ORDER BY snapshot_date) AS run
+    FROM p
+)
+SELECT deal_id, site_id, min(snapshot_date) AS start_date, max(snapshot_date) AS end_date,
+       arg_max({{'d': next_date}}, snapshot_date).d AS cure_date, max(dpd) AS max_dpd, CAST(count(*) AS INTEGER) AS rows,
+       min(snapshot_date) = min(first_date) AS left_open
+FROM r WHERE dpd >= 1 GROUP BY deal_id, site_id, run"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,14 @@ from loanlens.operators import migration as mig
 from loanlens.operators import panel as pnl
 from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte
 from loanlens.sources.tables import KEYS, LoanTables
 
 log = logging.getLogger(__name__)
 
+# Reference statement of the whole migration report, kept in its own file.
+MIGRATION_REPORT_SQL = (Path(__file__).with_name("migration_report.sql")).read_text(encoding="utf-8")
+
 
 def _cfg(cfg: MigrationConfig | None) -> MigrationConfig:
     return cfg or MigrationConfig()
@@ -158,3 +163,58 @@ def migration_report(
         t.counterparties,
         cfg,
     )
+
+
+# Reference statements (DuckDB dialect) of what these jobs return.
+SCOPED_DPD_FACTS_SQL = f"""WITH {eligible_cte('e', f's.snapshot_date BETWEEN {W_START} AND {W_END}')}
+SELECT DISTINCT f.deal_id, f.site_id, f.snapshot_date, f.dpd
+FROM dpd_facts f
+WHERE f.snapshot_date BETWEEN {W_START} AND {W_END}
+  AND EXISTS (SELECT 1 FROM e WHERE e.deal_id = f.deal_id AND e.site_id = f.site_id)"""
+
+OPENING_STATE_SQL = f"""WITH {PANEL_CTES.strip()}
+SELECT deal_id, site_id, snapshot_date, CAST(dpd AS INTEGER) AS dpd FROM seed"""
+
+RECONCILE_DPD_SQL = f"""WITH {PANEL_CTES.strip()}
+SELECT deal_id, site_id, snapshot_date, dpd, source FROM panel"""
+
+PREVIOUS_DPD_SQL = f"""WITH {PANEL_CTES.strip()}
+SELECT deal_id, site_id, snapshot_date, dpd, prev_dpd FROM panel"""
+
+FILL_BALANCE_SQL = f"""WITH {PANEL_CTES.strip()}
+SELECT deal_id, site_id, snapshot_date, balance, filled_balance FROM panel"""
+
+THRESHOLD_CROSSINGS_SQL = f"""WITH {PANEL_CTES.strip()}
+SELECT p.deal_id, p.site_id, p.snapshot_date, t.threshold, p.dpd
+FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
+  ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
+WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}"""
+
+FIRST_ENTRIES_SQL = f"""WITH {PANEL_CTES.strip()},
+crossings AS (
+    SELECT p.*, t.threshold,
+           CASE WHEN p.snapshot_date <= DATE '2026-04-30' THEN 'april' ELSE 'may' END AS period
+    FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
+      ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
+    WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}
+)
+SELECT deal_id, site_id, threshold, period, min(snapshot_date) AS entry_date,
+       arg_min({{'v': dpd}}, snapshot_date).v AS entry_dpd,
+       arg_min({{'v': filled_balance}}, snapshot_date).v AS entry_balance
+FROM crossings GROUP BY deal_id, site_id, threshold, period"""
+
+LATEST_ATTRIBUTES_SQL = f"""WITH {PANEL_CTES.strip()},
+attrs AS (
+    SELECT l.deal_id, l.site_id, l.snapshot_date, d.loan_type_name,
+           CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type
+    FROM lpb l
+    LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
+    LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id
+),
+loans AS (SELECT DISTINCT deal_id, site_id FROM panel)
+SELECT k.deal_id, k.site_id,
+       (SELECT arg_max(a.loan_type_name, a.snapshot_date) FROM attrs a
+        WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.loan_type_name IS NOT NULL) AS loan_type_name,
+       (SELECT arg_max(a.counterparty_type, a.snapshot_date) FROM attrs a
+        WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.counterparty_type IS NOT NULL) AS counterparty_type
+FROM loans k"""

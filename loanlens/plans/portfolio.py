@@ -15,6 +15,15 @@ from loanlens.operators import migration as mig
 from loanlens.operators import portfolio as pf
 from loanlens.operators.panel import build_panel
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_counterparty_type, with_request_type
+from loanlens.plans.migration import MIGRATION_REPORT_SQL
+from loanlens.plans.sql_common import (
+    bucket_sql,
+    daily_balance_sql,
+    eligible_cte,
+    fixed_balance_sql,
+    legacy_balance_sql,
+    product_group_sql,
+)
 from loanlens.operators.valuation import with_daily_fx_balance, with_fixed_fx_balance
 from loanlens.sources.tables import LoanTables
 
@@ -278,3 +287,132 @@ def migration_status_summary(spark: SparkSession, root: str, cfg: MigrationConfi
         F.sum(f"{a}_balance").cast(mig.MONEY_2).alias(f"{a}_balance"),
         F.sum(f"{b}_balance").cast(mig.MONEY_2).alias(f"{b}_balance"),
     )
+
+
+# Reference statements (DuckDB dialect) of what these jobs return.
+_ALL_DAYS = eligible_cte("e", "TRUE")
+_DAILY_VALUED = f"""{_ALL_DAYS},
+    v AS (
+        SELECT e.*, {daily_balance_sql('e', 'r')} AS balance
+        FROM e LEFT JOIN fx_rates r ON r.snapshot_date = e.snapshot_date AND r.currency_id = e.currency_id
+            AND r.rate IS NOT NULL
+    )"""
+_FACT_DPD = """LEFT JOIN (SELECT DISTINCT deal_id, site_id, snapshot_date, dpd FROM dpd_facts WHERE dpd IS NOT NULL) f
+        ON f.deal_id = v.deal_id AND f.site_id = v.site_id AND f.snapshot_date = v.snapshot_date"""
+
+PORTFOLIO_BALANCE_DAILY_SQL = f"""WITH {_DAILY_VALUED}
+SELECT snapshot_date, site_id, currency_id, count(*) AS loans, coalesce(sum(balance), 0) AS balance_total,
+       count(*) FILTER (WHERE balance IS NULL) AS null_balances
+FROM v GROUP BY snapshot_date, site_id, currency_id"""
+
+PORTFOLIO_AT_RISK_DAILY_SQL = f"""WITH {_DAILY_VALUED},
+    b AS (
+        SELECT v.snapshot_date, {bucket_sql('coalesce(f.dpd, v.dpd, 0)')} AS bucket, v.balance
+        FROM v {_FACT_DPD}
+    ),
+    g AS (SELECT snapshot_date, bucket, count(*) AS loans, coalesce(sum(balance), 0) AS balance
+          FROM b GROUP BY snapshot_date, bucket)
+SELECT snapshot_date, bucket, loans, balance,
+       balance / nullif(sum(balance) OVER (PARTITION BY snapshot_date), 0) AS balance_share
+FROM g"""
+
+TOP_OVERDUE_EXPOSURES_SQL = f"""WITH {_DAILY_VALUED},
+    c AS (
+        SELECT v.site_id, v.deal_id, CAST(coalesce(f.dpd, v.dpd, 0) AS INTEGER) AS dpd, v.balance
+        FROM v {_FACT_DPD}
+        WHERE v.snapshot_date = DATE '2026-05-26' AND coalesce(f.dpd, v.dpd, 0) >= 1 AND v.balance IS NOT NULL
+    ),
+    r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY balance DESC, deal_id) AS rank FROM c)
+SELECT site_id, CAST(rank AS INTEGER) AS rank, deal_id, dpd, balance FROM r WHERE rank <= 10"""
+
+COUNTERPARTY_EXPOSURE_SQL = f"""WITH {_DAILY_VALUED}
+SELECT counterparty_id, count(DISTINCT (deal_id, site_id)) AS loans, count(DISTINCT site_id) AS sites,
+       coalesce(sum(balance), 0) AS balance_total, CAST(max(coalesce(dpd, 0)) AS INTEGER) AS max_dpd
+FROM v WHERE snapshot_date = DATE '2026-05-26' GROUP BY counterparty_id"""
+
+COUNTERPARTY_CONCENTRATION_SQL = f"""WITH {_DAILY_VALUED},
+    b AS (SELECT site_id, counterparty_id, coalesce(sum(balance), 0) AS balance
+          FROM v WHERE snapshot_date = DATE '2026-05-26' GROUP BY site_id, counterparty_id),
+    r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY balance DESC) AS rn FROM b)
+SELECT site_id, count(*) AS borrowers, sum(balance) AS site_total,
+       sum(balance) FILTER (WHERE rn <= 10) AS top_k_total,
+       sum(balance) FILTER (WHERE rn <= 10) / nullif(sum(balance), 0) AS top_k_share
+FROM r GROUP BY site_id"""
+
+MONTH_END_ROLL_RATES_SQL = f"""WITH {_DAILY_VALUED},
+    b AS (
+        SELECT v.deal_id, v.site_id, v.snapshot_date, {bucket_sql('coalesce(f.dpd, v.dpd, 0)')} AS bucket, v.balance
+        FROM v {_FACT_DPD}
+        WHERE v.snapshot_date IN (DATE '2026-04-30', DATE '2026-05-31')
+    ),
+    p AS (
+        SELECT a.bucket AS from_bucket, z.bucket AS to_bucket, a.balance
+        FROM b a JOIN b z ON z.deal_id = a.deal_id AND z.site_id = a.site_id
+        WHERE a.snapshot_date = DATE '2026-04-30' AND z.snapshot_date = DATE '2026-05-31'
+    ),
+    g AS (SELECT from_bucket, to_bucket, count(*) AS loans, coalesce(sum(balance), 0) AS from_balance
+          FROM p GROUP BY ALL)
+SELECT *, from_balance / nullif(sum(from_balance) OVER (PARTITION BY from_bucket), 0) AS roll_share FROM g"""
+
+MONTH_END_BUCKET_BALANCE_SQL = f"""WITH {_DAILY_VALUED},
+    b AS (
+        SELECT v.snapshot_date AS month_end,
+               {product_group_sql('d.loan_type_name', 'CAST(c.counterparty_type_id AS VARCHAR)')} AS product_group,
+               {bucket_sql('coalesce(f.dpd, v.dpd, 0)')} AS bucket, v.balance
+        FROM v {_FACT_DPD}
+        LEFT JOIN loan_request_dim d ON d.deal_id = v.deal_id
+        LEFT JOIN counterparties c ON c.counterparty_id = v.counterparty_id AND c.site_id = v.site_id
+        WHERE v.snapshot_date IN (DATE '2026-03-31', DATE '2026-04-30', DATE '2026-05-31')
+    )
+SELECT month_end, product_group, bucket, count(*) AS loans, coalesce(sum(balance), 0) AS balance
+FROM b GROUP BY ALL"""
+
+FX_REVALUATION_EFFECT_SQL = f"""WITH s AS (SELECT DISTINCT * FROM snapshots WHERE currency_id <> 0),
+    v AS (
+        SELECT s.snapshot_date, s.currency_id, {daily_balance_sql('s', 'r')} AS daily,
+               {fixed_balance_sql('s', 'x')} AS fixed
+        FROM s
+        LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL
+        LEFT JOIN fx_rates x ON x.snapshot_date = DATE '2026-04-30' AND x.currency_id = s.currency_id AND x.rate IS NOT NULL
+    )
+SELECT snapshot_date, currency_id, count(*) AS loans, sum(daily) AS daily_total, sum(fixed) AS fixed_total,
+       sum(daily) - sum(fixed) AS effect
+FROM v WHERE daily IS NOT NULL AND fixed IS NOT NULL GROUP BY ALL"""
+
+LEGACY_CUTOVER_CHECK_SQL = f"""WITH s AS (SELECT DISTINCT * FROM snapshots WHERE snapshot_date < DATE '2026-04-15'),
+    v AS (
+        SELECT s.deal_id, s.site_id, s.snapshot_date, {daily_balance_sql('s', 'r')} AS snapshot_balance,
+               {legacy_balance_sql('l')} AS legacy_balance
+        FROM s
+        JOIN legacy_balances l ON l.deal_id = s.deal_id AND l.site_id = s.site_id AND l.snapshot_date = s.snapshot_date
+        LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL
+    )
+SELECT deal_id, site_id, snapshot_date, legacy_balance, snapshot_balance, legacy_balance - snapshot_balance AS difference
+FROM v WHERE legacy_balance IS NOT NULL AND snapshot_balance IS NOT NULL"""
+
+FX_RATE_GAPS_SQL = """SELECT s.snapshot_date, s.currency_id, count(DISTINCT (s.deal_id, s.site_id)) AS loan_days,
+       CASE WHEN max(r.currency_id) IS NULL THEN 'no_row' ELSE 'null_rate' END AS missing_kind
+FROM snapshots s
+LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id
+WHERE s.currency_id <> 0
+GROUP BY s.snapshot_date, s.currency_id
+HAVING count(r.rate) = 0"""
+
+_REPORT = f"({MIGRATION_REPORT_SQL})"
+
+ROLL_RATE_MATRIX_SQL = f"""SELECT coalesce(april_bucket, 'none') AS april_bucket, coalesce(may_bucket, 'none') AS may_bucket,
+       count(*) AS loans, sum(april_balance) AS april_balance, sum(may_balance) AS may_balance
+FROM {_REPORT} m GROUP BY ALL"""
+
+CURE_RATE_BY_PRODUCT_SQL = f"""SELECT product_group, april_bucket, count(*) AS loans,
+       count(*) FILTER (WHERE status = 'degraded') AS degraded,
+       count(*) FILTER (WHERE status = 'cured') AS cured,
+       count(*) FILTER (WHERE status = 'other') AS other,
+       count(*) FILTER (WHERE status = 'cured') / count(*) AS cure_rate,
+       count(*) FILTER (WHERE status = 'degraded') / count(*) AS degrade_rate,
+       sum(april_balance) AS april_balance
+FROM {_REPORT} m WHERE april_threshold IS NOT NULL GROUP BY ALL"""
+
+MIGRATION_STATUS_SUMMARY_SQL = f"""SELECT status, count(*) AS loans, sum(april_balance) AS april_balance,
+       sum(may_balance) AS may_balance
+FROM {_REPORT} m GROUP BY status"""

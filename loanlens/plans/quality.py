@@ -10,6 +10,7 @@ from loanlens.config import MigrationConfig, Scope
 from loanlens.functions.labels import commercial_type_label
 from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.plans.sql_common import EXCLUDED_TEXT
 from loanlens.sources.tables import KEYS, SCHEMAS, LoanTables
 
 KEY_CHECK_SCHEMA = StructType(
@@ -168,3 +169,54 @@ def site_fact_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
     share = F.col("both_days") / F.nullif(F.col("snapshot_days"), F.lit(0))
     return agg.select("site_id", "snapshot_days", "fact_days", "both_days", share.alias("fact_share"), "disagree_days")
+
+
+# Reference statements (DuckDB dialect) of what these jobs return.
+EXCLUDED_LOANS_AUDIT_SQL = f"""WITH s AS (
+    SELECT s.*, concat(coalesce(CAST(s.commercial_type_id AS VARCHAR), ''), '-', coalesce(ct.description, '')) AS label
+    FROM (SELECT DISTINCT * FROM snapshots) s
+    LEFT JOIN commercial_types ct ON ct.commercial_type_id = s.commercial_type_id
+    WHERE s.snapshot_date BETWEEN DATE '2026-04-01' AND DATE '2026-05-26'
+)
+SELECT CASE WHEN deal_type_id IS NULL OR deal_type_id NOT IN (355, 356) THEN 'deal_type'
+            WHEN branch_id IS NULL OR branch_id = 1 THEN 'head_office'
+            WHEN strpos(label, '{EXCLUDED_TEXT}') > 0 THEN 'collateral_sale'
+            ELSE 'eligible' END AS reason,
+       count(*) AS rows, count(DISTINCT (deal_id, site_id)) AS loans
+FROM s GROUP BY ALL"""
+
+_MERGED = """WITH s AS (SELECT deal_id, site_id, snapshot_date, max(dpd) AS dpd FROM snapshots GROUP BY ALL),
+f AS (SELECT deal_id, site_id, snapshot_date, max(dpd) AS dpd FROM dpd_facts GROUP BY ALL),
+m AS (
+    SELECT coalesce(s.deal_id, f.deal_id) AS deal_id, coalesce(s.site_id, f.site_id) AS site_id,
+           coalesce(s.snapshot_date, f.snapshot_date) AS snapshot_date,
+           s.deal_id IS NOT NULL AS in_s, f.deal_id IS NOT NULL AS in_f, s.dpd AS s_dpd, f.dpd AS f_dpd
+    FROM s FULL OUTER JOIN f
+      ON s.deal_id = f.deal_id AND s.site_id = f.site_id AND s.snapshot_date = f.snapshot_date
+)"""
+
+DPD_SOURCE_MISMATCH_SQL = f"""{_MERGED}
+SELECT snapshot_date, site_id,
+       count(*) FILTER (WHERE in_s AND NOT in_f) AS snapshot_only,
+       count(*) FILTER (WHERE in_f AND NOT in_s) AS fact_only,
+       count(*) FILTER (WHERE in_s AND in_f AND s_dpd = f_dpd) AS agree,
+       count(*) FILTER (WHERE in_s AND in_f AND s_dpd <> f_dpd) AS differ,
+       count(*) FILTER (WHERE in_s AND in_f AND (s_dpd IS NULL OR f_dpd IS NULL)) AS null_side
+FROM m GROUP BY ALL"""
+
+SITE_FACT_COVERAGE_SQL = f"""{_MERGED}
+SELECT site_id, count(*) FILTER (WHERE in_s) AS snapshot_days, count(*) FILTER (WHERE in_f) AS fact_days,
+       count(*) FILTER (WHERE in_s AND in_f) AS both_days,
+       count(*) FILTER (WHERE in_s AND in_f) / nullif(count(*) FILTER (WHERE in_s), 0) AS fact_share,
+       count(*) FILTER (WHERE in_s AND in_f AND s_dpd <> f_dpd) AS disagree_days
+FROM m GROUP BY site_id"""
+
+LOAN_ATTRIBUTE_CONFLICTS_SQL = """SELECT * FROM (
+    SELECT deal_id, site_id,
+           CAST(count(DISTINCT deal_type_id) AS INTEGER) AS deal_types,
+           CAST(count(DISTINCT branch_id) AS INTEGER) AS branches,
+           CAST(count(DISTINCT commercial_type_id) AS INTEGER) AS commercial_types,
+           CAST(count(DISTINCT currency_id) AS INTEGER) AS currencies,
+           CAST(count(DISTINCT counterparty_id) AS INTEGER) AS counterparties
+    FROM snapshots GROUP BY deal_id, site_id
+) WHERE greatest(deal_types, branches, commercial_types, currencies, counterparties) > 1"""

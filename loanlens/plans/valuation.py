@@ -13,6 +13,13 @@ from loanlens.functions.labels import counterparty_type_text, product_group as g
 from loanlens.operators import scope as scp
 from loanlens.operators import valuation as val
 from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.plans.sql_common import (
+    daily_balance_sql,
+    eligible_cte,
+    fixed_balance_sql,
+    legacy_balance_sql,
+    product_group_sql,
+)
 from loanlens.sources.tables import LoanTables
 
 DEFAULT_FIXED_FX_DATE = date(2026, 4, 30)
@@ -107,3 +114,49 @@ def product_group(spark: SparkSession, root: str) -> DataFrame:
         "counterparty_type",
         group_of(F.col("loan_type_name"), F.col("counterparty_type")).alias("product_group"),
     )
+
+
+# Reference statements (DuckDB dialect) of what these jobs return.
+ELIGIBLE_LOANS_SQL = f"""WITH {eligible_cte('e', "s.snapshot_date BETWEEN DATE '2026-04-01' AND DATE '2026-05-26'")}
+SELECT deal_id, site_id, snapshot_date, dpd, deal_type_id, branch_id, commercial_type_id, commercial_type_label
+FROM e"""
+
+ENRICH_LOANS_SQL = f"""WITH {eligible_cte('e', "s.snapshot_date BETWEEN DATE '2026-04-01' AND DATE '2026-05-26'")}
+SELECT e.deal_id, e.site_id, e.snapshot_date, d.loan_type_name AS request_type_name,
+       lt.loan_type_name AS coded_type_name, CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type,
+       e.commercial_type_label
+FROM e
+LEFT JOIN loan_request_dim d ON d.deal_id = e.deal_id
+LEFT JOIN loan_requests rq ON rq.deal_id = e.deal_id
+LEFT JOIN loan_types lt ON lt.loan_type_code = rq.loan_type_code
+LEFT JOIN counterparties c ON c.counterparty_id = e.counterparty_id AND c.site_id = e.site_id"""
+
+PRINCIPAL_DAILY_FX_SQL = f"""SELECT s.deal_id, s.site_id, s.snapshot_date, s.currency_id,
+       (s.currency_id <> 0 AND r.rate IS NOT NULL) AS used_rate, {daily_balance_sql('s', 'r')} AS balance
+FROM (SELECT DISTINCT * FROM snapshots) s
+LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL"""
+
+PRINCIPAL_FIXED_FX_SQL = f"""SELECT s.deal_id, s.site_id, s.snapshot_date, s.currency_id, {fixed_balance_sql('s', 'r')} AS balance
+FROM (SELECT DISTINCT * FROM snapshots) s
+LEFT JOIN fx_rates r ON r.snapshot_date = DATE '2026-04-30' AND r.currency_id = s.currency_id AND r.rate IS NOT NULL"""
+
+LEGACY_PRINCIPAL_SQL = f"""SELECT l.deal_id, l.site_id, l.snapshot_date, {legacy_balance_sql('l')} AS balance
+FROM legacy_balances l"""
+
+HYBRID_PRINCIPAL_SQL = f"""SELECT s.deal_id, s.site_id, s.snapshot_date,
+       CASE WHEN s.snapshot_date < DATE '2026-04-15' THEN 'legacy' ELSE 'snapshot' END AS source,
+       CASE WHEN s.snapshot_date < DATE '2026-04-15' THEN {legacy_balance_sql('l')}
+            ELSE {daily_balance_sql('s', 'r')} END AS balance
+FROM (SELECT DISTINCT * FROM snapshots) s
+LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL
+LEFT JOIN legacy_balances l ON l.deal_id = s.deal_id AND l.site_id = s.site_id AND l.snapshot_date = s.snapshot_date"""
+
+PRODUCT_GROUP_SQL = f"""WITH latest AS (
+    SELECT deal_id, site_id, arg_max({{'c': counterparty_id}}, snapshot_date).c AS counterparty_id
+    FROM snapshots GROUP BY deal_id, site_id
+)
+SELECT l.deal_id, l.site_id, d.loan_type_name, CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type,
+       {product_group_sql('d.loan_type_name', 'CAST(c.counterparty_type_id AS VARCHAR)')} AS product_group
+FROM latest l
+LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
+LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id"""
