@@ -61,6 +61,21 @@ def _tagged(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*LOAN_DAY, *[c.alias(n) for n, c in layout.items()])
 
 
+def filled(col: str) -> Column:
+    """A loan's value, else its nearest earlier known value, else its nearest later one.
+
+    The backward fallback reads the loan's first known value over the whole
+    partition: it is only reached when no earlier value exists, so the first
+    known value is the nearest later one, and a whole-partition frame is
+    linear where a "following rows" frame would be quadratic.
+    """
+    return F.coalesce(
+        F.col(col),
+        F.last(col, ignorenulls=True).over(up_to_row()),
+        F.first(col, ignorenulls=True).over(whole_loan()),
+    )
+
+
 def merged_loan_days(
     snapshots: DataFrame,
     dpd_facts: DataFrame,
@@ -165,11 +180,7 @@ def build_panel(
     return rows.select(
         "*",
         F.lag("dpd").over(by_day()).alias("prev_dpd"),
-        F.coalesce(
-            F.col("balance"),
-            F.last("balance", ignorenulls=True).over(up_to_row()),
-            F.first("balance", ignorenulls=True).over(whole_loan()),
-        ).alias("filled_balance"),
+        filled("balance").alias("filled_balance"),
     )
 
 
