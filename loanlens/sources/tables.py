@@ -138,6 +138,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Snapshot deliveries as a stream, one parquet file per delivery.
+
+    Files are taken in order of arrival (modification time); at most
+    ``files_per_batch`` files go into one micro-batch.
+    """
+    reader = spark.readStream.schema(SNAPSHOTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 @dataclass
 class LoanTables:
     """The nine input tables of one data folder, read lazily.
