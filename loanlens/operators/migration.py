@@ -8,8 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from loanlens.config import MigrationConfig
 from loanlens.functions.labels import bucket_label, migration_status, product_group
-from loanlens.operators.panel import build_panel, latest_attributes, peak_entries_by_loan
-from loanlens.operators.scope import LOAN
+from loanlens.operators.panel import build_panel, peaks_with_attributes
 
 MONEY_2 = DecimalType(38, 2)
 
@@ -20,15 +19,14 @@ def with_product_group(df: DataFrame) -> DataFrame:
     )
 
 
-def label_migration(
-    peaks: DataFrame, attributes: DataFrame, cfg: MigrationConfig
-) -> DataFrame:
+def label_migration(peaks: DataFrame, cfg: MigrationConfig) -> DataFrame:
     """Turn per-loan peak entries into report rows, sorted by loan.
 
+    ``peaks`` carries the loan's ``loan_type_name`` and ``counterparty_type``.
     Balances become ``round(coalesce(x, 0), 2)`` half away from zero; the
     status compares the first two periods' peaks.
     """
-    rows = with_product_group(peaks.join(attributes, LOAN, "left"))
+    rows = with_product_group(peaks)
     cols = [F.col("deal_id"), F.col("site_id"), F.col("product_group")]
     for p in cfg.periods:
         cols += [
@@ -63,6 +61,4 @@ def migration_report(
     One row per loan with at least one threshold entry in a period.
     """
     panel = build_panel(snapshots, dpd_facts, legacy_balances, fx_rates, commercial_types, cfg)
-    peaks = peak_entries_by_loan(panel, cfg)
-    attributes = latest_attributes(panel, loan_request_dim, counterparties)
-    return label_migration(peaks, attributes, cfg)
+    return label_migration(peaks_with_attributes(panel, cfg, loan_request_dim, counterparties), cfg)

@@ -184,6 +184,44 @@ def build_panel(
     )
 
 
+def _borrower_types(counterparties: DataFrame) -> DataFrame:
+    return counterparties.select(
+        "counterparty_id",
+        "site_id",
+        counterparty_type_text(F.col("counterparty_type_id")).alias("_type"),
+    ).filter(F.col("_type").isNotNull())
+
+
+def _by_borrower(panel: DataFrame, extra: list[Column]) -> DataFrame:
+    """Reduce the panel to one row per loan and borrower (on its own partitioning).
+
+    ``_has_days``: the loan has in-scope window snapshot days under this
+    borrower; ``_last_day``: the latest of them.
+    """
+    window_day = F.col("is_window_snapshot")
+    return panel.groupBy(*LOAN, "counterparty_id").agg(
+        F.max(window_day.cast("int")).alias("_has_days"),
+        F.max(F.when(window_day & F.col("counterparty_id").isNotNull(), F.col("snapshot_date"))).alias("_last_day"),
+        *extra,
+    )
+
+
+def _with_type(borrowers: DataFrame, counterparties: DataFrame) -> DataFrame:
+    return borrowers.join(_borrower_types(counterparties), ["counterparty_id", "site_id"], "left")
+
+
+def _latest_type() -> Column:
+    known = F.col("_last_day").isNotNull() & F.col("_type").isNotNull()
+    return F.max(F.when(known, F.struct("_last_day", "_type")))["_type"]
+
+
+def _named(loans: DataFrame, loan_request_dim: DataFrame) -> DataFrame:
+    names = loan_request_dim.select("deal_id", F.col("loan_type_name").alias("_name"))
+    return loans.join(names, "deal_id", "left").withColumn(
+        "loan_type_name", F.when(F.col("_has_days") == 1, F.col("_name"))
+    ).drop("_name", "_has_days")
+
+
 def latest_attributes(
     panel: DataFrame, loan_request_dim: DataFrame, counterparties: DataFrame
 ) -> DataFrame:
@@ -192,32 +230,14 @@ def latest_attributes(
     Both come from the loan's in-scope snapshot days of the window. The name
     is looked up by deal id alone, so it is the same on all of a loan's rows;
     the counterparty type is that of the latest such day whose borrower has a
-    known type. The lookups run at loan grain, not loan-day grain: the panel
-    is first reduced to one row per loan and borrower.
+    known type. The lookups run at loan-and-borrower grain, not loan-day
+    grain, after one aggregate on the panel's own partitioning.
     """
-    loans = panel.groupBy(*LOAN).agg(
-        F.max(F.col("is_window_snapshot").cast("int")).alias("_has_days")
-    )
-    names = loan_request_dim.select("deal_id", F.col("loan_type_name").alias("_name"))
-    named = loans.join(names, "deal_id", "left").select(
-        *LOAN, F.when(F.col("_has_days") == 1, F.col("_name")).alias("loan_type_name")
-    )
-    borrowers = (
-        panel.filter(F.col("is_window_snapshot") & F.col("counterparty_id").isNotNull())
-        .groupBy(*LOAN, "counterparty_id")
-        .agg(F.max("snapshot_date").alias("_last_day"))
+    typed = _with_type(_by_borrower(panel, []), counterparties)
+    loans = typed.groupBy(*LOAN).agg(
+        F.max("_has_days").alias("_has_days"), _latest_type().alias("counterparty_type")
     )
-    types = counterparties.select(
-        "counterparty_id",
-        "site_id",
-        counterparty_type_text(F.col("counterparty_type_id")).alias("_type"),
-    ).filter(F.col("_type").isNotNull())
-    typed = (
-        borrowers.join(types, ["counterparty_id", "site_id"])
-        .groupBy(*LOAN)
-        .agg(F.max(F.struct("_last_day", "_type"))["_type"].alias("counterparty_type"))
-    )
-    return named.join(typed, LOAN, "left")
+    return _named(loans, loan_request_dim).select(*LOAN, "loan_type_name", "counterparty_type")
 
 
 def scoped_dpd_facts(
@@ -316,26 +336,27 @@ def _period_columns(cfg: MigrationConfig) -> list[Column]:
     return cols
 
 
-def peak_entries_by_loan(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
-    """The same result as :func:`peak_entry_pivot`, straight from the panel.
-
-    A row's highest crossed threshold is the period's peak only if no row of
-    the period crosses a higher one, and every row that crosses the peak has
-    it as its own highest crossing. So the peak entry is the maximum, per
-    loan and period, of (highest crossed threshold, earliest date) — one
-    aggregate on the panel's own partitioning, with no explode.
-    """
-    top = F.array_max(
+def _top_crossed(cfg: MigrationConfig) -> Column:
+    """Highest threshold a panel row crosses (missing when none)."""
+    return F.array_max(
         F.filter(
             F.array(*[F.lit(t) for t in cfg.thresholds]),
             lambda t: (F.coalesce(F.col("prev_dpd"), F.lit(0)) < t) & (t <= F.col("dpd")),
         )
     )
-    rows = panel.filter(_in_window(cfg)).select(
-        *LOAN, "snapshot_date", "dpd", "filled_balance", top.alias("_top"), period_of(cfg).alias("_p")
-    )
+
+
+def _peak_aggregates(cfg: MigrationConfig, combine: bool = False) -> list[Column]:
+    """Per period, the max of (highest crossed threshold, earliest date, entry details).
+
+    With ``combine``, re-aggregate already reduced peak structs: max is
+    associative, so partial maxima combine exactly.
+    """
     aggs = []
     for p in cfg.periods:
+        if combine:
+            aggs.append(F.max(p.name).alias(p.name))
+            continue
         entry = F.struct(
             F.col("_top").alias("threshold"),
             (-F.unix_date("snapshot_date")).alias("_earliest"),
@@ -344,9 +365,50 @@ def peak_entries_by_loan(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
             F.col("filled_balance").alias("entry_balance"),
         )
         aggs.append(F.max(F.when((F.col("_p") == p.name) & F.col("_top").isNotNull(), entry)).alias(p.name))
-    pivot = rows.groupBy(*LOAN).agg(*aggs)
-    entered = None
+    return aggs
+
+
+def _entered(cfg: MigrationConfig) -> Column:
+    cond = None
     for p in cfg.periods:
-        cond = F.col(p.name).isNotNull()
-        entered = cond if entered is None else entered | cond
-    return pivot.filter(entered).select(*LOAN, *_period_columns(cfg))
+        c = F.col(p.name).isNotNull()
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def _window_rows(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
+    return panel.filter(_in_window(cfg)).withColumn("_top", _top_crossed(cfg)).withColumn("_p", period_of(cfg))
+
+
+def peak_entries_by_loan(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
+    """The same result as :func:`peak_entry_pivot`, straight from the panel.
+
+    A row's highest crossed threshold is the period's peak only if no row of
+    the period crosses a higher one, and every row that crosses the peak has
+    it as its own highest crossing. So the peak entry is the maximum, per
+    loan and period, of (highest crossed threshold, earliest date) — one
+    aggregate on the panel's own partitioning, with no explode.
+    """
+    pivot = _window_rows(panel, cfg).groupBy(*LOAN).agg(*_peak_aggregates(cfg))
+    return pivot.filter(_entered(cfg)).select(*LOAN, *_period_columns(cfg))
+
+
+def peaks_with_attributes(
+    panel: DataFrame, cfg: MigrationConfig, loan_request_dim: DataFrame, counterparties: DataFrame
+) -> DataFrame:
+    """Per loan with an entry: period peaks plus latest loan-type name and counterparty type.
+
+    One aggregate by loan and borrower on the panel's partitioning yields
+    both the partial peaks and the borrower's last in-scope day; after the
+    borrower-type lookup (at that small grain) a second aggregate by loan
+    combines them. The panel is therefore computed once.
+    """
+    borrowers = _by_borrower(_window_rows(panel, cfg), _peak_aggregates(cfg))
+    typed = _with_type(borrowers, counterparties)
+    loans = typed.groupBy(*LOAN).agg(
+        F.max("_has_days").alias("_has_days"),
+        _latest_type().alias("counterparty_type"),
+        *_peak_aggregates(cfg, combine=True),
+    ).filter(_entered(cfg))
+    named = _named(loans, loan_request_dim)
+    return named.select(*LOAN, *_period_columns(cfg), "loan_type_name", "counterparty_type")

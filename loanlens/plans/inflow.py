@@ -14,6 +14,7 @@ from loanlens.config import InflowConfig
 from loanlens.operators import inflow as inf
 from loanlens.operators.scope import LOAN
 from loanlens.plans.sql_common import eligible_cte, fixed_balance_sql
+from loanlens.session import work_dir
 from loanlens.sources.tables import LoanTables
 
 # Reference statement of the whole inflow report, kept in its own file.
@@ -37,9 +38,16 @@ def cohort_of(t: LoanTables, cfg: InflowConfig) -> DataFrame:
 
 
 def cohort_and_exposures(t: LoanTables, cfg: InflowConfig) -> tuple[DataFrame, DataFrame]:
-    cohort = cohort_of(t, cfg)
+    """The cohort and its newly overdue loans, each computed once.
+
+    Both are loan-grain tables used by several branches of a report (detail
+    rows, totals, breakdowns); they are checkpointed to the shared work
+    folder so the day's and the month's scans run once.
+    """
+    work_dir(t.spark)
+    cohort = cohort_of(t, cfg).checkpoint(eager=True)
     exposures = inf.first_overdue(cohort, t.snapshots, t.dpd_facts, t.small("fx_rates"), cfg)
-    return cohort, exposures
+    return cohort, exposures.checkpoint(eager=True)
 
 
 def _double(name: str):

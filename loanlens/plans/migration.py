@@ -15,6 +15,7 @@ from loanlens.operators import panel as pnl
 from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
 from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte
+from loanlens.session import run_folder, work_dir
 from loanlens.sources.tables import KEYS, LoanTables
 
 log = logging.getLogger(__name__)
@@ -105,23 +106,53 @@ def peak_entry_pivot(spark: SparkSession, root: str, cfg: MigrationConfig | None
     return peaks
 
 
-def loan_daily_panel(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
-    """Each panel loan-day with dpd, previous dpd, filled balance and attributes."""
+PANEL_COLUMNS = [
+    *LOAN_DAY,
+    "dpd",
+    "source",
+    "prev_dpd",
+    "filled_balance",
+    "loan_type_name",
+    "counterparty_type",
+    "product_group",
+]
+
+
+def write_panel(panel: DataFrame, path: str) -> None:
+    """Write the panel as a table partitioned by snapshot date.
+
+    Partitions are overwritten dynamically: rerunning a window replaces the
+    days of that window and leaves other windows' days alone.
+    """
+    (
+        panel.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
+
+
+def loan_daily_panel(
+    spark: SparkSession, root: str, cfg: MigrationConfig | None = None, path: str | None = None
+) -> DataFrame:
+    """Persist the panel with dpd, previous dpd, filled balance and loan attributes.
+
+    The panel feeds both the rows and the per-loan attributes, so it is
+    checkpointed once; the result is written partitioned by day to ``path``
+    (a new folder in the work folder by default) and read back.
+    """
     t, cfg = LoanTables(spark, root), _cfg(cfg)
-    panel = panel_of(t, cfg)
+    work_dir(spark)
+    panel = panel_of(t, cfg).checkpoint(eager=True)
     attributes = mig.with_product_group(
         pnl.latest_attributes(panel, t.loan_request_dim, t.counterparties)
     )
-    return panel.join(attributes, LOAN, "left").select(
-        *LOAN_DAY,
-        "dpd",
-        "source",
-        "prev_dpd",
-        _double("filled_balance"),
-        "loan_type_name",
-        "counterparty_type",
-        "product_group",
+    rows = panel.join(attributes, LOAN, "left").select(
+        *[_double(c) if c == "filled_balance" else F.col(c) for c in PANEL_COLUMNS]
     )
+    target = path or run_folder(spark, "loan-daily-panel")
+    write_panel(rows, target)
+    return spark.read.parquet(target).select(*PANEL_COLUMNS)
 
 
 def report_input_keys(t: LoanTables) -> None:
