@@ -2,11 +2,13 @@
 
 Snapshots, days-past-due facts and older-system balances are three sources
 of the same loan-day grain. Instead of chaining full outer joins (each of
-which would re-shuffle the data), the sources are stacked as tagged rows,
-shuffled once by loan, and merged per loan-day by an aggregate. Every later
-step (scoping of fact-only days, previous value, balance fill, crossings and
-per-loan pivots) then runs on that same partitioning without another
-exchange.
+which would re-shuffle the data), the sources are stacked as tagged rows and
+merged per loan-day by one aggregate. That aggregate combines map-side, so
+exact copies collapse before any shuffle, however many there are of one row.
+The merged panel is then shuffled once by loan, and every later step
+(scoping of fact-only days, previous value, balance fill, crossings and
+per-loan and per-borrower aggregates) runs on that partitioning without
+another exchange.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def merged_loan_days(
     Columns: key, ``is_snapshot`` (an in-scope snapshot row exists),
     ``snapshot_dpd``, ``snapshot_balance`` (same-day rate), ``counterparty_id``,
     ``is_fact``, ``fact_dpd``, ``legacy_balance``. Exact copies in any input
-    collapse here. The result is hash-partitioned by loan.
+    collapse here, map-side first.
     """
     days = _is_seed(cfg) | _in_window(cfg)
     scoped = in_scope(snapshots, commercial_types, cfg.scope, cfg.seed_date, cfg.end).filter(days)
@@ -110,7 +112,7 @@ def merged_loan_days(
         legacy_balances.filter(_in_window(cfg) & (F.col("snapshot_date") < F.lit(cfg.cutover))),
         legacy_balance=legacy_balance(),
     )
-    stacked = snap.unionByName(facts).unionByName(legacy).repartition(*LOAN)
+    stacked = snap.unionByName(facts).unionByName(legacy)
     return stacked.groupBy(*LOAN_DAY).agg(
         F.max("is_snapshot").alias("is_snapshot"),
         F.max("snapshot_dpd").alias("snapshot_dpd"),

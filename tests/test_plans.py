@@ -22,16 +22,21 @@ def test_date_filters_reach_the_snapshot_scan(spark, data_dir):
     assert "PushedFilters" in text and "snapshot_date" in text.split("PushedFilters")[1][:400]
 
 
-def test_panel_shuffles_big_inputs_once_by_loan(spark, data_dir):
+def test_panel_merges_copies_map_side_then_shuffles_by_loan(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = migration.reconcile_dpd(spark, root)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1, exchanges
-    assert "deal_id" in exchanges[0] and "snapshot_date" not in exchanges[0]
+    lines = text.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2, [lines[i] for i in exchanges]
+    by_loan, by_day = (lines[i] for i in exchanges)
+    assert "snapshot_date" not in by_loan and "snapshot_date" in by_day
+    # The loan-day merge is aggregated partially before its shuffle.
+    below = "\n".join(lines[exchanges[1] :])
+    assert "HashAggregate" in below.split("Exchange hashpartitioning")[1]
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
