@@ -14,7 +14,8 @@ from loanlens.config import InflowConfig
 from loanlens.operators import inflow as inf
 from loanlens.operators.scope import LOAN
 from loanlens.plans.sql_common import eligible_cte, fixed_balance_sql
-from loanlens.session import work_dir
+from loanlens.session import run_folder, work_dir
+from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import LoanTables
 
 # Reference statement of the whole inflow report, kept in its own file.
@@ -87,13 +88,27 @@ def inflow_rate(spark: SparkSession, root: str, cfg: InflowConfig | None = None)
     return totals.select(_double("denominator"), _double("numerator"), "inflow_rate_pct")
 
 
-def inflow_report(spark: SparkSession, root: str, cfg: InflowConfig | None = None) -> DataFrame:
-    """Newly overdue loans of the window plus a total row."""
+def build_inflow_report(spark: SparkSession, root: str, cfg: InflowConfig | None = None) -> DataFrame:
+    """Newly overdue loans of the window plus a total row, as a DataFrame."""
     t, cfg = LoanTables(spark, root), _cfg(cfg)
     cohort, exposures = cohort_and_exposures(t, cfg)
     return inf.inflow_report(cohort, exposures, cfg)
 
 
+def inflow_report(
+    spark: SparkSession, root: str, cfg: InflowConfig | None = None, path: str | None = None
+) -> DataFrame:
+    """Write the inflow report (details and total row) as one table and read it back.
+
+    ``path`` must be a new folder; by default one is made in the work folder.
+    """
+    target = path or run_folder(spark, "inflow-report")
+    write_table(build_inflow_report(spark, root, cfg), target)
+    return spark.read.parquet(target).orderBy(
+        "sort_order", F.asc_nulls_last("first_overdue_date"), F.asc_nulls_last("deal_id")
+    )
+
+
 def _breakdown(spark: SparkSession, root: str, by: str, cfg: InflowConfig | None) -> DataFrame:
     t, cfg = LoanTables(spark, root), _cfg(cfg)
     return inf.inflow_breakdown(*cohort_and_exposures(t, cfg), by)

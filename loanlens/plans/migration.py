@@ -16,6 +16,7 @@ from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
 from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte
 from loanlens.session import run_folder, work_dir
+from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import KEYS, LoanTables
 
 log = logging.getLogger(__name__)
@@ -175,15 +176,25 @@ def migration_report(
     root: str,
     cfg: MigrationConfig | None = None,
     check_keys: bool = True,
+    path: str | None = None,
 ) -> DataFrame:
-    """The loan-level migration report, sorted by loan.
+    """Write the loan-level migration report as a table sorted by loan and read it back.
 
     With ``check_keys`` the loan-day inputs' keys are checked and reported
-    first (repeats collapse; conflicts are logged as warnings).
+    first (repeats collapse; conflicts are logged as warnings). ``path`` must
+    be a new folder; by default one is made in the work folder.
     """
     t, cfg = LoanTables(spark, root), _cfg(cfg)
     if check_keys:
         report_input_keys(t)
+    target = path or run_folder(spark, "migration-report")
+    write_table(build_migration_report(t, cfg), target)
+    return spark.read.parquet(target).orderBy(F.asc_nulls_last("deal_id"), F.asc_nulls_last("site_id"))
+
+
+def build_migration_report(t: LoanTables, cfg: MigrationConfig | None = None) -> DataFrame:
+    """The loan-level migration report as a DataFrame sorted by loan."""
+    cfg = _cfg(cfg)
     return mig.migration_report(
         t.snapshots,
         t.dpd_facts,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from loanlens.plans import inflow, migration, portfolio
+from loanlens.sources.tables import LoanTables
 
 
 def plan_of(df) -> str:
@@ -11,7 +12,8 @@ def plan_of(df) -> str:
 
 def test_no_python_workers_in_report_plans(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for df in (migration.migration_report(spark, root, check_keys=False), inflow.inflow_report(spark, root)):
+    reports = (migration.build_migration_report(LoanTables(spark, root)), inflow.build_inflow_report(spark, root))
+    for df in reports:
         text = plan_of(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
 
