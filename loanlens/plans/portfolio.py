@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -127,6 +127,35 @@ def month_end_roll_rates(
     )
 
 
+def roll_rate_series(spark: SparkSession, root: str) -> DataFrame:
+    """Balance-weighted bucket roll rates for every pair of consecutive month ends in the data.
+
+    In-scope rows dated on a month end are paired with the same loan's row
+    on the previous month end (a window over the loan's month-end rows);
+    loans missing on either date are left out. Month ends come from the data
+    itself, so the job needs no calendar parameter.
+    """
+    t = LoanTables(spark, root)
+    month_end = F.col("snapshot_date") == F.last_day("snapshot_date")
+    rows = pf.with_fact_preferred_dpd(_scoped(t, None, None).filter(month_end), t.dpd_facts.filter(month_end))
+    valued = _valued(t, rows).withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
+    by_month = Window.partitionBy(*LOAN).orderBy("snapshot_date")
+    pairs = valued.select(
+        F.lag("snapshot_date").over(by_month).alias("from_date"),
+        F.col("snapshot_date").alias("to_date"),
+        F.lag("bucket").over(by_month).alias("from_bucket"),
+        F.col("bucket").alias("to_bucket"),
+        F.lag("balance").over(by_month).alias("_from_balance"),
+    ).filter(F.col("from_date") == F.last_day(F.add_months("to_date", -1)))
+    agg = pairs.groupBy("from_date", "to_date", "from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("loans"), pf.sum_or_zero(F.col("_from_balance")).alias("from_balance")
+    )
+    total = F.sum("from_balance").over(Window.partitionBy("from_date", "from_bucket"))
+    return agg.withColumn(
+        "roll_share", F.col("from_balance") / F.nullif(total, F.lit(0.0))
+    )
+
+
 def fx_revaluation_effect(spark: SparkSession, root: str, fx_date: date = FIXED_FX_DATE) -> DataFrame:
     """Per day and foreign currency, daily-rate minus fixed-date-rate valuation."""
     t = LoanTables(spark, root)
@@ -400,6 +429,24 @@ HAVING count(r.rate) = 0"""
 
 _REPORT = f"({MIGRATION_REPORT_SQL})"
 
+ROLL_RATE_SERIES_SQL = f"""WITH {_DAILY_VALUED},
+    b AS (
+        SELECT v.deal_id, v.site_id, v.snapshot_date, {bucket_sql('coalesce(f.dpd, v.dpd, 0)')} AS bucket, v.balance
+        FROM v {_FACT_DPD}
+        WHERE v.snapshot_date = last_day(v.snapshot_date)
+    ),
+    p AS (
+        SELECT a.snapshot_date AS from_date, z.snapshot_date AS to_date, a.bucket AS from_bucket,
+               z.bucket AS to_bucket, a.balance
+        FROM b a JOIN b z ON z.deal_id = a.deal_id AND z.site_id = a.site_id
+        WHERE a.snapshot_date = last_day(z.snapshot_date - INTERVAL 1 MONTH)
+    ),
+    g AS (SELECT from_date, to_date, from_bucket, to_bucket, count(*) AS loans,
+                 coalesce(sum(balance), 0) AS from_balance
+          FROM p GROUP BY ALL)
+SELECT *, from_balance / nullif(sum(from_balance) OVER (PARTITION BY from_date, from_bucket), 0) AS roll_share
+FROM g"""
+
 ROLL_RATE_MATRIX_SQL = f"""SELECT coalesce(april_bucket, 'none') AS april_bucket, coalesce(may_bucket, 'none') AS may_bucket,
        count(*) AS loans, sum(april_balance) AS april_balance, sum(may_balance) AS may_balance
 FROM {_REPORT} m GROUP BY ALL"""
