@@ -131,9 +131,9 @@ def bucket_markov_projection(spark: SparkSession, root: str, steps: int = 30) ->
 def late_arrival_report(spark: SparkSession, root: str, late_after_days: int = 2) -> DataFrame:
     """Per snapshot day: rows, rows arriving late, worst delay in hours and late share."""
     t = LoanTables(spark, root)
-    midnight = F.col("snapshot_date").cast("timestamp_ntz")
-    delay_us = F.timestamp_diff("MICROSECOND", midnight, F.col("loaded_at"))
-    late = F.col("loaded_at") >= F.date_add("snapshot_date", late_after_days).cast("timestamp_ntz")
+    midnight = F.col("snapshot_date").cast("timestamp")
+    delay_us = F.unix_micros(F.col("loaded_at")) - F.unix_micros(midnight)
+    late = F.col("loaded_at") >= F.date_add("snapshot_date", late_after_days).cast("timestamp")
     agg = t.snapshots.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
+    TimestampType,
 )
 
 MONEY = DecimalType(20, 0)
@@ -57,7 +57,7 @@ SNAPSHOTS = _fields(
     ("rollover_account", StringType()),
     ("revised_rollover_account", StringType()),
     *[(f"{a}{s}", MONEY) for a in SNAPSHOT_AMOUNTS for s in ("", "_eq")],
-    ("loaded_at", TimestampNTZType()),
+    ("loaded_at", TimestampType()),
 )
 
 DPD_FACTS = _fields(
