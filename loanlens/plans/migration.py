@@ -126,7 +126,8 @@ def write_panel(panel: DataFrame, path: str) -> None:
     days of that window and leaves other windows' days alone.
     """
     (
-        panel.write.mode("overwrite")
+        panel.hint("rebalance", "snapshot_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(path)

@@ -54,7 +54,9 @@ def replace_keys(
         merged = kept.unionByName(rows.select(*current.columns))
     else:
         merged = rows
-    merged = merged.checkpoint(eager=True)
+    # Rebalance by the partition column: one file per small partition value,
+    # while adaptive execution splits a large one over several tasks.
+    merged = merged.checkpoint(eager=True).hint("rebalance", partition_col)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -71,10 +73,10 @@ def persisted(batch: DataFrame, write) -> None:
     an update neither recompute the stateful step nor depend on executors
     that may be lost. Empty batches write nothing.
     """
-    if batch.isEmpty():
-        return
     work_dir(batch.sparkSession)
-    write(batch.checkpoint(eager=True))
+    materialized = batch.checkpoint(eager=True)
+    if not materialized.isEmpty():
+        write(materialized)
 
 
 def bucket_of(*cols: str, buckets: int) -> F.Column:

@@ -72,7 +72,9 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-STATE_BUCKETS = 64
+# Hash buckets of the latest-state table; raise with the number of loans so
+# each bucket stays a few hundred megabytes.
+STATE_BUCKETS = 16
 
 
 def latest_states(snapshots: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -99,6 +101,7 @@ def start_latest_states(
     states_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    buckets: int = STATE_BUCKETS,
 ):
     """Upsert each changed loan's latest state into the table at ``states_path``.
 
@@ -113,7 +116,7 @@ def start_latest_states(
             lambda batch, _: persisted(
                 batch,
                 lambda b: replace_keys(
-                    spark, states_path, b.withColumn("bucket", bucket_of(*LOAN, buckets=STATE_BUCKETS)), LOAN, "bucket"
+                    spark, states_path, b.withColumn("bucket", bucket_of(*LOAN, buckets=buckets)), LOAN, "bucket"
                 ),
             )
         )
