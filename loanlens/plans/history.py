@@ -16,7 +16,7 @@ from loanlens.operators import history as hist
 from loanlens.operators.scope import LOAN
 from loanlens.operators.valuation import with_daily_fx_balance
 from loanlens.plans.sql_common import bucket_sql, daily_balance_sql
-from loanlens.sources.tables import LoanTables
+from loanlens.sources.tables import LoanTables, collapse_copies
 
 
 def panel_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -179,9 +179,9 @@ def new_and_closed_loans_daily(spark: SparkSession, root: str) -> DataFrame:
 def balance_movement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per site and day, principal paid down and added against each loan's previous row."""
     t = LoanTables(spark, root)
-    valued = with_daily_fx_balance(t.distinct("snapshots"), t.small("fx_rates")).filter(
-        F.col("balance").isNotNull()
-    )
+    valued = collapse_copies(
+        with_daily_fx_balance(t.snapshots, t.small("fx_rates")).select(*LOAN, "snapshot_date", "balance")
+    ).filter(F.col("balance").isNotNull())
     prev = F.lag("balance").over(Window.partitionBy(*LOAN).orderBy("snapshot_date"))
     pairs = valued.select("site_id", "snapshot_date", "balance", prev.alias("_prev")).filter(
         F.col("_prev").isNotNull()

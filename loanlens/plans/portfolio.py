@@ -25,60 +25,57 @@ from loanlens.plans.sql_common import (
     product_group_sql,
 )
 from loanlens.operators.valuation import with_daily_fx_balance, with_fixed_fx_balance
-from loanlens.sources.tables import LoanTables
+from loanlens.sources.tables import LoanTables, collapse_copies
 
 REPORT_DAY = date(2026, 5, 26)
 MONTH_ENDS = (date(2026, 3, 31), date(2026, 4, 30), date(2026, 5, 31))
 FIXED_FX_DATE = date(2026, 4, 30)
 
 
-def _scoped(t: LoanTables, start: date | None, end: date | None, scope: Scope | None = None) -> DataFrame:
-    return in_scope(t.distinct("snapshots"), t.small("commercial_types"), scope or Scope(), start, end)
-
-
-def _valued(t: LoanTables, rows: DataFrame) -> DataFrame:
-    return with_daily_fx_balance(rows, t.small("fx_rates"))
+def _scoped_valued(t: LoanTables, start: date | None, end: date | None, scope: Scope | None = None) -> DataFrame:
+    """In-scope rows of the range valued at the same day's rate, copies counted once."""
+    rows = in_scope(t.snapshots, t.small("commercial_types"), scope or Scope(), start, end)
+    return collapse_copies(with_daily_fx_balance(rows, t.small("fx_rates")))
 
 
 def portfolio_balance_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily in-scope balance per site and currency, in local major units."""
     t = LoanTables(spark, root)
-    return pf.balance_by_site_currency(_valued(t, _scoped(t, None, None)))
+    return pf.balance_by_site_currency(_scoped_valued(t, None, None))
 
 
 def portfolio_at_risk_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily in-scope balance per dpd bucket with each bucket's share of the day."""
     t = LoanTables(spark, root)
-    rows = pf.with_fact_preferred_dpd(_scoped(t, None, None), t.dpd_facts)
-    return pf.at_risk_by_bucket(_valued(t, rows))
+    return pf.at_risk_by_bucket(pf.with_fact_preferred_dpd(_scoped_valued(t, None, None), t.dpd_facts))
 
 
 def top_overdue_exposures(spark: SparkSession, root: str, day: date = REPORT_DAY, k: int = 10) -> DataFrame:
     """Per site, the ``k`` largest overdue in-scope loans by balance on ``day``."""
     t = LoanTables(spark, root)
     facts = t.dpd_facts.filter(F.col("snapshot_date") == F.lit(day))
-    rows = pf.with_fact_preferred_dpd(_scoped(t, day, day), facts)
-    candidates = _valued(t, rows).filter((F.col("dpd") >= 1) & F.col("balance").isNotNull())
+    rows = pf.with_fact_preferred_dpd(_scoped_valued(t, day, day), facts)
+    candidates = rows.filter((F.col("dpd") >= 1) & F.col("balance").isNotNull())
     return pf.top_k_per_site(candidates, k)
 
 
 def counterparty_exposure(spark: SparkSession, root: str, day: date = REPORT_DAY) -> DataFrame:
     """Per borrower on ``day``: loans, sites, balance and worst dpd."""
     t = LoanTables(spark, root)
-    return pf.counterparty_exposure(_valued(t, _scoped(t, day, day)))
+    return pf.counterparty_exposure(_scoped_valued(t, day, day))
 
 
 def counterparty_concentration(spark: SparkSession, root: str, day: date = REPORT_DAY, k: int = 10) -> DataFrame:
     """Per site on ``day``, the balance share of its ``k`` largest borrowers."""
     t = LoanTables(spark, root)
-    return pf.counterparty_concentration(_valued(t, _scoped(t, day, day)), k)
+    return pf.counterparty_concentration(_scoped_valued(t, day, day), k)
 
 
 def _month_end_rows(t: LoanTables, days: tuple[date, ...]) -> DataFrame:
-    rows = _scoped(t, min(days), max(days)).filter(F.col("snapshot_date").isin(list(days)))
+    rows = _scoped_valued(t, min(days), max(days)).filter(F.col("snapshot_date").isin(list(days)))
     facts = t.dpd_facts.filter(F.col("snapshot_date").isin(list(days)))
     rows = pf.with_fact_preferred_dpd(rows, facts)
-    return _valued(t, rows).withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
+    return rows.withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
 
 
 def month_end_bucket_balance(spark: SparkSession, root: str, days: tuple[date, ...] = MONTH_ENDS) -> DataFrame:
@@ -137,8 +134,8 @@ def roll_rate_series(spark: SparkSession, root: str) -> DataFrame:
     """
     t = LoanTables(spark, root)
     month_end = F.col("snapshot_date") == F.last_day("snapshot_date")
-    rows = pf.with_fact_preferred_dpd(_scoped(t, None, None).filter(month_end), t.dpd_facts.filter(month_end))
-    valued = _valued(t, rows).withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
+    rows = pf.with_fact_preferred_dpd(_scoped_valued(t, None, None).filter(month_end), t.dpd_facts.filter(month_end))
+    valued = rows.withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
     by_month = Window.partitionBy(*LOAN).orderBy("snapshot_date")
     pairs = valued.select(
         F.lag("snapshot_date").over(by_month).alias("from_date"),
@@ -159,9 +156,9 @@ def roll_rate_series(spark: SparkSession, root: str) -> DataFrame:
 def fx_revaluation_effect(spark: SparkSession, root: str, fx_date: date = FIXED_FX_DATE) -> DataFrame:
     """Per day and foreign currency, daily-rate minus fixed-date-rate valuation."""
     t = LoanTables(spark, root)
-    foreign = t.distinct("snapshots").filter(F.col("currency_id") != 0)
+    foreign = t.snapshots.filter(F.col("currency_id") != 0)
     daily = with_daily_fx_balance(foreign, t.small("fx_rates")).withColumnRenamed("balance", "_daily")
-    both = with_fixed_fx_balance(daily.drop("used_rate"), t.small("fx_rates"), fx_date)
+    both = collapse_copies(with_fixed_fx_balance(daily.drop("used_rate"), t.small("fx_rates"), fx_date))
     both = both.filter(F.col("_daily").isNotNull() & F.col("balance").isNotNull())
     agg = both.groupBy("snapshot_date", "currency_id").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("_daily").alias("_d"), F.sum("balance").alias("_f")
@@ -181,8 +178,10 @@ def legacy_cutover_check(spark: SparkSession, root: str, cutover: date | None =
     t = LoanTables(spark, root)
     cut = cutover or MigrationConfig().cutover
     before = F.col("snapshot_date") < F.lit(cut)
-    snaps = with_daily_fx_balance(t.distinct("snapshots").filter(before), t.small("fx_rates")).select(
-        *LOAN_DAY, F.col("balance").alias("_snap")
+    snaps = collapse_copies(
+        with_daily_fx_balance(t.snapshots.filter(before), t.small("fx_rates")).select(
+            *LOAN_DAY, F.col("balance").alias("_snap")
+        )
     )
     legacy = t.legacy_balances.filter(before).select(*LOAN_DAY, legacy_balance().alias("_legacy"))
     both = snaps.join(legacy, LOAN_DAY).filter(F.col("_snap").isNotNull() & F.col("_legacy").isNotNull())

@@ -20,7 +20,7 @@ from loanlens.plans.sql_common import (
     legacy_balance_sql,
     product_group_sql,
 )
-from loanlens.sources.tables import LoanTables
+from loanlens.sources.tables import LoanTables, collapse_copies
 
 DEFAULT_FIXED_FX_DATE = date(2026, 4, 30)
 
@@ -67,13 +67,13 @@ def enrich_loans(
 def principal_daily_fx(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct snapshot row valued at the same day's rate."""
     t = LoanTables(spark, root)
-    return _balance_double(val.principal_daily_fx(t.distinct("snapshots"), t.small("fx_rates")))
+    return _balance_double(collapse_copies(val.principal_daily_fx(t.snapshots, t.small("fx_rates"))))
 
 
 def principal_fixed_fx(spark: SparkSession, root: str, fx_date: date = DEFAULT_FIXED_FX_DATE) -> DataFrame:
     """Every distinct snapshot row valued at one fixed date's rate."""
     t = LoanTables(spark, root)
-    return _balance_double(val.principal_fixed_fx(t.distinct("snapshots"), t.small("fx_rates"), fx_date))
+    return _balance_double(collapse_copies(val.principal_fixed_fx(t.snapshots, t.small("fx_rates"), fx_date)))
 
 
 def legacy_principal(spark: SparkSession, root: str) -> DataFrame:

@@ -160,8 +160,8 @@ class LoanTables:
 
     spark: SparkSession
     root: str
-    # Row-count bound under which a non-growing table is broadcast.
-    broadcast_rows: int = 200_000
+    # Stored size (bytes) under which a non-growing table is broadcast.
+    broadcast_bytes: int = 8 * 1024 * 1024
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _sizes: dict[str, int] = field(default_factory=dict, repr=False)
 
@@ -172,8 +172,17 @@ class LoanTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def stored_bytes(self, name: str) -> int:
+        """Size of a table's files, from file-system metadata (no Spark job)."""
+        if name not in self._sizes:
+            jvm = self.spark.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            self._sizes[name] = int(fs.getContentSummary(path).getLength())
+        return self._sizes[name]
+
     def small(self, name: str) -> DataFrame:
-        """A non-growing table, marked for broadcast once its row count is checked.
+        """A non-growing table, marked for broadcast once its stored size is checked.
 
         Above the bound (or for any table that grows with the portfolio) the
         plain table is returned and Spark picks the join strategy.
@@ -181,10 +190,19 @@ class LoanTables:
         df = getattr(self, name)
         if name not in BOUNDED_TABLES:
             return df
-        if name not in self._sizes:
-            self._sizes[name] = df.count()
-        return F.broadcast(df) if self._sizes[name] <= self.broadcast_rows else df
+        return F.broadcast(df) if self.stored_bytes(name) <= self.broadcast_bytes else df
 
     def distinct(self, name: str) -> DataFrame:
         """The table with exact repeated rows counted once."""
-        return getattr(self, name).dropDuplicates(list(KEYS[name]))
+        return collapse_copies(getattr(self, name), name)
+
+
+def collapse_copies(df: DataFrame, name: str = "snapshots") -> DataFrame:
+    """Count exact repeated rows of a loan-day table once.
+
+    Rows equal in the table key are copies, so the key decides. Call it
+    after per-row derivations (valuation, labels): the shuffle then carries
+    the few derived columns instead of every raw amount, and the aggregate
+    combines copies map-side first.
+    """
+    return df.dropDuplicates(list(KEYS[name]))
