@@ -250,7 +250,7 @@ LATEST_ATTRIBUTES_SQL = f"""WITH {PANEL_CTES.strip()},
 attrs AS (
     SELECT l.deal_id, l.site_id, l.snapshot_date, d.loan_type_name,
            CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type
-    FROM lpb l
+    FROM snapshot_days l
     LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
     LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id
 ),
