@@ -49,3 +49,15 @@ def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_migration_report_reads_snapshots_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_of(migration.build_migration_report(LoanTables(spark, root)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("snapshots.parquet") == 1
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or "Exchange range" in line]
+    assert len(shuffles) <= 3, shuffles
