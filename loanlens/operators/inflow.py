@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType
 
 from loanlens.config import InflowConfig
-from loanlens.functions.valuation import BALANCE
+from loanlens.functions.valuation import BALANCE, fixed_fx_balance
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_coded_type
 from loanlens.operators.valuation import with_fixed_fx_balance
 
@@ -246,3 +246,90 @@ def inflow_by_day(cohort: DataFrame, exposures: DataFrame, cfg: InflowConfig) ->
         running.cast(DoubleType()).alias("cumulative_balance"),
         rate_pct(running, F.col("_den")).alias("cumulative_rate_pct"),
     ).orderBy("day")
+
+
+def monthly_inflow_rates(
+    snapshots: DataFrame,
+    dpd_facts: DataFrame,
+    fx_rates: DataFrame,
+    commercial_types: DataFrame,
+    base_dates: list,
+    cfg: InflowConfig,
+) -> DataFrame:
+    """Inflow rate for several month-end base dates in one pass over the data.
+
+    Each base date's window is the calendar month after it, and its rate date
+    is the base date itself. Every snapshot or fact row of a window is tagged
+    with its base date (the last day of the previous month), so cohorts,
+    first overdue days and totals are all grouped by (base date, loan) and
+    the tables are scanned once however many months are asked for. The other
+    rules are those of :func:`current_cohort` and :func:`first_overdue`.
+    """
+    bases = list(base_dates)
+    base_of = F.last_day(F.add_months(F.col("snapshot_date"), -1))
+    rates = usable_rates_on(fx_rates, bases)
+    on_base = F.col("snapshot_date").isin(bases)
+
+    rows = in_scope(snapshots, commercial_types, cfg.scope, min(bases), max(bases)).filter(on_base)
+    rows = rows.dropDuplicates(LOAN_DAY)
+    facts = (
+        dpd_facts.filter(on_base & _fact_site(cfg))
+        .dropDuplicates(LOAN_DAY)
+        .select(*LOAN_DAY, F.col("dpd").alias("_fact_dpd"))
+    )
+    routed = F.when(_fact_site(cfg), F.coalesce("_fact_dpd", F.lit(0))).otherwise(F.coalesce("dpd", F.lit(0)))
+    cohort = (
+        _with_rate(rows.join(facts, LOAN_DAY, "left").filter(routed == 0), rates, F.col("snapshot_date"))
+        .filter(F.col("balance") > 0)
+        .select(F.col("snapshot_date").alias("base_date"), *LOAN, F.col("balance").alias("base_balance"))
+    )
+
+    in_windows = base_of.isin(bases)
+    fact_firsts = (
+        dpd_facts.filter(in_windows & _fact_site(cfg) & (F.col("dpd") >= cfg.min_dpd))
+        .groupBy(base_of.alias("base_date"), *LOAN)
+        .agg(F.min("snapshot_date").alias("first_overdue_date"))
+        .select("base_date", *LOAN, F.lit(None).cast(BALANCE).alias("_entry"), F.lit(True).alias("_from_fact"))
+    )
+    overdue = snapshots.filter(
+        in_windows
+        & ~_fact_site(cfg)
+        & (F.coalesce("dpd", F.lit(0)) >= cfg.min_dpd)
+        & F.col("deal_type_id").isin(list(cfg.scope.deal_types))
+    )
+    snap_firsts = (
+        _with_rate(overdue, rates, base_of)
+        .groupBy(base_of.alias("base_date"), *LOAN)
+        .agg(F.min(F.struct("snapshot_date", "balance")).alias("_first"))
+        .select("base_date", *LOAN, F.col("_first.balance").alias("_entry"), F.lit(False).alias("_from_fact"))
+    )
+    exposures = fact_firsts.unionByName(snap_firsts).join(cohort, ["base_date", *LOAN]).select(
+        "base_date",
+        F.when(F.col("_from_fact"), F.col("base_balance")).otherwise(F.col("_entry")).alias("_num"),
+    )
+    stacked = cohort.select("base_date", F.col("base_balance").alias("_den"), F.lit(None).cast(BALANCE).alias("_num"))
+    stacked = stacked.unionByName(exposures.select("base_date", F.lit(None).cast(BALANCE).alias("_den"), "_num"))
+    sums = stacked.groupBy("base_date").agg(F.sum("_den").alias("denominator"), F.sum("_num").alias("numerator"))
+    return sums.select(
+        "base_date",
+        F.last_day(F.date_add("base_date", 1)).alias("window_end"),
+        "denominator",
+        "numerator",
+        rate_pct(F.col("numerator"), F.col("denominator")).alias("inflow_rate_pct"),
+    )
+
+
+def usable_rates_on(fx_rates: DataFrame, days: list) -> DataFrame:
+    """Usable rates of the given days, keyed by day and currency."""
+    return fx_rates.filter(F.col("rate").isNotNull() & F.col("snapshot_date").isin(list(days))).select(
+        F.col("snapshot_date").alias("_rate_day"), "currency_id", F.col("rate").alias("_rate"), F.col("base").alias("_base")
+    )
+
+
+def _with_rate(rows: DataFrame, rates: DataFrame, rate_day) -> DataFrame:
+    """Value rows at the rate of ``rate_day`` (a column), falling back to equivalents."""
+    keyed = rows.withColumn("_rate_day", rate_day)
+    joined = keyed.join(rates, ["_rate_day", "currency_id"], "left")
+    return joined.withColumn("balance", fixed_fx_balance(F.col("_rate"), F.col("_base"))).drop(
+        "_rate_day", "_rate", "_base"
+    )

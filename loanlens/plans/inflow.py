@@ -161,25 +161,18 @@ def inflow_rate_series(
     last_base: date = date(2026, 4, 30),
     cfg: InflowConfig | None = None,
 ) -> DataFrame:
-    """The inflow rate for each month-end base date, with the next month as window."""
+    """The inflow rate for each month-end base date, with the next month as window.
+
+    All base dates are computed in one pass over the tables.
+    """
     t, cfg = LoanTables(spark, root), _cfg(cfg)
-    parts = []
-    for base, start, end in month_end_windows(first_base, last_base):
-        c = replace(cfg, base_date=base, start=start, end=end, fx_date=None)
-        totals = inf.inflow_totals(*cohort_and_exposures(t, c))
-        parts.append(
-            totals.select(
-                F.lit(base).alias("base_date"),
-                F.lit(end).alias("window_end"),
-                _double("denominator"),
-                _double("numerator"),
-                "inflow_rate_pct",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bases = [base for base, _, _ in month_end_windows(first_base, last_base)]
+    rates = inf.monthly_inflow_rates(
+        t.snapshots, t.dpd_facts, t.small("fx_rates"), t.small("commercial_types"), bases, cfg
+    )
+    return rates.select(
+        "base_date", "window_end", _double("denominator"), _double("numerator"), "inflow_rate_pct"
+    ).orderBy("base_date")
 
 
 # Reference statements (DuckDB dialect) of what these jobs return. The CTEs

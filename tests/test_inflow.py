@@ -104,3 +104,22 @@ def test_details_sum_to_total_and_are_cohort_loans(spark, data_dir):
     assert sum(r["entry_balance"] or 0 for r in details) == pytest.approx(total["numerator"])
     cohort = {r["deal_id"] for r in jobs.current_cohort(spark, root).collect()}
     assert {r["deal_id"] for r in details} <= cohort
+
+
+def test_one_pass_series_equals_each_month_alone(spark, data_dir):
+    from dataclasses import replace
+    from datetime import date
+
+    from loanlens.plans import inflow as jobs
+
+    root = f"{data_dir}/odd"
+    series = {r["base_date"]: r for r in jobs.inflow_rate_series(spark, root).collect()}
+    windows = jobs.month_end_windows(date(2026, 3, 31), date(2026, 4, 30))
+    assert sorted(series) == [w[0] for w in windows]
+    for base, start, end in windows:
+        alone = jobs.inflow_rate(spark, root, replace(CFG, base_date=base, start=start, end=end)).first()
+        row = series[base]
+        assert row["window_end"] == end
+        assert row["denominator"] == pytest.approx(alone["denominator"])
+        assert row["numerator"] == pytest.approx(alone["numerator"])
+        assert row["inflow_rate_pct"] == alone["inflow_rate_pct"]
