@@ -100,7 +100,7 @@ def bucket_markov_projection(spark: SparkSession, root: str, steps: int = 30) ->
     names = dpd_bucket_names(DEFAULT_THRESHOLDS)
     index = {n: i for i, n in enumerate(names)}
     shares = hist.next_day_transitions(rows).collect()
-    latest = rows.agg(F.max("snapshot_date")).first()[0]
+    latest = t.snapshots.agg(F.max("snapshot_date")).first()[0]
     mix = (
         rows.filter(F.col("snapshot_date") == F.lit(latest))
         .groupBy(dpd_bucket(F.col("dpd")).alias("bucket"))
