@@ -128,6 +128,41 @@ def bucket_markov_projection(spark: SparkSession, root: str, steps: int = 30) ->
     return spark.createDataFrame(out, schema)
 
 
+def vintage_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    """Share of loans 30+, 60+ and 90+ days overdue by vintage and months on book.
+
+    A loan's vintage is the month of its first snapshot. For every month end
+    in the data, loans with a row that day are grouped by vintage; months on
+    book is the number of month boundaries between the vintage and the month
+    end. The first snapshot day comes from a window over each loan's rows,
+    so no join is needed.
+    """
+    t = LoanTables(spark, root)
+    rows = t.snapshots.select(*LOAN, "snapshot_date", F.coalesce("dpd", F.lit(0)).alias("dpd")).dropDuplicates(
+        [*LOAN, "snapshot_date"]
+    )
+    first_day = F.min("snapshot_date").over(Window.partitionBy(*LOAN))
+    tagged = rows.withColumn("vintage", F.trunc(first_day, "month")).filter(
+        F.col("snapshot_date") == F.last_day("snapshot_date")
+    )
+    agg = tagged.groupBy("vintage", F.col("snapshot_date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count(F.when(F.col("dpd") >= 30, 1)).alias("_d30"),
+        F.count(F.when(F.col("dpd") >= 60, 1)).alias("_d60"),
+        F.count(F.when(F.col("dpd") >= 90, 1)).alias("_d90"),
+    )
+    months_on_book = F.months_between(F.trunc("month_end", "month"), F.col("vintage")).cast(IntegerType())
+    return agg.select(
+        "vintage",
+        "month_end",
+        months_on_book.alias("months_on_book"),
+        "loans",
+        (F.col("_d30") / F.col("loans")).alias("dpd30_share"),
+        (F.col("_d60") / F.col("loans")).alias("dpd60_share"),
+        (F.col("_d90") / F.col("loans")).alias("dpd90_share"),
+    )
+
+
 def late_arrival_report(spark: SparkSession, root: str, late_after_days: int = 2) -> DataFrame:
     """Per snapshot day: rows, rows arriving late, worst delay in hours and late share."""
     t = LoanTables(spark, root)
@@ -285,6 +320,21 @@ SELECT snapshot_date, bucket, count(*) AS loans, count(*) FILTER (WHERE defaulte
        count(*) FILTER (WHERE defaulted) / count(*) AS rate
 FROM f WHERE bucket IN ('0', '1-30', '31-60', '61-90') GROUP BY ALL"""
 
+VINTAGE_DELINQUENCY_SQL = """WITH k AS (
+    SELECT DISTINCT deal_id, site_id, snapshot_date, coalesce(dpd, 0) AS dpd FROM snapshots
+),
+v AS (
+    SELECT *, date_trunc('month', min(snapshot_date) OVER (PARTITION BY deal_id, site_id)) AS vintage FROM k
+)
+SELECT CAST(vintage AS DATE) AS vintage, snapshot_date AS month_end,
+       CAST(datediff('month', vintage, date_trunc('month', snapshot_date)) AS INTEGER) AS months_on_book,
+       count(*) AS loans,
+       count(*) FILTER (WHERE dpd >= 30) / count(*) AS dpd30_share,
+       count(*) FILTER (WHERE dpd >= 60) / count(*) AS dpd60_share,
+       count(*) FILTER (WHERE dpd >= 90) / count(*) AS dpd90_share
+FROM v WHERE snapshot_date = last_day(snapshot_date)
+GROUP BY ALL"""
+
 DELINQUENCY_EPISODES_SQL = f"""WITH p AS (
     SELECT *, lag(dpd) OVER w AS prev_dpd, lead(snapshot_date) OVER w AS next_date,
            min(snapshot_date) OVER (PARTITION BY deal_id, site_id) AS first_date
