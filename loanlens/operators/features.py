@@ -31,7 +31,8 @@ def loan_day_features(
     """One row per loan-day with dpd (facts preferred), history features and descriptors.
 
     Features: dpd, worst dpd and number of overdue rows over the look-back,
-    days since the loan's first row, whether the currency is foreign, the
+    worst dpd so far, days since the last overdue row, the change since the
+    previous row, days since the loan's first row, whether the currency is foreign, the
     log balance (when rates are given), product group and counterparty type.
     """
     rows = with_fact_preferred_dpd(snapshots.dropDuplicates(LOAN_DAY), dpd_facts)
@@ -45,12 +46,18 @@ def loan_day_features(
     )
     rows = rows.join(names, "deal_id", "left").join(kinds, ["counterparty_id", "site_id"], "left")
     past = _days(-lookback_days, -1)
+    history = Window.partitionBy(*LOAN).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
     first_day = F.min("snapshot_date").over(Window.partitionBy(*LOAN))
+    last_overdue = F.max(F.when(F.col("dpd") >= 1, F.col("snapshot_date"))).over(history)
     return rows.select(
         *LOAN_DAY,
         "dpd",
         F.coalesce(F.max("dpd").over(past), F.lit(0)).alias("past_max_dpd"),
         F.count(F.when(F.col("dpd") >= 1, 1)).over(past).alias("past_overdue_rows"),
+        F.coalesce(F.max("dpd").over(history), F.lit(0)).alias("ever_max_dpd"),
+        F.coalesce(F.datediff("snapshot_date", last_overdue), F.lit(9999)).alias("days_since_overdue"),
+        (F.col("dpd") - F.coalesce(F.lag("dpd").over(Window.partitionBy(*LOAN).orderBy("snapshot_date")), F.col("dpd")))
+        .alias("dpd_change"),
         F.datediff("snapshot_date", first_day).alias("age_days"),
         (F.col("currency_id") != 0).cast("double").alias("foreign"),
         F.log1p(F.greatest(F.coalesce("balance", F.lit(0.0)), F.lit(0.0))).alias("log_balance"),

@@ -25,7 +25,17 @@ from loanlens.sources.tables import LoanTables
 
 log = logging.getLogger(__name__)
 
-NUMERIC = ["dpd", "past_max_dpd", "past_overdue_rows", "age_days", "foreign", "log_balance"]
+NUMERIC = [
+    "dpd",
+    "past_max_dpd",
+    "past_overdue_rows",
+    "ever_max_dpd",
+    "days_since_overdue",
+    "dpd_change",
+    "age_days",
+    "foreign",
+    "log_balance",
+]
 CATEGORICAL = ["product_group", "counterparty_type"]
 
 
