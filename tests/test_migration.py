@@ -134,3 +134,20 @@ def test_one_row_per_loan_and_unchanged_known_balances(spark, data_dir):
     assert changed.count() == 0
     repeated = panel.groupBy("deal_id", "site_id", "snapshot_date").count().filter("count > 1")
     assert repeated.count() == 0
+
+
+def test_panel_table_rerun_replaces_the_window(spark, data_dir):
+    import os
+    import tempfile
+
+    from loanlens.plans import migration as jobs
+
+    root = f"{data_dir}/sf0.001"
+    path = os.path.join(tempfile.mkdtemp(prefix="panel-test-"), "panel")
+    first = jobs.loan_daily_panel(spark, root, path=path).count()
+    again = jobs.loan_daily_panel(spark, root, path=path)
+    assert again.count() == first
+    assert again.select("deal_id", "site_id", "snapshot_date").distinct().count() == first
+    days = {r[0] for r in again.select("snapshot_date").distinct().collect()}
+    assert min(days) == CFG.seed_date and max(days) <= CFG.end
+    assert len(os.listdir(path)) >= len(days)
