@@ -83,13 +83,15 @@ def hybrid_principal(
     """Older-system balance before ``cutover``, same-day-rate balance from it.
 
     Before the cutover a loan-day without an older-system row has no balance;
-    the snapshot's own amounts are not used as a fallback.
+    the snapshot's own amounts are not used as a fallback. Rows are valued
+    first and copies collapsed on the narrow result, which also partitions
+    them by loan-day for the join with the older system.
     """
     before = F.col("snapshot_date") < F.lit(cutover)
     legacy = legacy_principal(
         legacy_balances.filter(F.col("snapshot_date") < F.lit(cutover))
     ).withColumnRenamed("balance", "_legacy")
-    valued = with_daily_fx_balance(snapshots, fx_rates).select(*LOAN_DAY, "balance")
+    valued = with_daily_fx_balance(snapshots, fx_rates).select(*LOAN_DAY, "balance").dropDuplicates(LOAN_DAY)
     joined = valued.join(legacy, LOAN_DAY, "left")
     return joined.select(
         *LOAN_DAY,

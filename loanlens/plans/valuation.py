@@ -86,7 +86,7 @@ def hybrid_principal(spark: SparkSession, root: str, cutover: date | None = None
     """Older-system balance before the cutover, same-day-rate balance from it."""
     t = LoanTables(spark, root)
     out = val.hybrid_principal(
-        t.distinct("snapshots"), t.legacy_balances, t.small("fx_rates"), cutover or MigrationConfig().cutover
+        t.snapshots, t.legacy_balances, t.small("fx_rates"), cutover or MigrationConfig().cutover
     )
     return _balance_double(out)
 
