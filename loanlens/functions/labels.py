@@ -99,3 +99,18 @@ def migration_status(first: Column, second: Column, step: int = 30) -> Column:
 def counterparty_type_text(type_id: Column) -> Column:
     """Counterparty type id as decimal text with no spaces (``"8"``)."""
     return F.trim(type_id.cast("long").cast("string"))
+
+
+def crossed_thresholds(prev: Column, current: Column, thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> Column:
+    """Array holding, per threshold ``t``, ``t`` if ``prev < t <= current`` else missing.
+
+    Built from plain conditionals (not a higher-order array function) so it
+    stays inside generated code; explode it and drop the missing entries to
+    get one row per crossed threshold.
+    """
+    return F.array(*[F.when((prev < t) & (current >= t), F.lit(t)) for t in thresholds])
+
+
+def highest_crossed(prev: Column, current: Column, thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> Column:
+    """The highest threshold ``t`` with ``prev < t <= current``, missing when none."""
+    return F.greatest(*[F.when((prev < t) & (current >= t), F.lit(t)) for t in thresholds])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from loanlens.config import DEFAULT_THRESHOLDS
-from loanlens.functions.labels import dpd_bucket
+from loanlens.functions.labels import crossed_thresholds, dpd_bucket
 from loanlens.operators.scope import LOAN, LOAN_DAY
 
 
@@ -35,11 +35,9 @@ def entries_history(rows: DataFrame, thresholds: Sequence[int] = DEFAULT_THRESHO
     """
     prev = F.coalesce(F.lag("dpd").over(_by_day()), F.lit(0))
     with_prev = rows.withColumn("prev_dpd", prev.cast(IntegerType()))
-    crossed = F.filter(
-        F.array(*[F.lit(t) for t in thresholds]),
-        lambda t: (F.col("prev_dpd") < t) & (t <= F.col("dpd")),
-    )
-    return with_prev.select(*LOAN_DAY, F.explode(crossed).alias("threshold"), "dpd", "prev_dpd")
+    crossed = crossed_thresholds(F.col("prev_dpd"), F.col("dpd"), thresholds)
+    events = with_prev.select(*LOAN_DAY, F.explode(crossed).alias("threshold"), "dpd", "prev_dpd")
+    return events.filter(F.col("threshold").isNotNull())
 
 
 def episodes(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from loanlens.config import MigrationConfig
-from loanlens.functions.labels import counterparty_type_text
+from loanlens.functions.labels import counterparty_type_text, crossed_thresholds, highest_crossed
 from loanlens.functions.valuation import BALANCE, legacy_balance
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope
 from loanlens.operators.valuation import with_daily_fx_balance
@@ -276,16 +276,14 @@ def threshold_crossings(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
     A missing previous value counts as 0, so a loan first seen overdue enters
     every threshold up to its dpd; seed rows and missing dpd emit nothing.
     """
-    crossed = F.filter(
-        F.array(*[F.lit(t) for t in cfg.thresholds]),
-        lambda t: (F.coalesce(F.col("prev_dpd"), F.lit(0)) < t) & (t <= F.col("dpd")),
-    )
-    return panel.filter(_in_window(cfg)).select(
+    prev = F.coalesce(F.col("prev_dpd"), F.lit(0))
+    rows = panel.filter(_in_window(cfg)).select(
         *LOAN_DAY,
-        F.explode(crossed).alias("threshold"),
+        F.explode(crossed_thresholds(prev, F.col("dpd"), cfg.thresholds)).alias("threshold"),
         "dpd",
         "filled_balance",
     )
+    return rows.filter(F.col("threshold").isNotNull())
 
 
 def period_of(cfg: MigrationConfig) -> Column:
@@ -340,12 +338,7 @@ def _period_columns(cfg: MigrationConfig) -> list[Column]:
 
 def _top_crossed(cfg: MigrationConfig) -> Column:
     """Highest threshold a panel row crosses (missing when none)."""
-    return F.array_max(
-        F.filter(
-            F.array(*[F.lit(t) for t in cfg.thresholds]),
-            lambda t: (F.coalesce(F.col("prev_dpd"), F.lit(0)) < t) & (t <= F.col("dpd")),
-        )
-    )
+    return highest_crossed(F.coalesce(F.col("prev_dpd"), F.lit(0)), F.col("dpd"), cfg.thresholds)
 
 
 def _peak_aggregates(cfg: MigrationConfig, combine: bool = False) -> list[Column]:
