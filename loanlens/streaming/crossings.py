@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
 from loanlens.config import DEFAULT_THRESHOLDS
 from loanlens.operators.scope import LOAN_DAY
@@ -36,12 +36,14 @@ CHANGES = StructType(
         StructField("dpd", IntegerType()),
         StructField("prev_dpd", IntegerType()),
         StructField("thresholds", ArrayType(IntegerType())),
+        StructField("too_late", BooleanType()),
     ]
 )
 STATE = StructType(
     [
         StructField("days", ArrayType(LongType())),
         StructField("dpds", ArrayType(IntegerType())),
+        StructField("pruned", BooleanType()),
     ]
 )
 _EPOCH = date(1970, 1, 1)
@@ -63,17 +65,26 @@ def loan_update(
     Kept rows: every row dated within ``horizon_days`` of the loan's latest
     day, plus the latest row before that (the previous row of the earliest
     kept one). A new row changes its own events and those of the next kept
-    row. Exact copies of a kept row change nothing.
+    row. Exact copies of a kept row change nothing. A row dated before the
+    earliest kept row after older rows were let go arrived later than the
+    horizon allows; its events cannot be placed exactly, so it is emitted
+    flagged ``too_late`` and left out of the state.
     """
     deal_id, site_id = key
     kept: dict[int, int] = {}
+    pruned = False
     if state.exists:
-        days, dpds = state.get
+        days, dpds, pruned = state.get
         kept = dict(zip(days, dpds))
     changed: set[int] = set()
+    late: list[tuple] = []
+    floor = min(kept) if (kept and pruned) else None
     for pdf in batches:
         for day, dpd in zip(pdf["snapshot_date"], pdf["dpd"]):
             n = _day_number(day)
+            if floor is not None and n < floor:
+                late.append((deal_id, site_id, _EPOCH + timedelta(days=n), int(dpd), None, None, True))
+                continue
             if n in kept and kept[n] == int(dpd):
                 continue
             kept[n] = int(dpd)
@@ -90,14 +101,14 @@ def loan_update(
         prev = kept[ordered[i - 1]] if i > 0 else 0
         dpd = kept[n]
         crossed = [t for t in thresholds if prev < t <= dpd]
-        out.append((deal_id, site_id, _EPOCH + timedelta(days=n), dpd, prev, crossed))
+        out.append((deal_id, site_id, _EPOCH + timedelta(days=n), dpd, prev, crossed, False))
     if ordered:
         edge = ordered[-1] - horizon_days
         older = [n for n in ordered if n < edge]
         keep = [n for n in ordered if n >= edge] + older[-1:]
         keep.sort()
-        state.update(([int(n) for n in keep], [kept[n] for n in keep]))
-    yield pd.DataFrame(out, columns=CHANGES.fieldNames())
+        state.update(([int(n) for n in keep], [kept[n] for n in keep], pruned or len(older) > 1))
+    yield pd.DataFrame(out + late, columns=CHANGES.fieldNames())
 
 
 def crossing_changes(
@@ -121,13 +132,24 @@ def crossing_changes(
     )
 
 
-def apply_changes(spark: SparkSession, changes: DataFrame, path: str) -> None:
+def apply_changes(spark: SparkSession, changes: DataFrame, path: str, late_path: str | None = None) -> None:
     """Replace the events of each changed loan-day in the event table at ``path``.
 
     The table is keyed by loan, date and threshold and partitioned by date. A
     loan-day that no longer has events keeps one row with a missing
-    threshold, so its partition is rewritten; readers skip those rows.
+    threshold, so its partition is rewritten; readers skip those rows. Rows
+    that arrived later than the horizon go to the keyed table at
+    ``late_path`` (default: ``path`` with a ``-late`` suffix) for a batch
+    rebuild of their loans.
     """
+    too_late = changes.filter(F.col("too_late"))
+    if not too_late.isEmpty():
+        replace_keys(
+            spark, late_path or f"{path}-late", too_late.select(*LOAN_DAY, "dpd"), list(LOAN_DAY), "snapshot_date"
+        )
+    changes = changes.filter(~F.col("too_late"))
+    if changes.isEmpty():
+        return
     rows = changes.select(
         *LOAN_DAY,
         F.explode_outer(F.when(F.size("thresholds") > 0, F.col("thresholds"))).alias("threshold"),

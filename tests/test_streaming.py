@@ -82,3 +82,16 @@ def test_fact_merge_is_idempotent_and_order_free(spark):
     a = sorted(tuple(r) for r in spark.read.parquet(one).select(*cols).collect())
     b = sorted(tuple(r) for r in spark.read.parquet(two).select(*cols).collect())
     assert a == b == sorted({(1, 10, d(4, 1), 3), (1, 10, d(4, 2), None), (2, 10, d(4, 1), 0)}, key=str)
+
+
+def test_row_later_than_the_horizon_is_set_aside(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    folder, events, progress = (os.path.join(base, n) for n in ("in", "events", "progress"))
+    deliver(spark, folder, [snapshot(1, 10, d(4, k), 0) for k in range(1, 31)])
+    run_events(spark, folder, events, progress)
+    # Made up for the test: a row for 2 April that arrives a month late.
+    deliver(spark, folder, [snapshot(1, 10, d(4, 2), 50)])
+    run_events(spark, folder, events, progress)
+    assert crossings.read_events(spark, events).count() == 0
+    late = spark.read.parquet(events + "-late").collect()
+    assert [(r.deal_id, r.snapshot_date, r.dpd) for r in late] == [(1, d(4, 2), 50)]
