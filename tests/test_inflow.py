@@ -123,3 +123,51 @@ def test_one_pass_series_equals_each_month_alone(spark, data_dir):
         assert row["denominator"] == pytest.approx(alone["denominator"])
         assert row["numerator"] == pytest.approx(alone["numerator"])
         assert row["inflow_rate_pct"] == alone["inflow_rate_pct"]
+
+
+def test_scope_drops_missing_deal_type_or_branch(spark):
+    from loanlens.config import Scope
+    from loanlens.operators.scope import eligible_loans
+
+    rows = [
+        snapshot(1, 10, d(4, 30), 0),
+        snapshot(2, 10, d(4, 30), 0, deal_type_id=None),
+        snapshot(3, 10, d(4, 30), 0, branch_id=None),
+        snapshot(4, 10, d(4, 30), 0, commercial_type_id=None),
+        snapshot(5, 10, d(4, 30), 0, deal_type_id=400),
+    ]
+    t = tables(spark, snapshots=rows)
+    got = {r["deal_id"]: r["commercial_type_label"] for r in eligible_loans(
+        t["snapshots"], t["commercial_types"], Scope(), d(4, 30), d(4, 30)).collect()}
+    assert got == {1: "2-Сельское хозяйство кредит, программа 26", 4: "-"}
+
+
+def test_may_scan_rechecks_deal_type_only(spark):
+    snaps = [
+        snapshot(1, 10, d(4, 30), 0, 1000),
+        # Moves to the head office in May: still counted.
+        snapshot(1, 10, d(5, 3), 2, 800, branch_id=1),
+        snapshot(2, 10, d(4, 30), 0, 1000),
+        # Becomes another deal type in May: that row is not an entry.
+        snapshot(2, 10, d(5, 3), 2, 700, deal_type_id=400),
+        snapshot(2, 10, d(5, 9), 3, 600),
+    ]
+    t = tables(spark, snapshots=snaps)
+    cohort = inf.current_cohort(
+        t["snapshots"], t["dpd_facts"], t["fx_rates"], t["commercial_types"],
+        t["loan_requests"], t["loan_types"], CFG,
+    )
+    got = {r["deal_id"]: r for r in inf.first_overdue(cohort, t["snapshots"], t["dpd_facts"], t["fx_rates"], CFG).collect()}
+    assert got[1]["first_overdue_date"] == d(5, 3) and got[1]["entry_balance"] == pytest.approx(800)
+    assert got[2]["first_overdue_date"] == d(5, 9) and got[2]["entry_balance"] == pytest.approx(600)
+
+
+def test_rate_can_exceed_one_hundred(spark):
+    snaps = [snapshot(1, 10, d(4, 30), 0, 100), snapshot(1, 10, d(5, 2), 1, 250)]
+    t = tables(spark, snapshots=snaps)
+    cohort = inf.current_cohort(
+        t["snapshots"], t["dpd_facts"], t["fx_rates"], t["commercial_types"],
+        t["loan_requests"], t["loan_types"], CFG,
+    )
+    exposures = inf.first_overdue(cohort, t["snapshots"], t["dpd_facts"], t["fx_rates"], CFG)
+    assert float(inf.inflow_totals(cohort, exposures).first()["inflow_rate_pct"]) == pytest.approx(250.00)
