@@ -9,22 +9,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Where a local session without a checkpoint setting keeps its work folder.
+LOCAL_WORK_KEY = "loanlens.local.workDir"
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the session's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh folder under the system temp folder; a
-    cluster session must name a shared folder.
+    without that setting gets a fresh folder under the system temp folder
+    (Spark does not allow setting ``spark.checkpoint.dir`` after start, so
+    the folder is recorded under the library's own key); a cluster session
+    must name a shared folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    configured = (
+        spark.conf.get(CHECKPOINT_KEY, None)
+        or sc.getConf().get(CHECKPOINT_KEY, None)
+        or spark.conf.get(LOCAL_WORK_KEY, None)
+    )
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="loanlens-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
+        spark.conf.set(LOCAL_WORK_KEY, configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured
