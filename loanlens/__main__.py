@@ -47,7 +47,11 @@ def main() -> None:
     if args.job not in available or not (args.input and args.output):
         parser.error("give a job from --list, an input folder and a new output folder")
     spark = SparkSession.builder.appName(f"loanlens-{args.job}").getOrCreate()
-    write_table(available[args.job](spark, args.input), args.output)
+    job = available[args.job]
+    if "path" in inspect.signature(job).parameters:
+        job(spark, args.input, path=args.output)
+    else:
+        write_table(job(spark, args.input), args.output)
 
 
 if __name__ == "__main__":
