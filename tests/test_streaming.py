@@ -95,3 +95,22 @@ def test_row_later_than_the_horizon_is_set_aside(spark):
     assert crossings.read_events(spark, events).count() == 0
     late = spark.read.parquet(events + "-late").collect()
     assert [(r.deal_id, r.snapshot_date, r.dpd) for r in late] == [(1, d(4, 2), 50)]
+
+
+def test_latest_state_is_never_replaced_by_an_older_late_row(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    folder, states, progress = (os.path.join(base, n) for n in ("in", "states", "progress"))
+    rates = table(spark, "fx_rates", [])
+
+    def run():
+        portfolio.start_latest_states(
+            spark, read_snapshot_stream(spark, folder), rates, states, progress
+        ).awaitTermination()
+
+    deliver(spark, folder, [snapshot(1, 10, d(4, 10), 3, 500.0), snapshot(2, 10, d(4, 9), None, 70.0)])
+    run()
+    # A late row for an earlier day of loan 1, and a newer row for loan 2.
+    deliver(spark, folder, [snapshot(1, 10, d(4, 5), 0, 900.0), snapshot(2, 10, d(4, 11), 1, 60.0)])
+    run()
+    got = {r.deal_id: (r.latest_date, r.dpd, r.balance) for r in portfolio.read_states(spark, states).collect()}
+    assert got == {1: (d(4, 10), 3, 500.0), 2: (d(4, 11), 1, 60.0)}
