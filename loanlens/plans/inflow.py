@@ -237,12 +237,21 @@ SELECT den AS denominator, num AS numerator,
        CAST(round(num / nullif(den, 0) * 100, 2) AS DECIMAL(38, 2)) AS inflow_rate_pct
 FROM sums"""
 
-INFLOW_BY_SITE_SQL = f"""WITH {INFLOW_CTES.strip()}
-SELECT c.site_id, count(*) AS loans, count(x.deal_id) AS overdue_loans, sum(c.base_balance) AS denominator,
+def _breakdown_sql(column: str) -> str:
+    """Statement of the inflow rate per value of one cohort column."""
+    return f"""WITH {INFLOW_CTES.strip()}
+SELECT c.{column}, count(*) AS loans, count(x.deal_id) AS overdue_loans, sum(c.base_balance) AS denominator,
        sum(x.entry_balance) AS numerator,
        CAST(round(sum(x.entry_balance) / nullif(sum(c.base_balance), 0) * 100, 2) AS DECIMAL(38, 2)) AS rate_pct
 FROM cohort c LEFT JOIN exposures x ON x.deal_id = c.deal_id AND x.site_id = c.site_id
-GROUP BY c.site_id"""
+GROUP BY c.{column}"""
+
+
+INFLOW_BY_SITE_SQL = _breakdown_sql("site_id")
+
+INFLOW_BY_PRODUCT_SQL = _breakdown_sql("loan_type_name")
+
+INFLOW_BY_BRANCH_SQL = _breakdown_sql("branch_id")
 
 INFLOW_DAILY_CUMULATIVE_SQL = f"""WITH {INFLOW_CTES.strip()},
 days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-05-01', DATE '2026-06-01', INTERVAL 1 DAY) t(d)),

@@ -14,7 +14,7 @@ from loanlens.operators import migration as mig
 from loanlens.operators import panel as pnl
 from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
-from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte
+from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte, product_group_sql
 from loanlens.session import run_folder, work_dir
 from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import KEYS, LoanTables
@@ -233,20 +233,37 @@ FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshol
   ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
 WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}"""
 
-FIRST_ENTRIES_SQL = f"""WITH {PANEL_CTES.strip()},
+_ENTRY_CTES = f"""{PANEL_CTES.strip()},
 crossings AS (
     SELECT p.*, t.threshold,
            CASE WHEN p.snapshot_date <= DATE '2026-04-30' THEN 'april' ELSE 'may' END AS period
     FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
       ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
     WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}
-)
-SELECT deal_id, site_id, threshold, period, min(snapshot_date) AS entry_date,
-       arg_min({{'v': dpd}}, snapshot_date).v AS entry_dpd,
-       arg_min({{'v': filled_balance}}, snapshot_date).v AS entry_balance
-FROM crossings GROUP BY deal_id, site_id, threshold, period"""
-
-LATEST_ATTRIBUTES_SQL = f"""WITH {PANEL_CTES.strip()},
+),
+entries AS (
+    SELECT deal_id, site_id, threshold, period, min(snapshot_date) AS entry_date,
+           arg_min({{'v': dpd}}, snapshot_date).v AS entry_dpd,
+           arg_min({{'v': filled_balance}}, snapshot_date).v AS entry_balance
+    FROM crossings GROUP BY deal_id, site_id, threshold, period
+)"""
+
+FIRST_ENTRIES_SQL = f"""WITH {_ENTRY_CTES}
+SELECT * FROM entries"""
+
+PEAK_ENTRY_PIVOT_SQL = f"""WITH {_ENTRY_CTES}
+SELECT deal_id, site_id,
+    max(threshold) FILTER (WHERE period = 'april') AS april_threshold,
+    (arg_max({{'v': entry_date}}, threshold) FILTER (WHERE period = 'april')).v AS april_entry_date,
+    (arg_max({{'v': entry_dpd}}, threshold) FILTER (WHERE period = 'april')).v AS april_dpd,
+    (arg_max({{'v': entry_balance}}, threshold) FILTER (WHERE period = 'april')).v AS april_balance,
+    max(threshold) FILTER (WHERE period = 'may') AS may_threshold,
+    (arg_max({{'v': entry_date}}, threshold) FILTER (WHERE period = 'may')).v AS may_entry_date,
+    (arg_max({{'v': entry_dpd}}, threshold) FILTER (WHERE period = 'may')).v AS may_dpd,
+    (arg_max({{'v': entry_balance}}, threshold) FILTER (WHERE period = 'may')).v AS may_balance
+FROM entries GROUP BY deal_id, site_id"""
+
+_LATEST_CTES = f"""{PANEL_CTES.strip()},
 attrs AS (
     SELECT l.deal_id, l.site_id, l.snapshot_date, d.loan_type_name,
            CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type
@@ -254,10 +271,21 @@ attrs AS (
     LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
     LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id
 ),
-loans AS (SELECT DISTINCT deal_id, site_id FROM panel)
-SELECT k.deal_id, k.site_id,
+loans AS (SELECT DISTINCT deal_id, site_id FROM panel),
+latest AS (
+    SELECT k.deal_id, k.site_id,
        (SELECT arg_max(a.loan_type_name, a.snapshot_date) FROM attrs a
         WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.loan_type_name IS NOT NULL) AS loan_type_name,
        (SELECT arg_max(a.counterparty_type, a.snapshot_date) FROM attrs a
         WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.counterparty_type IS NOT NULL) AS counterparty_type
-FROM loans k"""
+    FROM loans k
+)"""
+
+LATEST_ATTRIBUTES_SQL = f"""WITH {_LATEST_CTES}
+SELECT * FROM latest"""
+
+LOAN_DAILY_PANEL_SQL = f"""WITH {_LATEST_CTES}
+SELECT p.deal_id, p.site_id, p.snapshot_date, p.dpd, p.source, p.prev_dpd, p.filled_balance,
+       l.loan_type_name, l.counterparty_type,
+       {product_group_sql('l.loan_type_name', 'l.counterparty_type')} AS product_group
+FROM panel p JOIN latest l ON l.deal_id = p.deal_id AND l.site_id = p.site_id"""
