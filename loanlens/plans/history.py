@@ -349,3 +349,19 @@ SELECT deal_id, site_id, min(snapshot_date) AS start_date, max(snapshot_date) AS
        arg_max({{'d': next_date}}, snapshot_date).d AS cure_date, max(dpd) AS max_dpd, CAST(count(*) AS INTEGER) AS rows,
        min(snapshot_date) = min(first_date) AS left_open
 FROM r WHERE dpd >= 1 GROUP BY deal_id, site_id, run"""
+
+CURE_TIME_SURVIVAL_SQL = f"""WITH episodes AS ({DELINQUENCY_EPISODES_SQL}),
+durations AS (
+    SELECT cure_date IS NOT NULL AS cured,
+           CASE WHEN cure_date IS NOT NULL THEN cure_date - start_date ELSE end_date - start_date + 1 END AS days
+    FROM episodes WHERE NOT left_open
+),
+steps AS (
+    SELECT CAST(k AS INTEGER) AS k,
+           (SELECT count(*) FROM durations WHERE days >= k) AS at_risk,
+           (SELECT count(*) FROM durations WHERE cured AND days = k) AS cured
+    FROM range(1, 61) r(k)
+)
+SELECT k, at_risk, cured,
+       product(CASE WHEN at_risk = 0 THEN 1.0 ELSE 1.0 - cured / at_risk END) OVER (ORDER BY k) AS survival
+FROM steps"""
