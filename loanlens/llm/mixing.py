@@ -20,7 +20,7 @@ from loanlens.llm.common import read_table, stored
 MAX_COPIES = 2
 WEIGHTS = (5, 2, 1)
 SHARE_OF_WORDS = 1.5
-ROWS_PER_BUCKET = 5000
+ROWS_PER_BUCKET = 1000
 Pattern = tuple[str | None, ...]
 
 

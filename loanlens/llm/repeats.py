@@ -178,6 +178,8 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES, reach: int = ANC
     found = stored(_runs(docs, length, reach), "runs")
     cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     cores = cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"))
+    # Read back from a table, a core with very many runs can be split over tasks in the join.
+    cores = stored(cores, "shared-cores")
     shared = stored(found.join(cores, "core"), "shared-runs")
     span = ["k1", "k2", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")]
     plain = shared.where("not mixed").select(*span)

@@ -70,7 +70,7 @@ class Spotter:
 
 
 def _telling_features(sample: DataFrame, toxic: int, unlabelled: int) -> list[str]:
-    """The features whose document shares differ most between toxic and unlabelled text, in standard errors."""
+    """The features that more toxic than unlabelled documents hold, most telling first, by standard errors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +86,7 @@ def _telling_features(sample: DataFrame, toxic: int, unlabelled: int) -> list[st
     counts = counts.groupBy("feature").agg(F.sum("u").alias("u"), F.sum("p").alias("p"))
     p, u = (F.col("p") + 0.5) / (toxic + 1), (F.col("u") + 0.5) / (unlabelled + 1)
     z = (p - u) / F.sqrt(p * (1 - p) / max(toxic, 1) + u * (1 - u) / max(unlabelled, 1))
-    best = counts.where(F.col("p") + F.col("u") >= 5).select("feature", F.round(F.abs(z), 6).alias("z"))
+    best = counts.where(F.col("p") + F.col("u") >= 5).select("feature", F.round(z, 6).alias("z")).where("z > 0")
     return [r.feature for r in best.orderBy(F.desc("z"), "feature").limit(N_FEATURES).collect()]
 
 
@@ -94,7 +94,8 @@ def fit_non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
     """Weights, with the bias last, of a linear classifier trained with the sigmoid loss.
 
     ``prior`` is the share of toxic documents in the unlabelled text. Where the
-    estimated risk on clean documents is negative, the step undoes it.
+    estimated risk on clean documents is negative, the step undoes it. No
+    feature gets a negative weight: a text without any, however short, is clean.
     """
     weights = np.zeros(toxic.shape[1])
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
@@ -108,6 +109,7 @@ def fit_non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
         slope = slope + 1e-4 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
 
 
