@@ -28,14 +28,14 @@ def loan_day_features(
     fx_rates: DataFrame | None = None,
     lookback_days: int = 30,
 ) -> DataFrame:
-    """One row per loan-day with dpd (facts preferred), history features and descriptors.
+    """One row per loan-day with dpd (facts preferred, null if unknown), history features and descriptors.
 
     Features: dpd, worst dpd and number of overdue rows over the look-back,
     worst dpd so far, days since the last overdue row, the change since the
     previous row, days since the loan's first row, whether the currency is foreign, the
     log balance (when rates are given), product group and counterparty type.
     """
-    rows = with_fact_preferred_dpd(snapshots.dropDuplicates(LOAN_DAY), dpd_facts)
+    rows = with_fact_preferred_dpd(snapshots.dropDuplicates(LOAN_DAY), dpd_facts, unknown=None)
     if fx_rates is not None:
         rows = with_daily_fx_balance(rows, fx_rates)
     else:
@@ -68,6 +68,9 @@ def loan_day_features(
 
 
 def with_future_label(features: DataFrame, condition: Column, horizon_days: int, name: str) -> DataFrame:
-    """Add ``name``: 1 if a row of the loan within the next ``horizon_days`` meets ``condition``."""
+    """Add ``name``: 1 if a row of the loan within the next ``horizon_days`` meets ``condition``, else 0.
+
+    Null if the condition is unknown on all of these rows, or there are none.
+    """
     hit = F.max(condition.cast("int")).over(_days(1, horizon_days))
-    return features.withColumn(name, F.coalesce(hit, F.lit(0)).cast("double"))
+    return features.withColumn(name, hit.cast("double"))

@@ -98,9 +98,7 @@ def survival_curve(episode_rows: DataFrame, horizon: int) -> DataFrame:
             F.count(F.when(F.col("_cured") & (F.col("_d") <= horizon), 1)).alias("cured"),
         )
     )
-    grid = per_duration.agg(F.count(F.lit(1)).alias("_groups")).select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon + 1))).alias("k")
-    )
+    grid = episode_rows.sparkSession.range(1, horizon + 2).select(F.col("id").cast(IntegerType()).alias("k"))
     steps = grid.join(per_duration, "k", "left").select(
         "k", F.coalesce("_n", F.lit(0)).alias("_n"), F.coalesce("cured", F.lit(0)).alias("cured")
     )

@@ -284,7 +284,8 @@ def monthly_inflow_rates(
         .select(F.col("snapshot_date").alias("base_date"), *LOAN, F.col("balance").alias("base_balance"))
     )
 
-    in_windows = base_of.isin(bases)
+    # The plain range prunes the scans; the list leaves out months between the base dates.
+    in_windows = F.col("snapshot_date").between(min(bases), F.last_day(F.date_add(F.lit(max(bases)), 1))) & base_of.isin(bases)
     fact_firsts = (
         dpd_facts.filter(in_windows & _fact_site(cfg) & (F.col("dpd") >= cfg.min_dpd))
         .groupBy(base_of.alias("base_date"), *LOAN)
@@ -309,8 +310,9 @@ def monthly_inflow_rates(
     )
     stacked = cohort.select("base_date", F.col("base_balance").alias("_den"), F.lit(None).cast(BALANCE).alias("_num"))
     stacked = stacked.unionByName(exposures.select("base_date", F.lit(None).cast(BALANCE).alias("_den"), "_num"))
+    dates = stacked.sparkSession.createDataFrame([(b,) for b in bases], "base_date date")
     sums = stacked.groupBy("base_date").agg(F.sum("_den").alias("denominator"), F.sum("_num").alias("numerator"))
-    return sums.select(
+    return dates.join(sums, "base_date", "left").select(
         "base_date",
         F.last_day(F.date_add("base_date", 1)).alias("window_end"),
         "denominator",

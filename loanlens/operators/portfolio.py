@@ -22,10 +22,10 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def with_fact_preferred_dpd(rows: DataFrame, dpd_facts: DataFrame) -> DataFrame:
+def with_fact_preferred_dpd(rows: DataFrame, dpd_facts: DataFrame, unknown: int | None = 0) -> DataFrame:
     """Replace ``dpd`` by the facts mart's value of the loan-day when it is known.
 
-    Otherwise the snapshot's value with missing as 0 is used.
+    Otherwise the snapshot's value is used, with missing as ``unknown``.
     """
     facts = (
         dpd_facts.filter(F.col("dpd").isNotNull())
@@ -33,7 +33,7 @@ def with_fact_preferred_dpd(rows: DataFrame, dpd_facts: DataFrame) -> DataFrame:
         .select(*LOAN_DAY, F.col("dpd").alias("_fact_dpd"))
     )
     return rows.join(facts, LOAN_DAY, "left").withColumn(
-        "dpd", F.coalesce("_fact_dpd", "dpd", F.lit(0)).cast(IntegerType())
+        "dpd", F.coalesce("_fact_dpd", "dpd", F.lit(unknown)).cast(IntegerType())
     ).drop("_fact_dpd")
 
 

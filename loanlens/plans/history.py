@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,7 +46,8 @@ def bucket_default_rate(
 ) -> DataFrame:
     """Per day and early bucket, the share of loans reaching ``default_dpd`` within the horizon."""
     t = LoanTables(spark, root)
-    rows = t.snapshots.select(
+    in_reach = F.col("snapshot_date").between(first_day, last_day + timedelta(days=horizon_days))
+    rows = t.snapshots.filter(in_reach).select(
         *LOAN, "snapshot_date", F.coalesce("dpd", F.lit(0)).alias("dpd")
     ).dropDuplicates([*LOAN, "snapshot_date"])
     flagged = hist.default_within(rows, horizon_days, default_dpd)
@@ -166,9 +167,10 @@ def vintage_delinquency(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, root: str, late_after_days: int = 2) -> DataFrame:
     """Per snapshot day: rows, rows arriving late, worst delay in hours and late share."""
     t = LoanTables(spark, root)
-    midnight = F.col("snapshot_date").cast("timestamp")
-    delay_us = F.unix_micros(F.col("loaded_at")) - F.unix_micros(midnight)
-    late = F.col("loaded_at") >= F.date_add("snapshot_date", late_after_days).cast("timestamp")
+    # Arrival times are stored without a zone, so both sides count from the same midnight in any session.
+    day_us = 86_400_000_000
+    delay_us = F.unix_micros(F.col("loaded_at")) - F.unix_date("snapshot_date") * F.lit(day_us)
+    late = delay_us >= late_after_days * day_us
     agg = t.snapshots.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),

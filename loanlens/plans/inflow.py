@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from pathlib import Path
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +11,10 @@ from pyspark.sql.types import DoubleType
 from loanlens.config import InflowConfig
 from loanlens.operators import inflow as inf
 from loanlens.operators.scope import LOAN
-from loanlens.plans.sql_common import eligible_cte, fixed_balance_sql
 from loanlens.session import run_folder, work_dir
 from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import LoanTables
 
-# Reference statement of the whole inflow report, kept in its own file.
-INFLOW_REPORT_SQL = (Path(__file__).with_name("inflow_report.sql")).read_text(encoding="utf-8")
-
 
 def _cfg(cfg: InflowConfig | None) -> InflowConfig:
     return cfg or InflowConfig()
@@ -173,94 +167,3 @@ def inflow_rate_series(
     return rates.select(
         "base_date", "window_end", _double("denominator"), _double("numerator"), "inflow_rate_pct"
     ).orderBy("base_date")
-
-
-# Reference statements (DuckDB dialect) of what these jobs return. The CTEs
-# end in ``cohort`` (current loans on the base date) and ``exposures``
-# (newly overdue loans with their entry balance).
-INFLOW_CTES = f"""
-    {eligible_cte('e', "s.snapshot_date = DATE '2026-04-30'")},
-    facts AS (SELECT DISTINCT * FROM dpd_facts),
-    rates AS (SELECT * FROM fx_rates WHERE snapshot_date = DATE '2026-04-30' AND rate IS NOT NULL),
-    routed AS (
-        SELECT e.*, e.dpd AS snapshot_dpd,
-               CASE WHEN e.site_id = 1158 THEN coalesce(f.dpd, 0) ELSE coalesce(e.dpd, 0) END AS routed_dpd
-        FROM e LEFT JOIN facts f ON f.deal_id = e.deal_id AND f.site_id = e.site_id
-            AND f.snapshot_date = DATE '2026-04-30' AND e.site_id = 1158
-    ),
-    cohort AS (
-        SELECT x.deal_id, x.site_id, x.deal_no, x.counterparty_id, x.counterparty_name, x.branch_id,
-               x.branch_name, lt.loan_type_name, x.commercial_type_label, {fixed_balance_sql('x', 'r')} AS base_balance
-        FROM routed x
-        LEFT JOIN rates r ON r.currency_id = x.currency_id
-        LEFT JOIN loan_requests rq ON rq.deal_id = x.deal_id
-        LEFT JOIN loan_types lt ON lt.loan_type_code = rq.loan_type_code
-        WHERE x.routed_dpd = 0 AND {fixed_balance_sql('x', 'r')} > 0
-    ),
-    firsts AS (
-        SELECT c.deal_id, c.site_id, min(f.snapshot_date) AS first_overdue_date
-        FROM cohort c JOIN facts f ON f.deal_id = c.deal_id AND f.site_id = c.site_id
-            AND f.snapshot_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-31' AND f.dpd >= 1
-        WHERE c.site_id = 1158 GROUP BY c.deal_id, c.site_id
-        UNION ALL
-        SELECT c.deal_id, c.site_id, min(s.snapshot_date)
-        FROM cohort c JOIN snapshots s ON s.deal_id = c.deal_id AND s.site_id = c.site_id
-            AND s.snapshot_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'
-            AND coalesce(s.dpd, 0) >= 1 AND s.deal_type_id IN (355, 356)
-        WHERE c.site_id <> 1158 GROUP BY c.deal_id, c.site_id
-    ),
-    exposures AS (
-        SELECT fd.deal_id, fd.site_id, fd.first_overdue_date, c.base_balance,
-               CASE WHEN fd.site_id = 1158 THEN c.base_balance ELSE {fixed_balance_sql('s', 'r')} END AS entry_balance
-        FROM firsts fd
-        JOIN cohort c ON c.deal_id = fd.deal_id AND c.site_id = fd.site_id
-        LEFT JOIN (SELECT DISTINCT * FROM snapshots) s ON s.deal_id = fd.deal_id AND s.site_id = fd.site_id
-            AND s.snapshot_date = fd.first_overdue_date AND fd.site_id <> 1158
-        LEFT JOIN rates r ON r.currency_id = s.currency_id
-    )"""
-
-ROUTED_DPD_SQL = f"""WITH {INFLOW_CTES.strip()}
-SELECT deal_id, site_id, snapshot_dpd, CAST(routed_dpd AS INTEGER) AS routed_dpd FROM routed"""
-
-CURRENT_COHORT_SQL = f"""WITH {INFLOW_CTES.strip()}
-SELECT * FROM cohort"""
-
-FIRST_DELINQUENCY_SQL = f"""WITH {INFLOW_CTES.strip()}
-SELECT deal_id, site_id, first_overdue_date FROM exposures"""
-
-EXPOSURE_AT_ENTRY_SQL = f"""WITH {INFLOW_CTES.strip()}
-SELECT deal_id, site_id, first_overdue_date, base_balance, entry_balance FROM exposures"""
-
-INFLOW_RATE_SQL = f"""WITH {INFLOW_CTES.strip()},
-sums AS (SELECT (SELECT sum(base_balance) FROM cohort) AS den, (SELECT sum(entry_balance) FROM exposures) AS num)
-SELECT den AS denominator, num AS numerator,
-       CAST(round(num / nullif(den, 0) * 100, 2) AS DECIMAL(38, 2)) AS inflow_rate_pct
-FROM sums"""
-
-def _breakdown_sql(column: str) -> str:
-    """Statement of the inflow rate per value of one cohort column."""
-    return f"""WITH {INFLOW_CTES.strip()}
-SELECT c.{column}, count(*) AS loans, count(x.deal_id) AS overdue_loans, sum(c.base_balance) AS denominator,
-       sum(x.entry_balance) AS numerator,
-       CAST(round(sum(x.entry_balance) / nullif(sum(c.base_balance), 0) * 100, 2) AS DECIMAL(38, 2)) AS rate_pct
-FROM cohort c LEFT JOIN exposures x ON x.deal_id = c.deal_id AND x.site_id = c.site_id
-GROUP BY c.{column}"""
-
-
-INFLOW_BY_SITE_SQL = _breakdown_sql("site_id")
-
-INFLOW_BY_PRODUCT_SQL = _breakdown_sql("loan_type_name")
-
-INFLOW_BY_BRANCH_SQL = _breakdown_sql("branch_id")
-
-INFLOW_DAILY_CUMULATIVE_SQL = f"""WITH {INFLOW_CTES.strip()},
-days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-05-01', DATE '2026-06-01', INTERVAL 1 DAY) t(d)),
-per_day AS (
-    SELECT d.day, count(x.deal_id) AS new_loans, coalesce(sum(x.entry_balance), 0) AS new_balance
-    FROM days d LEFT JOIN exposures x ON x.first_overdue_date = d.day GROUP BY d.day
-)
-SELECT day, new_loans, new_balance,
-       sum(new_balance) OVER (ORDER BY day) AS cumulative_balance,
-       CAST(round(sum(new_balance) OVER (ORDER BY day) / nullif((SELECT sum(base_balance) FROM cohort), 0) * 100, 2)
-            AS DECIMAL(38, 2)) AS cumulative_rate_pct
-FROM per_day"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from pathlib import Path
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,14 @@ from loanlens.operators import migration as mig
 from loanlens.operators import panel as pnl
 from loanlens.operators.quality import key_summary
 from loanlens.operators.scope import LOAN, LOAN_DAY
-from loanlens.plans.sql_common import PANEL_CTES, W_END, W_START, eligible_cte, product_group_sql
+from loanlens.plans.sql_common import W_END, W_START, eligible_cte
 from loanlens.session import run_folder, work_dir
+from loanlens.sources.keyed_table import empty_partitions, table_exists, write_partitions
 from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import KEYS, LoanTables
 
 log = logging.getLogger(__name__)
 
-# Reference statement of the whole migration report, kept in its own file.
-MIGRATION_REPORT_SQL = (Path(__file__).with_name("migration_report.sql")).read_text(encoding="utf-8")
-
 
 def _cfg(cfg: MigrationConfig | None) -> MigrationConfig:
     return cfg or MigrationConfig()
@@ -119,19 +117,20 @@ PANEL_COLUMNS = [
 ]
 
 
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel as a table partitioned by snapshot date.
+def write_panel(panel: DataFrame, path: str, first_day: date, last_day: date) -> None:
+    """Write the panel of a window as a table partitioned by snapshot date.
 
-    Partitions are overwritten dynamically: rerunning a window replaces the
-    days of that window and leaves other windows' days alone.
+    Rerunning a window replaces all of its days, also those without rows now,
+    and leaves other windows' days alone.
     """
-    (
-        panel.hint("rebalance", "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
+    spark = panel.sparkSession
+    before = []
+    if table_exists(spark, path):
+        days = spark.read.parquet(path).select("snapshot_date").distinct()
+        before = [r[0] for r in days.filter(F.col("snapshot_date").between(first_day, last_day)).collect()]
+    write_partitions(panel, path, "snapshot_date")
+    if before:
+        empty_partitions(panel, path, "snapshot_date", before)
 
 
 def loan_daily_panel(
@@ -153,7 +152,7 @@ def loan_daily_panel(
         *[_double(c) if c == "filled_balance" else F.col(c) for c in PANEL_COLUMNS]
     )
     target = path or run_folder(spark, "loan-daily-panel")
-    write_panel(rows, target)
+    write_panel(rows, target, cfg.seed_date, cfg.end)
     return spark.read.parquet(target).select(*PANEL_COLUMNS)
 
 
@@ -208,84 +207,9 @@ def build_migration_report(t: LoanTables, cfg: MigrationConfig | None = None) ->
     )
 
 
-# Reference statements (DuckDB dialect) of what these jobs return.
+# Plain SQL (DuckDB dialect) of what the job returns.
 SCOPED_DPD_FACTS_SQL = f"""WITH {eligible_cte('e', f's.snapshot_date BETWEEN {W_START} AND {W_END}')}
 SELECT DISTINCT f.deal_id, f.site_id, f.snapshot_date, f.dpd
 FROM dpd_facts f
 WHERE f.snapshot_date BETWEEN {W_START} AND {W_END}
   AND EXISTS (SELECT 1 FROM e WHERE e.deal_id = f.deal_id AND e.site_id = f.site_id)"""
-
-OPENING_STATE_SQL = f"""WITH {PANEL_CTES.strip()}
-SELECT deal_id, site_id, snapshot_date, CAST(dpd AS INTEGER) AS dpd FROM seed"""
-
-RECONCILE_DPD_SQL = f"""WITH {PANEL_CTES.strip()}
-SELECT deal_id, site_id, snapshot_date, dpd, source FROM panel"""
-
-PREVIOUS_DPD_SQL = f"""WITH {PANEL_CTES.strip()}
-SELECT deal_id, site_id, snapshot_date, dpd, prev_dpd FROM panel"""
-
-FILL_BALANCE_SQL = f"""WITH {PANEL_CTES.strip()}
-SELECT deal_id, site_id, snapshot_date, balance, filled_balance FROM panel"""
-
-THRESHOLD_CROSSINGS_SQL = f"""WITH {PANEL_CTES.strip()}
-SELECT p.deal_id, p.site_id, p.snapshot_date, t.threshold, p.dpd
-FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
-  ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
-WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}"""
-
-_ENTRY_CTES = f"""{PANEL_CTES.strip()},
-crossings AS (
-    SELECT p.*, t.threshold,
-           CASE WHEN p.snapshot_date <= DATE '2026-04-30' THEN 'april' ELSE 'may' END AS period
-    FROM panel p JOIN (VALUES (1), (31), (61), (91), (121), (151), (181)) t(threshold)
-      ON coalesce(p.prev_dpd, 0) < t.threshold AND t.threshold <= p.dpd
-    WHERE p.snapshot_date BETWEEN {W_START} AND {W_END}
-),
-entries AS (
-    SELECT deal_id, site_id, threshold, period, min(snapshot_date) AS entry_date,
-           arg_min({{'v': dpd}}, snapshot_date).v AS entry_dpd,
-           arg_min({{'v': filled_balance}}, snapshot_date).v AS entry_balance
-    FROM crossings GROUP BY deal_id, site_id, threshold, period
-)"""
-
-FIRST_ENTRIES_SQL = f"""WITH {_ENTRY_CTES}
-SELECT * FROM entries"""
-
-PEAK_ENTRY_PIVOT_SQL = f"""WITH {_ENTRY_CTES}
-SELECT deal_id, site_id,
-    max(threshold) FILTER (WHERE period = 'april') AS april_threshold,
-    (arg_max({{'v': entry_date}}, threshold) FILTER (WHERE period = 'april')).v AS april_entry_date,
-    (arg_max({{'v': entry_dpd}}, threshold) FILTER (WHERE period = 'april')).v AS april_dpd,
-    (arg_max({{'v': entry_balance}}, threshold) FILTER (WHERE period = 'april')).v AS april_balance,
-    max(threshold) FILTER (WHERE period = 'may') AS may_threshold,
-    (arg_max({{'v': entry_date}}, threshold) FILTER (WHERE period = 'may')).v AS may_entry_date,
-    (arg_max({{'v': entry_dpd}}, threshold) FILTER (WHERE period = 'may')).v AS may_dpd,
-    (arg_max({{'v': entry_balance}}, threshold) FILTER (WHERE period = 'may')).v AS may_balance
-FROM entries GROUP BY deal_id, site_id"""
-
-_LATEST_CTES = f"""{PANEL_CTES.strip()},
-attrs AS (
-    SELECT l.deal_id, l.site_id, l.snapshot_date, d.loan_type_name,
-           CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type
-    FROM snapshot_days l
-    LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
-    LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id
-),
-loans AS (SELECT DISTINCT deal_id, site_id FROM panel),
-latest AS (
-    SELECT k.deal_id, k.site_id,
-       (SELECT arg_max(a.loan_type_name, a.snapshot_date) FROM attrs a
-        WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.loan_type_name IS NOT NULL) AS loan_type_name,
-       (SELECT arg_max(a.counterparty_type, a.snapshot_date) FROM attrs a
-        WHERE a.deal_id = k.deal_id AND a.site_id = k.site_id AND a.counterparty_type IS NOT NULL) AS counterparty_type
-    FROM loans k
-)"""
-
-LATEST_ATTRIBUTES_SQL = f"""WITH {_LATEST_CTES}
-SELECT * FROM latest"""
-
-LOAN_DAILY_PANEL_SQL = f"""WITH {_LATEST_CTES}
-SELECT p.deal_id, p.site_id, p.snapshot_date, p.dpd, p.source, p.prev_dpd, p.filled_balance,
-       l.loan_type_name, l.counterparty_type,
-       {product_group_sql('l.loan_type_name', 'l.counterparty_type')} AS product_group
-FROM panel p JOIN latest l ON l.deal_id = p.deal_id AND l.site_id = p.site_id"""

@@ -1,8 +1,8 @@
 """Delinquency-entry and cure-propensity models on the loan-day panel.
 
 Both train a logistic regression (Spark ML, distributed) on loan-days whose
-30-day outcome is fully observed, evaluate it on the latest such days held
-out by time, and score the loans of the data's latest day.
+30-day outcome is known, evaluate it on a fifth of the loans held out, and
+score the loans of the data's latest day.
 """
 
 from __future__ import annotations
@@ -36,14 +36,15 @@ NUMERIC = [
     "foreign",
     "log_balance",
 ]
+HOLDOUT_ONE_IN = 5
 CATEGORICAL = ["product_group", "counterparty_type"]
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(numeric: list[str]) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(
-        inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
+        inputCols=numeric + [f"{c}_oh" for c in CATEGORICAL], outputCol="features", handleInvalid="keep"
     )
     model = LogisticRegression(labelCol="label", weightCol="weight", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
@@ -54,14 +55,15 @@ def fit_and_score(
     candidates: DataFrame,
     population,
     horizon_days: int,
-    holdout_days: int = 14,
+    numeric: list[str],
 ) -> DataFrame:
     """Train on observed outcomes, report hold-out AUC, score the latest day.
 
     ``population`` selects the loan-days the model is about (current or
     overdue loans). Training rows end ``horizon_days`` before the latest
-    day (their outcome is complete); the last ``holdout_days`` of those are
-    held out for evaluation. Classes are weighted to equal total weight.
+    day (their outcome is complete). Loans are held out whole, by a hash of
+    their key: days of one loan share outcomes. Classes are weighted to equal
+    total weight.
     """
     # The windowed features feed several passes (fit, evaluation, scoring);
     # checkpoint them once to the shared work folder.
@@ -69,19 +71,19 @@ def fit_and_score(
     labelled = labelled.checkpoint(eager=True)
     last_day = labelled.agg(F.max("snapshot_date")).first()[0]
     observed_until = last_day - timedelta(days=horizon_days)
-    split = observed_until - timedelta(days=holdout_days)
-    rows = labelled.filter(population & (F.col("snapshot_date") <= F.lit(observed_until)))
-    train = rows.filter(F.col("snapshot_date") <= F.lit(split))
+    rows = labelled.filter(population & (F.col("snapshot_date") <= F.lit(observed_until)) & F.col("label").isNotNull())
+    held_out = F.pmod(F.xxhash64(*LOAN), F.lit(HOLDOUT_ONE_IN)) == 0
+    train = rows.filter(~held_out)
     positives, total = train.agg(F.sum("label"), F.count(F.lit(1))).first()
     positives, total = float(positives or 0), float(total or 0)
     share = positives / total if total else 0.0
     weight = F.when(F.col("label") == 1, 0.5 / max(share, 1e-9)).otherwise(0.5 / max(1 - share, 1e-9))
-    model = _pipeline().fit(train.withColumn("weight", weight))
-    holdout = rows.filter(F.col("snapshot_date") > F.lit(split))
+    model = _pipeline(numeric).fit(train.withColumn("weight", weight))
+    holdout = rows.filter(held_out)
     auc = None
     if holdout.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(holdout))
-    log.info("hold-out AUC %s on days after %s", auc, split)
+    log.info("AUC %s on held-out loans", auc)
     scored = model.transform(candidates.filter(population & (F.col("snapshot_date") == F.lit(last_day))))
     return scored.select(
         *LOAN,
@@ -99,7 +101,7 @@ def delinquency_entry_model(spark: SparkSession, root: str, horizon_days: int =
     t = LoanTables(spark, root)
     features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties, t.fx_rates)
     labelled = with_future_label(features, F.col("dpd") >= 1, horizon_days, "label")
-    return fit_and_score(labelled, labelled, F.col("dpd") == 0, horizon_days)
+    return fit_and_score(labelled, labelled, F.col("dpd") == 0, horizon_days, NUMERIC)
 
 
 def cure_propensity_model(spark: SparkSession, root: str, horizon_days: int = 30) -> DataFrame:
@@ -107,4 +109,5 @@ def cure_propensity_model(spark: SparkSession, root: str, horizon_days: int = 30
     t = LoanTables(spark, root)
     features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties)
     labelled = with_future_label(features, F.col("dpd") == 0, horizon_days, "label")
-    return fit_and_score(labelled, labelled, F.col("dpd") >= 1, horizon_days)
+    numeric = [c for c in NUMERIC if c != "log_balance"]  # no rates, no balance
+    return fit_and_score(labelled, labelled, F.col("dpd") >= 1, horizon_days, numeric).drop("balance")

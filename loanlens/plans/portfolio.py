@@ -13,10 +13,10 @@ from loanlens.functions.labels import dpd_bucket, product_group
 from loanlens.functions.valuation import legacy_balance
 from loanlens.operators import migration as mig
 from loanlens.operators import portfolio as pf
+from loanlens.operators.inflow import rate_pct
 from loanlens.operators.panel import build_panel
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_counterparty_type, with_request_type
 from loanlens.operators.valuation import with_daily_fx_balance, with_fixed_fx_balance
-from loanlens.plans.migration import MIGRATION_REPORT_SQL
 from loanlens.plans.sql_common import (
     bucket_sql,
     daily_balance_sql,
@@ -277,6 +277,35 @@ def roll_rate_matrix(spark: SparkSession, root: str, cfg: MigrationConfig | None
     )
 
 
+def cure_rate_report(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
+    """Balance-weighted degradation and cure rate per product group and first-period bucket.
+
+    The first period's balance weighs both rates: a cured loan has no entry,
+    and so no balance, in the second. Loans that did neither count in the
+    denominator only.
+    """
+    t, cfg = LoanTables(spark, root), cfg or MigrationConfig()
+    a = cfg.periods[0].name
+    balance = F.col(f"{a}_balance")
+
+    def balance_of(status: str):
+        return F.coalesce(F.sum(F.when(F.col("status") == status, balance)), F.lit(0)).cast(mig.MONEY_2)
+
+    report = _report(t, cfg).filter(F.col(f"{a}_threshold").isNotNull())
+    sums = report.groupBy("product_group", f"{a}_bucket").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(balance).cast(mig.MONEY_2).alias(f"{a}_balance"),
+        balance_of("degraded").alias("degraded_balance"),
+        balance_of("cured").alias("cured_balance"),
+    )
+    return sums.withColumns(
+        {
+            "degradation_rate_pct": rate_pct(F.col("degraded_balance"), balance),
+            "cure_rate_pct": rate_pct(F.col("cured_balance"), balance),
+        }
+    )
+
+
 def cure_rate_by_product(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """Per product group and first-period bucket: degraded, cured and other loans."""
     t, cfg = LoanTables(spark, root), cfg or MigrationConfig()
@@ -426,7 +455,6 @@ WHERE s.currency_id <> 0
 GROUP BY s.snapshot_date, s.currency_id
 HAVING count(r.rate) = 0"""
 
-_REPORT = f"({MIGRATION_REPORT_SQL})"
 
 ROLL_RATE_SERIES_SQL = f"""WITH {_DAILY_VALUED},
     b AS (
@@ -445,20 +473,3 @@ ROLL_RATE_SERIES_SQL = f"""WITH {_DAILY_VALUED},
           FROM p GROUP BY ALL)
 SELECT *, from_balance / nullif(sum(from_balance) OVER (PARTITION BY from_date, from_bucket), 0) AS roll_share
 FROM g"""
-
-ROLL_RATE_MATRIX_SQL = f"""SELECT coalesce(april_bucket, 'none') AS april_bucket, coalesce(may_bucket, 'none') AS may_bucket,
-       count(*) AS loans, sum(april_balance) AS april_balance, sum(may_balance) AS may_balance
-FROM {_REPORT} m GROUP BY ALL"""
-
-CURE_RATE_BY_PRODUCT_SQL = f"""SELECT product_group, april_bucket, count(*) AS loans,
-       count(*) FILTER (WHERE status = 'degraded') AS degraded,
-       count(*) FILTER (WHERE status = 'cured') AS cured,
-       count(*) FILTER (WHERE status = 'other') AS other,
-       count(*) FILTER (WHERE status = 'cured') / count(*) AS cure_rate,
-       count(*) FILTER (WHERE status = 'degraded') / count(*) AS degrade_rate,
-       sum(april_balance) AS april_balance
-FROM {_REPORT} m WHERE april_threshold IS NOT NULL GROUP BY ALL"""
-
-MIGRATION_STATUS_SUMMARY_SQL = f"""SELECT status, count(*) AS loans, sum(april_balance) AS april_balance,
-       sum(may_balance) AS may_balance
-FROM {_REPORT} m GROUP BY status"""

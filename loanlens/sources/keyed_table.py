@@ -47,8 +47,9 @@ def replace_keys(
     work_dir(spark)
     join_keys = list(dict.fromkeys([*keys, partition_col]))
     replaced = (replaced if replaced is not None else rows).select(*join_keys).distinct()
-    if table_exists(spark, path):
-        touched = [r[0] for r in replaced.select(partition_col).distinct().collect()]
+    touched = [r[0] for r in replaced.select(partition_col).distinct().collect()]
+    existed = table_exists(spark, path)
+    if existed:
         current = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
         kept = current.join(replaced, join_keys, "left_anti")
         merged = kept.unionByName(rows.select(*current.columns))
@@ -56,15 +57,35 @@ def replace_keys(
         merged = rows
     # Rebalance by the partition column: one file per small partition value,
     # while adaptive execution splits a large one over several tasks.
-    merged = merged.checkpoint(eager=True).hint("rebalance", partition_col)
+    merged = merged.checkpoint(eager=True)
+    write_partitions(merged, path, partition_col)
+    if existed:
+        empty_partitions(merged, path, partition_col, touched)
+
+
+def write_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``rows`` over the partitions that they belong to; other partitions stay."""
     (
-        merged.write.mode("overwrite")
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
+def empty_partitions(rows: DataFrame, path: str, partition_col: str, values: list) -> None:
+    """Empty those partitions ``values`` of which ``rows``, the table's new content for them, has no row."""
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    for value in set(values) - filled:
+        rows.limit(0).drop(partition_col).write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
+
+
+def append_rows(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Add ``rows`` to the partitioned table at ``path``."""
+    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def persisted(batch: DataFrame, write) -> None:
     """Run ``write`` on a micro-batch, computing the batch a single time.
 

@@ -1,171 +1,51 @@
 """Threshold-entry events kept up to date from the snapshot stream.
 
 Events are defined by snapshot-date order, not arrival order: a row that
-arrives late can change the previous value of the loan's next row and so
-add or remove that row's events. Each loan keeps, in streaming state, only
-the rows that a late arrival can still precede (those within the lateness
-horizon of the loan's latest day) plus the last row before them. For every
-loan-day whose events may have changed, the stateful step emits the full
-event list of that day; the sink replaces the day's events with it.
+arrives late can add or remove events of the loan's later rows. Every arrived
+row is therefore kept, and the events of each loan that a batch touches are
+worked out anew from all of its rows, however late they come.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType
 
 from loanlens.config import DEFAULT_THRESHOLDS
-from loanlens.operators.scope import LOAN_DAY
-from loanlens.sources.keyed_table import persisted, replace_keys
-
-EVENT_KEYS = [*LOAN_DAY, "threshold"]
-
-# Rows per loan-day whose events changed: the day's dpd, previous dpd and
-# the thresholds it enters (possibly none).
-CHANGES = StructType(
-    [
-        StructField("deal_id", LongType()),
-        StructField("site_id", IntegerType()),
-        StructField("snapshot_date", DateType()),
-        StructField("dpd", IntegerType()),
-        StructField("prev_dpd", IntegerType()),
-        StructField("thresholds", ArrayType(IntegerType())),
-        StructField("too_late", BooleanType()),
-    ]
-)
-STATE = StructType(
-    [
-        StructField("days", ArrayType(LongType())),
-        StructField("dpds", ArrayType(IntegerType())),
-        StructField("pruned", BooleanType()),
-    ]
-)
-_EPOCH = date(1970, 1, 1)
-
-
-def _day_number(d) -> int:
-    return (pd.Timestamp(d).date() - _EPOCH).days
-
-
-def loan_update(
-    key: tuple,
-    batches: Iterator[pd.DataFrame],
-    state: GroupState,
-    thresholds: Sequence[int],
-    horizon_days: int,
-) -> Iterator[pd.DataFrame]:
-    """Fold one loan's new rows into its kept rows and emit changed days.
-
-    Kept rows: every row dated within ``horizon_days`` of the loan's latest
-    day, plus the latest row before that (the previous row of the earliest
-    kept one). A new row changes its own events and those of the next kept
-    row. Exact copies of a kept row change nothing. A row dated before the
-    earliest kept row after older rows were let go arrived later than the
-    horizon allows; its events cannot be placed exactly, so it is emitted
-    flagged ``too_late`` and left out of the state.
-    """
-    deal_id, site_id = key
-    kept: dict[int, int] = {}
-    pruned = False
-    if state.exists:
-        days, dpds, pruned = state.get
-        kept = dict(zip(days, dpds))
-    changed: set[int] = set()
-    late: list[tuple] = []
-    floor = min(kept) if (kept and pruned) else None
-    for pdf in batches:
-        for day, dpd in zip(pdf["snapshot_date"], pdf["dpd"]):
-            n = _day_number(day)
-            if floor is not None and n < floor:
-                late.append((deal_id, site_id, _EPOCH + timedelta(days=n), int(dpd), None, None, True))
-                continue
-            if n in kept and kept[n] == int(dpd):
-                continue
-            kept[n] = int(dpd)
-            changed.add(n)
-    ordered = sorted(kept)
-    position = {n: i for i, n in enumerate(ordered)}
-    for n in list(changed):
-        i = position[n]
-        if i + 1 < len(ordered):
-            changed.add(ordered[i + 1])
-    out = []
-    for n in sorted(changed):
-        i = position[n]
-        prev = kept[ordered[i - 1]] if i > 0 else 0
-        dpd = kept[n]
-        crossed = [t for t in thresholds if prev < t <= dpd]
-        out.append((deal_id, site_id, _EPOCH + timedelta(days=n), dpd, prev, crossed, False))
-    if ordered:
-        edge = ordered[-1] - horizon_days
-        older = [n for n in ordered if n < edge]
-        keep = [n for n in ordered if n >= edge] + older[-1:]
-        keep.sort()
-        state.update(([int(n) for n in keep], [kept[n] for n in keep], pruned or len(older) > 1))
-    yield pd.DataFrame(out + late, columns=CHANGES.fieldNames())
-
-
-def crossing_changes(
-    snapshots: DataFrame,
-    thresholds: Sequence[int] = DEFAULT_THRESHOLDS,
-    horizon_days: int = 16,
-) -> DataFrame:
-    """Per streamed batch, the loan-days whose threshold events changed.
-
-    ``snapshots`` is a (streaming) DataFrame of snapshot rows; rows without a
-    dpd are not part of the history. Rows may arrive up to ``horizon_days``
-    after their day.
-    """
-    known = snapshots.filter(F.col("dpd").isNotNull()).select(*LOAN_DAY, "dpd")
+from loanlens.operators.history import entries_history, known_dpd_rows
+from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.sources.keyed_table import append_rows, bucket_of, persisted, replace_keys
 
-    def update(key, batches, state):
-        return loan_update(key, batches, state, tuple(thresholds), horizon_days)
+# Hash buckets by loan of the arrived rows and the events; raise with the
+# number of loans so that each bucket stays a few hundred megabytes.
+LOAN_BUCKETS = 16
 
-    return known.groupBy("deal_id", "site_id").applyInPandasWithState(
-        update, CHANGES, STATE, "Update", GroupStateTimeout.NoTimeout
-    )
 
+def update_events(
+    spark: SparkSession, batch: DataFrame, path: str, thresholds: Sequence[int], buckets: int
+) -> None:
+    """Add the batch's rows to ``<path>-arrived`` and replace the events of its loans at ``path``.
 
-def apply_changes(spark: SparkSession, changes: DataFrame, path: str, late_path: str | None = None) -> None:
-    """Replace the events of each changed loan-day in the event table at ``path``.
-
-    The table is keyed by loan, date and threshold and partitioned by date. A
-    loan-day that no longer has events keeps one row with a missing
-    threshold, so its partition is rewritten; readers skip those rows. Rows
-    that arrived later than the horizon go to the keyed table at
-    ``late_path`` (default: ``path`` with a ``-late`` suffix) for a batch
-    rebuild of their loans.
+    Both tables are partitioned by a hash bucket of the loan. A batch that is
+    replayed adds copies of rows, which count once, and gives the same events.
     """
-    too_late = changes.filter(F.col("too_late"))
-    if not too_late.isEmpty():
-        replace_keys(
-            spark, late_path or f"{path}-late", too_late.select(*LOAN_DAY, "dpd"), list(LOAN_DAY), "snapshot_date"
-        )
-    changes = changes.filter(~F.col("too_late"))
-    if changes.isEmpty():
-        return
-    rows = changes.select(
-        *LOAN_DAY,
-        F.explode_outer(F.when(F.size("thresholds") > 0, F.col("thresholds"))).alias("threshold"),
-        "dpd",
-        "prev_dpd",
-    )
-    replace_keys(spark, path, rows, list(LOAN_DAY), "snapshot_date", replaced=changes.select(*LOAN_DAY))
+    rows = known_dpd_rows(batch).withColumn("bucket", bucket_of(*LOAN, buckets=buckets))
+    append_rows(rows, f"{path}-arrived", "bucket")
+    loans = rows.select(*LOAN, "bucket").distinct()
+    touched = [r[0] for r in loans.select("bucket").distinct().collect()]
+    arrived = spark.read.parquet(f"{path}-arrived").filter(F.col("bucket").isin(touched))
+    history = known_dpd_rows(arrived.join(loans, [*LOAN, "bucket"], "left_semi"))
+    events = entries_history(history, thresholds).withColumn("bucket", bucket_of(*LOAN, buckets=buckets))
+    replace_keys(spark, path, events, list(LOAN), "bucket", replaced=loans)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event table without its placeholder rows."""
-    return (
-        spark.read.parquet(path)
-        .filter(F.col("threshold").isNotNull())
-        .select(*LOAN_DAY, F.col("threshold").cast(IntegerType()), "dpd", "prev_dpd")
-    )
+    """The event table, one row per loan, date and threshold."""
+    events = spark.read.parquet(path)
+    return events.select(*LOAN_DAY, F.col("threshold").cast(IntegerType()), "dpd", "prev_dpd")
 
 
 def start_crossing_events(
@@ -174,17 +54,18 @@ def start_crossing_events(
     events_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    thresholds: Sequence[int] = DEFAULT_THRESHOLDS,
+    buckets: int = LOAN_BUCKETS,
 ):
     """Start the stream that keeps the event table at ``events_path`` current.
 
-    Progress and per-loan state live in ``checkpoint``, so a restarted query
-    resumes after the last committed batch; each batch's sink update is
-    idempotent, so a batch replayed after a failure changes nothing twice.
+    Progress lives in ``checkpoint``, so a restarted query resumes after the
+    last committed batch. Rows without a dpd are not part of the history.
     """
-    changes = crossing_changes(snapshots)
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: persisted(batch, lambda b: apply_changes(spark, b, events_path)))
-    )
+
+    def update(batch: DataFrame, _: int) -> None:
+        persisted(batch, lambda rows: update_events(spark, rows, events_path, thresholds, buckets))
+
+    known = snapshots.filter(F.col("dpd").isNotNull()).select(*LOAN_DAY, "dpd")
+    writer = known.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -4,39 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from loanlens.config import Scope
-from loanlens.operators.scope import LOAN, in_scope
+from loanlens.operators.portfolio import balance_by_site_currency
+from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope
 from loanlens.operators.valuation import with_daily_fx_balance
-from loanlens.sources.keyed_table import bucket_of, persisted, replace_keys
+from loanlens.sources.keyed_table import append_rows, bucket_of, persisted, replace_keys
 
 TOTAL_KEYS = ["snapshot_date", "site_id", "currency_id"]
 
 
-def daily_totals(
-    snapshots: DataFrame,
+def update_totals(
+    spark: SparkSession,
+    batch: DataFrame,
     commercial_types: DataFrame,
     fx_rates: DataFrame,
-    lateness: str = "16 days",
+    path: str,
     scope: Scope | None = None,
-) -> DataFrame:
-    """Streaming per-day, per-site, per-currency totals of in-scope rows.
+) -> None:
+    """Add the batch's rows to ``<path>-arrived`` and replace the totals of its days at ``path``.
 
-    Copies are dropped by key within the lateness window (the day is part of
-    the key, so dedup state expires with the watermark); each update emits
-    the full current totals of the groups that changed.
+    Both tables are partitioned by day. The totals of a day come from all of
+    its rows, so it does not matter how late one arrives; copies count once.
     """
-    rows = in_scope(snapshots, commercial_types, scope or Scope(), None, None)
-    valued = with_daily_fx_balance(rows, fx_rates).withColumn(
-        "_day_ts", F.col("snapshot_date").cast("timestamp")
-    )
-    unique = valued.withWatermark("_day_ts", lateness).dropDuplicates([*LOAN, "_day_ts"])
-    return unique.groupBy("_day_ts", "snapshot_date", "site_id", "currency_id").agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.coalesce(F.sum("balance"), F.lit(0.0)).cast(DoubleType()).alias("balance_total"),
-        F.count(F.when(F.col("balance").isNull(), 1)).alias("null_balances"),
-    )
+    append_rows(batch, f"{path}-arrived", "snapshot_date")
+    days = batch.select("snapshot_date").distinct()
+    touched = [r[0] for r in days.collect()]
+    arrived = spark.read.parquet(f"{path}-arrived").filter(F.col("snapshot_date").isin(touched))
+    rows = in_scope(arrived, commercial_types, scope or Scope(), None, None).dropDuplicates(LOAN_DAY)
+    totals = balance_by_site_currency(with_daily_fx_balance(rows, fx_rates))
+    replace_keys(spark, path, totals, ["snapshot_date"], "snapshot_date", replaced=days)
 
 
 def start_daily_totals(
@@ -50,19 +47,14 @@ def start_daily_totals(
 ):
     """Keep the totals table at ``totals_path`` (keyed by day, site, currency) current.
 
-    Late rows update the totals of the day they belong to; the table is
-    partitioned by day, so each batch rewrites only the days it changed.
+    Late rows update the totals of the day they belong to; a batch rewrites
+    only the days it has rows of.
     """
-    totals = daily_totals(snapshots, commercial_types, fx_rates).drop("_day_ts")
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            lambda batch, _: persisted(
-                batch, lambda b: replace_keys(spark, totals_path, b, TOTAL_KEYS, "snapshot_date")
-            )
-        )
-    )
+
+    def update(batch: DataFrame, _: int) -> None:
+        persisted(batch, lambda rows: update_totals(spark, rows, commercial_types, fx_rates, totals_path))
+
+    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

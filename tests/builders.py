@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from datetime import date
 from decimal import Decimal
 
@@ -56,3 +58,11 @@ def tables(spark: SparkSession, **given) -> dict[str, DataFrame]:
     """All nine tables, empty unless given; commercial types default to the two above."""
     given.setdefault("commercial_types", COMMERCIAL_TYPES)
     return {name: table(spark, name, given.get(name, [])) for name in SCHEMAS}
+
+
+def saved(given: dict[str, DataFrame]) -> str:
+    """The tables written into a new folder, as the jobs read them."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, rows in given.items():
+        rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder

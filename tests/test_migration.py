@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.config import MigrationConfig
 from loanlens.operators import panel as pnl
 from loanlens.operators.migration import migration_report
+from loanlens.plans import migration as jobs
+from loanlens.plans.portfolio import cure_rate_report
 from loanlens.sources.tables import LoanTables
-from tests.builders import d, snapshot, tables
+from tests.builders import d, saved, snapshot, tables
 
 CFG = MigrationConfig()
 
@@ -123,9 +129,6 @@ def test_peak_from_panel_equals_peak_from_first_entries(spark, data_dir):
 
 
 def test_one_row_per_loan_and_unchanged_known_balances(spark, data_dir):
-    from loanlens.plans import migration as jobs
-    from loanlens.sources.tables import LoanTables
-
     root = f"{data_dir}/odd"
     report = jobs.migration_report(spark, root, check_keys=False)
     assert report.count() == report.select("deal_id", "site_id").distinct().count()
@@ -137,11 +140,6 @@ def test_one_row_per_loan_and_unchanged_known_balances(spark, data_dir):
 
 
 def test_panel_table_rerun_replaces_the_window(spark, data_dir):
-    import os
-    import tempfile
-
-    from loanlens.plans import migration as jobs
-
     root = f"{data_dir}/sf0.001"
     path = os.path.join(tempfile.mkdtemp(prefix="panel-test-"), "panel")
     first = jobs.loan_daily_panel(spark, root, path=path).count()
@@ -151,3 +149,31 @@ def test_panel_table_rerun_replaces_the_window(spark, data_dir):
     days = {r[0] for r in again.select("snapshot_date").distinct().collect()}
     assert min(days) == CFG.seed_date and max(days) <= CFG.end
     assert len(os.listdir(path)) >= len(days)
+
+
+def test_panel_rerun_drops_days_that_the_input_lost(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="panel-test-"), "panel")
+    rows = rows_of(1, "03-31:0, 04-10:2, 04-11:3")
+    jobs.loan_daily_panel(spark, saved(tables(spark, snapshots=rows)), path=path)
+    again = jobs.loan_daily_panel(spark, saved(tables(spark, snapshots=rows[:2])), path=path)
+    assert {r.snapshot_date for r in again.collect()} == {d(3, 31), d(4, 10)}
+
+
+def test_window_facts_and_opening_state(spark):
+    snaps = rows_of(1, "03-31:5, 04-10:2") + [snapshot(2, 10, d(3, 31), None), snapshot(3, 10, d(4, 1), 0, branch_id=1)]
+    facts = [(1, 10, d(3, 31), 9), (1, 10, d(4, 12), None), (1, 10, d(4, 12), None), (2, 10, d(4, 1), 1), (3, 10, d(4, 1), 1)]
+    root = saved(tables(spark, snapshots=snaps, dpd_facts=facts))
+    # Loan 2 has no window day in scope; loan 3 belongs to the head office.
+    assert [tuple(r) for r in jobs.scoped_dpd_facts(spark, root).collect()] == [(1, 10, d(4, 12), None)]
+    opening = {r.deal_id: (r.snapshot_date, r.dpd) for r in jobs.opening_state(spark, root).collect()}
+    assert opening == {1: (d(3, 31), 9), 2: (d(3, 31), 0)}
+
+
+def test_balance_weighted_cure_rates(spark):
+    # In April all three loans enter 1-30; in May one goes on to 31-60, one cures and one enters 91-120.
+    snaps = []
+    for loan, may, major in ((1, 40, 100.0), (2, 0, 200.0), (3, 95, 500.0)):
+        snaps += [snapshot(loan, 10, day, dpd, major) for day, dpd in ((d(3, 31), 0), (d(4, 20), 5), (d(5, 10), may))]
+    rows = cure_rate_report(spark, saved(tables(spark, snapshots=snaps))).collect()
+    assert [(r.loans, r.april_balance, r.degraded_balance, r.cured_balance) for r in rows] == [(3, 800, 100, 200)]
+    assert (rows[0].degradation_rate_pct, rows[0].cure_rate_pct) == (Decimal("12.50"), Decimal("25.00"))

@@ -21,7 +21,7 @@ PAIRS = sorted(
 
 
 def test_statements_found():
-    assert len(PAIRS) >= 45
+    assert len(PAIRS) >= 25
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from loanlens.operators.history import entries_history, known_dpd_rows
+from loanlens.sources.keyed_table import replace_keys
 from loanlens.sources.tables import read_snapshot_stream
 from loanlens.streaming import crossings, portfolio
 from loanlens.streaming.fact_merge import merge_dpd_facts
@@ -84,17 +85,34 @@ def test_fact_merge_is_idempotent_and_order_free(spark):
     assert a == b == sorted({(1, 10, d(4, 1), 3), (1, 10, d(4, 2), None), (2, 10, d(4, 1), 0)}, key=str)
 
 
-def test_row_later_than_the_horizon_is_set_aside(spark):
+def test_rows_of_any_lateness_change_events_and_totals(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
-    folder, events, progress = (os.path.join(base, n) for n in ("in", "events", "progress"))
-    deliver(spark, folder, [snapshot(1, 10, d(4, k), 0) for k in range(1, 31)])
-    run_events(spark, folder, events, progress)
-    # Made up for the test: a row for 2 April that arrives a month late.
-    deliver(spark, folder, [snapshot(1, 10, d(4, 2), 50)])
-    run_events(spark, folder, events, progress)
-    assert crossings.read_events(spark, events).count() == 0
-    late = spark.read.parquet(events + "-late").collect()
-    assert [(r.deal_id, r.snapshot_date, r.dpd) for r in late] == [(1, d(4, 2), 50)]
+    folder, events, totals = (os.path.join(base, n) for n in ("in", "events", "totals"))
+    types, rates = table(spark, "commercial_types", [(2, "Обычный кредит")]), table(spark, "fx_rates", [])
+
+    def run():
+        run_events(spark, folder, events, os.path.join(base, "events-progress"))
+        stream = read_snapshot_stream(spark, folder)
+        portfolio.start_daily_totals(spark, stream, types, rates, totals, os.path.join(base, "p")).awaitTermination()
+
+    deliver(spark, folder, [snapshot(1, 10, d(4, 1), 0)] + [snapshot(1, 10, d(5, k), 40) for k in range(1, 31)])
+    run()
+    assert {(r.snapshot_date, r.threshold) for r in crossings.read_events(spark, events).collect()} == {(d(5, 1), 1), (d(5, 1), 31)}
+    # Made up for the test: a row for 2 April that arrives well over a month late.
+    deliver(spark, folder, [snapshot(1, 10, d(4, 2), 50), snapshot(2, 10, d(4, 1), 0)])
+    run()
+    found = spark.read.parquet(events)
+    assert {(r.snapshot_date, r.threshold) for r in found.collect()} == {(d(4, 2), 1), (d(4, 2), 31)}
+    loans = {r.snapshot_date: r.loans for r in portfolio.read_totals(spark, totals).collect()}
+    assert loans[d(4, 1)] == 2 and loans[d(4, 2)] == 1 and len(loans) == 32
+
+
+def test_a_partition_can_become_empty(spark):
+    path = tempfile.mkdtemp(prefix="keyed-test-") + "/t"
+    rows = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "k int, part int")
+    replace_keys(spark, path, rows, ["k"], "part")
+    replace_keys(spark, path, rows.limit(0), ["k"], "part", replaced=rows.filter("part = 0"))
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 1)]
 
 
 def test_latest_state_is_never_replaced_by_an_older_late_row(spark):
