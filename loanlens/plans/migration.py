@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,19 +157,14 @@ def loan_daily_panel(
     return spark.read.parquet(target).select(*PANEL_COLUMNS)
 
 
-def report_input_keys(t: LoanTables) -> None:
-    """Log repeated and conflicting loan-day keys of the loan-day inputs."""
-    for name in ("snapshots", "dpd_facts", "legacy_balances"):
-        summary = key_summary(getattr(t, name), KEYS[name]).first()
-        log.info(
-            "%s: %d rows, %d repeated rows, %d conflicting keys",
-            name,
-            summary["rows"],
-            summary["repeated_rows"],
-            summary["conflicting_keys"],
-        )
-        if summary["conflicting_keys"]:
-            log.warning("%s has %d keys with differing rows", name, summary["conflicting_keys"])
+def input_key_counts(t: LoanTables, cfg: MigrationConfig) -> DataFrame:
+    """Rows, repeated rows and conflicting keys of each loan-day input on the days that the report reads."""
+    read = F.col("snapshot_date").between(cfg.seed_date, cfg.end)
+    counts = [
+        key_summary(getattr(t, name).filter(read), KEYS[name]).select(F.lit(name).alias("table"), "*")
+        for name in ("snapshots", "dpd_facts", "legacy_balances")
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def migration_report(
@@ -180,14 +176,17 @@ def migration_report(
 ) -> DataFrame:
     """Write the loan-level migration report as a table sorted by loan and read it back.
 
-    With ``check_keys`` the loan-day inputs' keys are checked and reported
-    first (repeats collapse; conflicts are logged as warnings). ``path`` must
-    be a new folder; by default one is made in the work folder.
+    ``path`` must be a new folder; by default one is made in the work folder.
+    With ``check_keys`` a small table beside it, ``<path>-input-keys``, counts
+    repeated and conflicting loan-days of the inputs. Repeats collapse in the
+    report; conflicts are also logged as warnings.
     """
     t, cfg = LoanTables(spark, root), _cfg(cfg)
-    if check_keys:
-        report_input_keys(t)
     target = path or run_folder(spark, "migration-report")
+    if check_keys:
+        write_table(input_key_counts(t, cfg), f"{target}-input-keys")
+        for row in spark.read.parquet(f"{target}-input-keys").filter("conflicting_keys > 0").collect():
+            log.warning("%s has %d keys with differing rows", row["table"], row["conflicting_keys"])
     write_table(build_migration_report(t, cfg), target)
     return spark.read.parquet(target).orderBy(F.asc_nulls_last("deal_id"), F.asc_nulls_last("site_id"))
 

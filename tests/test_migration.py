@@ -177,3 +177,12 @@ def test_balance_weighted_cure_rates(spark):
     rows = cure_rate_report(spark, saved(tables(spark, snapshots=snaps))).collect()
     assert [(r.loans, r.april_balance, r.degraded_balance, r.cured_balance) for r in rows] == [(3, 800, 100, 200)]
     assert (rows[0].degradation_rate_pct, rows[0].cure_rate_pct) == (Decimal("12.50"), Decimal("25.00"))
+
+
+def test_report_counts_repeated_and_conflicting_keys(spark):
+    rows = rows_of(1, "03-31:0, 04-10:2") + rows_of(1, "04-10:2") + rows_of(2, "04-10:2, 04-10:3, 06-01:1, 06-01:1")
+    path = os.path.join(tempfile.mkdtemp(prefix="report-test-"), "report")
+    jobs.migration_report(spark, saved(tables(spark, snapshots=rows)), path=path)
+    counts = {r.table: r for r in spark.read.parquet(f"{path}-input-keys").collect()}
+    found = counts["snapshots"]
+    assert (found.rows, found.repeated_rows, found.conflicting_keys) == (5, 1, 1)
