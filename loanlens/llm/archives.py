@@ -10,6 +10,7 @@ other records point to that one.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ from loanlens.session import run_folder
 
 RECORDS_PER_FILE = 2000
 END = b"\r\n\r\n"
+GZIPPED = b"\x1f\x8b"
 _ID = "archive bigint, number int"
 #: The names that the version block gives the fields of a header line.
 URL, ADDRESS, DATE, KIND, LENGTH = "URL", "IP-address", "Archive-date", "Content-type", "Archive-length"
@@ -126,9 +128,9 @@ def warc_records(archives: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write ``records(value)`` as WARC files into the new folder ``path``."""
+    """Write ``records(value)`` as gzipped WARC files into the new folder ``path``."""
     writer = records.write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.text(path)
+    writer.text(path, compression="gzip")
 
 
 def warc_headers(content: bytes) -> Iterator[dict[str, str]]:
@@ -146,7 +148,10 @@ def warc_headers(content: bytes) -> Iterator[dict[str, str]]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Archive and record numbers, type, digest, payload size and referred archive of every record under ``path``."""
+    """Archive and record numbers, type, digest, payload size and referred archive of every record under ``path``.
+
+    Files may be gzipped.
+    """
 
     def numbers(identity: str | None) -> tuple[int | None, int | None]:
         if identity is None:
@@ -159,7 +164,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         names = ["archive", "number", "type", "digest", "payload_bytes", "refers_to", "url"]
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
         for batch in batches:
-            for content in batch.column(0):
+            for value in batch.column(0):
+                content = value.as_py()
+                content = gzip.decompress(content) if content.startswith(GZIPPED) else content
                 rows = [
                     (
                         *numbers(h["WARC-Record-ID"]),
@@ -169,7 +176,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         numbers(h.get("WARC-Refers-To"))[0],
                         h["WARC-Target-URI"],
                     )
-                    for h in warc_headers(content.as_py())
+                    for h in warc_headers(content)
                 ]
                 if rows:
                     columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
