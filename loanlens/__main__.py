@@ -1,15 +1,20 @@
 """Run one job from the command line and write its result as a parquet table.
 
-    python -m loanlens <job> <input folder> <output folder>
+    python -m loanlens <job> <input> <output folder> [--month 2026-06 [--until 2026-06-15]]
 
-The input folder holds the nine tables as ``<name>.parquet``; the output
-folder must not exist yet. ``python -m loanlens --list`` prints the jobs.
+The input is a folder that holds the nine tables as ``<name>.parquet``, or
+``catalog:<database>`` for tables of the session's catalog. The output folder
+must not exist yet. ``--month`` runs a report for another month than its
+default. ``python -m loanlens --list`` prints the jobs.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import typing
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +38,21 @@ def jobs() -> dict:
     return found
 
 
+def month_settings(job: Callable, month: date, until: date | None = None) -> dict:
+    """The arguments that make a job report on one month; none if it has no such setting."""
+    hints = typing.get_type_hints(job)
+    if "cfg" not in hints or "first_base" in hints:
+        return {}
+    return {"cfg": typing.get_args(hints["cfg"])[0].for_month(month, until)}
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="loanlens", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("input", nargs="?")
     parser.add_argument("output", nargs="?")
+    parser.add_argument("--month", type=lambda text: date.fromisoformat(f"{text}-01"), help="month to report on, as 2026-06")
+    parser.add_argument("--until", type=date.fromisoformat, help="last day to read in that month")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args()
     available = jobs()
@@ -45,13 +60,16 @@ def main() -> None:
         print("\n".join(sorted(available)))
         return
     if args.job not in available or not (args.input and args.output):
-        parser.error("give a job from --list, an input folder and a new output folder")
-    spark = SparkSession.builder.appName(f"loanlens-{args.job}").getOrCreate()
+        parser.error("give a job from --list, an input and a new output folder")
     job = available[args.job]
+    settings = month_settings(job, args.month, args.until) if args.month else {}
+    if (args.month or args.until) and not settings:
+        parser.error("--until needs --month, and the job must report on a month")
+    spark = SparkSession.builder.appName(f"loanlens-{args.job}").getOrCreate()
     if "path" in inspect.signature(job).parameters:
-        job(spark, args.input, path=args.output)
+        job(spark, args.input, path=args.output, **settings)
     else:
-        write_table(job(spark, args.input), args.output)
+        write_table(job(spark, args.input, **settings), args.output)
 
 
 if __name__ == "__main__":

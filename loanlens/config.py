@@ -6,8 +6,19 @@ dataclasses, so one report definition can be run for any period or scope.
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
+
+# Month names as the reports write them.
+MONTHS = (
+    "ЯНВАРЬ", "ФЕВРАЛЬ", "МАРТ", "АПРЕЛЬ", "МАЙ", "ИЮНЬ",
+    "ИЮЛЬ", "АВГУСТ", "СЕНТЯБРЬ", "ОКТЯБРЬ", "НОЯБРЬ", "ДЕКАБРЬ",
+)
+
+
+def month_end(day: date) -> date:
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
 
 
 @dataclass(frozen=True)
@@ -52,6 +63,23 @@ class MigrationConfig:
     )
     scope: Scope = field(default_factory=Scope)
 
+    @classmethod
+    def for_month(cls, month: date, end: date | None = None) -> MigrationConfig:
+        """Migration from the month before ``month`` into it, up to ``end`` (by default the month's last day).
+
+        The periods, and so the report's columns, bear the English names of the two months.
+        """
+        second = month.replace(day=1)
+        first_end = second - timedelta(days=1)
+        first = first_end.replace(day=1)
+        spans = ((first, first_end), (second, end or month_end(second)))
+        return cls(
+            start=first,
+            end=spans[1][1],
+            seed_date=first - timedelta(days=1),
+            periods=tuple(Period(calendar.month_name[a.month].lower(), a, b) for a, b in spans),
+        )
+
     def __post_init__(self) -> None:
         if not self.seed_date < self.start <= self.end:
             raise ValueError("expected seed_date < start <= end")
@@ -77,7 +105,24 @@ class InflowConfig:
     scope: Scope = field(default_factory=Scope)
     # Captions written on the total row.
     total_caption: str = "★ ИТОГО INFLOW RATE"
-    total_subcaption: str = "МАЙ 2026 (355+356)"
+    # By default the window and the deal types.
+    total_subcaption: str | None = None
+
+    @classmethod
+    def for_month(cls, month: date, end: date | None = None) -> InflowConfig:
+        """Inflow during ``month``, up to ``end`` (by default its last day), from loans current the day before it."""
+        start = month.replace(day=1)
+        return cls(base_date=start - timedelta(days=1), start=start, end=end or month_end(start))
+
+    @property
+    def period_caption(self) -> str:
+        if self.total_subcaption is not None:
+            return self.total_subcaption
+        if month_end(self.start) == month_end(self.end):
+            period = f"{MONTHS[self.start.month - 1]} {self.start.year}"
+        else:
+            period = f"{self.start:%d.%m.%Y}–{self.end:%d.%m.%Y}"
+        return f"{period} ({'+'.join(map(str, self.scope.deal_types))})"
 
     @property
     def rate_date(self) -> date:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.labels import counterparty_type_text, product_group
+from loanlens.functions.labels import product_group
 from loanlens.operators.portfolio import with_fact_preferred_dpd
-from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.operators.scope import LOAN, LOAN_DAY, with_counterparty_type
 from loanlens.operators.valuation import with_daily_fx_balance
 
 
@@ -35,16 +35,14 @@ def loan_day_features(
     previous row, days since the loan's first row, whether the currency is foreign, the
     log balance (when rates are given), product group and counterparty type.
     """
-    rows = with_fact_preferred_dpd(snapshots.dropDuplicates(LOAN_DAY), dpd_facts, unknown=None)
+    # Valued before the first shuffle, which then carries one balance instead of every amount.
     if fx_rates is not None:
-        rows = with_daily_fx_balance(rows, fx_rates)
+        valued = with_daily_fx_balance(snapshots, fx_rates)
     else:
-        rows = rows.withColumn("balance", F.lit(None).cast("double"))
+        valued = snapshots.withColumn("balance", F.lit(None).cast("double"))
+    rows = with_fact_preferred_dpd(valued.dropDuplicates(LOAN_DAY), dpd_facts, unknown=None)
     names = loan_request_dim.select("deal_id", "loan_type_name")
-    kinds = counterparties.select(
-        "counterparty_id", "site_id", counterparty_type_text(F.col("counterparty_type_id")).alias("counterparty_type")
-    )
-    rows = rows.join(names, "deal_id", "left").join(kinds, ["counterparty_id", "site_id"], "left")
+    rows = with_counterparty_type(rows.join(names, "deal_id", "left"), counterparties)
     past = _days(-lookback_days, -1)
     history = Window.partitionBy(*LOAN).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
     first_day = F.min("snapshot_date").over(Window.partitionBy(*LOAN))

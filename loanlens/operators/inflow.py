@@ -180,7 +180,7 @@ def inflow_report(
         F.lit(None).cast(LongType()).alias("deal_id"),
         F.lit(cfg.total_caption).alias("deal_no"),
         F.lit(None).cast(LongType()).alias("counterparty_id"),
-        F.lit(cfg.total_subcaption).alias("counterparty_name"),
+        F.lit(cfg.period_caption).alias("counterparty_name"),
         F.lit(None).cast(StringType()).alias("loan_type_name"),
         F.lit(None).cast(StringType()).alias("commercial_type_label"),
         F.lit(cfg.base_date).alias("base_date"),

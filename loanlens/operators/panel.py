@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from loanlens.config import MigrationConfig
-from loanlens.functions.labels import counterparty_type_text, crossed_thresholds, highest_crossed
+from loanlens.functions.labels import crossed_thresholds, highest_crossed
 from loanlens.functions.valuation import BALANCE, legacy_balance
-from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope
+from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_counterparty_type
 from loanlens.operators.valuation import with_daily_fx_balance
 
 SEED, BOTH, SNAPSHOT, FACT = "seed", "both", "snapshot", "fact"
@@ -81,8 +81,8 @@ def filled(col: str) -> Column:
 def merged_loan_days(
     snapshots: DataFrame,
     dpd_facts: DataFrame,
-    legacy_balances: DataFrame,
-    fx_rates: DataFrame,
+    legacy_balances: DataFrame | None,
+    fx_rates: DataFrame | None,
     commercial_types: DataFrame,
     cfg: MigrationConfig,
 ) -> DataFrame:
@@ -91,28 +91,32 @@ def merged_loan_days(
     Columns: key, ``is_snapshot`` (an in-scope snapshot row exists),
     ``snapshot_dpd``, ``snapshot_balance`` (same-day rate), ``counterparty_id``,
     ``is_fact``, ``fact_dpd``, ``legacy_balance``. Exact copies in any input
-    collapse here, map-side first.
+    collapse here, map-side first. Without older-system balances or rates, the
+    balances that they give are missing.
     """
     days = _is_seed(cfg) | _in_window(cfg)
     scoped = in_scope(snapshots, commercial_types, cfg.scope, cfg.seed_date, cfg.end).filter(days)
-    valued = with_daily_fx_balance(scoped, fx_rates)
+    balance = {}
+    if fx_rates is not None:
+        scoped = with_daily_fx_balance(scoped, fx_rates)
+        balance["snapshot_balance"] = F.col("balance")
     snap = _tagged(
-        valued,
+        scoped,
         is_snapshot=F.lit(True),
         snapshot_dpd=F.col("dpd"),
-        snapshot_balance=F.col("balance"),
         counterparty_id=F.col("counterparty_id"),
+        **balance,
     )
     facts = _tagged(
         dpd_facts.filter(days),
         is_fact=F.lit(True),
         fact_dpd=F.col("dpd"),
     )
-    legacy = _tagged(
-        legacy_balances.filter(_in_window(cfg) & (F.col("snapshot_date") < F.lit(cfg.cutover))),
-        legacy_balance=legacy_balance(),
-    )
-    stacked = snap.unionByName(facts).unionByName(legacy)
+    stacked = snap.unionByName(facts)
+    if legacy_balances is not None:
+        before_cutover = _in_window(cfg) & (F.col("snapshot_date") < F.lit(cfg.cutover))
+        legacy = _tagged(legacy_balances.filter(before_cutover), legacy_balance=legacy_balance())
+        stacked = stacked.unionByName(legacy)
     return stacked.groupBy(*LOAN_DAY).agg(
         F.max("is_snapshot").alias("is_snapshot"),
         F.max("snapshot_dpd").alias("snapshot_dpd"),
@@ -127,8 +131,8 @@ def merged_loan_days(
 def build_panel(
     snapshots: DataFrame,
     dpd_facts: DataFrame,
-    legacy_balances: DataFrame,
-    fx_rates: DataFrame,
+    legacy_balances: DataFrame | None,
+    fx_rates: DataFrame | None,
     commercial_types: DataFrame,
     cfg: MigrationConfig,
 ) -> DataFrame:
@@ -186,12 +190,14 @@ def build_panel(
     )
 
 
-def _borrower_types(counterparties: DataFrame) -> DataFrame:
-    return counterparties.select(
-        "counterparty_id",
-        "site_id",
-        counterparty_type_text(F.col("counterparty_type_id")).alias("_type"),
-    ).filter(F.col("_type").isNotNull())
+def dpd_panel(
+    snapshots: DataFrame, dpd_facts: DataFrame, commercial_types: DataFrame, cfg: MigrationConfig
+) -> DataFrame:
+    """The panel for uses that need no balances: the same rows, with both balance columns missing.
+
+    It reads neither older-system balances nor rates, and no amount columns.
+    """
+    return build_panel(snapshots, dpd_facts, None, None, commercial_types, cfg)
 
 
 def _by_borrower(panel: DataFrame, extra: list[Column]) -> DataFrame:
@@ -209,7 +215,7 @@ def _by_borrower(panel: DataFrame, extra: list[Column]) -> DataFrame:
 
 
 def _with_type(borrowers: DataFrame, counterparties: DataFrame) -> DataFrame:
-    return borrowers.join(_borrower_types(counterparties), ["counterparty_id", "site_id"], "left")
+    return with_counterparty_type(borrowers, counterparties).withColumnRenamed("counterparty_type", "_type")
 
 
 def _latest_type() -> Column:

@@ -82,13 +82,19 @@ def with_coded_type(rows: DataFrame, loan_requests: DataFrame, loan_types: DataF
 
 
 def with_counterparty_type(rows: DataFrame, counterparties: DataFrame) -> DataFrame:
-    """Add ``counterparty_type`` (decimal text) of the row's borrower at the row's site."""
+    """Add ``counterparty_type`` (decimal text) of the row's borrower at the row's site.
+
+    Rows without a borrower match nothing. The first join key deals them out by
+    deal, so that the shuffle does not send all of a site's to one task.
+    """
     types = counterparties.select(
-        "counterparty_id",
-        "site_id",
+        F.col("counterparty_id").alias("_borrower"),
+        F.col("site_id").alias("_site"),
         counterparty_type_text(F.col("counterparty_type_id")).alias("counterparty_type"),
     )
-    return rows.join(types, ["counterparty_id", "site_id"], "left")
+    dealt = F.coalesce("counterparty_id", "deal_id") == F.col("_borrower")
+    same = (F.col("counterparty_id") == F.col("_borrower")) & (F.col("site_id") == F.col("_site"))
+    return rows.join(types, dealt & same, "left").drop("_borrower", "_site")
 
 
 def enrich_loans(

@@ -39,6 +39,10 @@ def panel_of(t: LoanTables, cfg: MigrationConfig) -> DataFrame:
     )
 
 
+def dpd_panel_of(t: LoanTables, cfg: MigrationConfig) -> DataFrame:
+    return pnl.dpd_panel(t.snapshots, t.dpd_facts, t.small("commercial_types"), cfg)
+
+
 def _double(name: str):
     return F.col(name).cast(DoubleType()).alias(name)
 
@@ -58,7 +62,7 @@ def opening_state(spark: SparkSession, root: str, cfg: MigrationConfig | None =
 def reconcile_dpd(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """The panel's loan-days with reconciled dpd and where each came from."""
     cfg = _cfg(cfg)
-    return panel_of(LoanTables(spark, root), cfg).select(*LOAN_DAY, "dpd", "source")
+    return dpd_panel_of(LoanTables(spark, root), cfg).select(*LOAN_DAY, "dpd", "source")
 
 
 def fill_balance(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
@@ -72,19 +76,19 @@ def fill_balance(spark: SparkSession, root: str, cfg: MigrationConfig | None = N
 def previous_dpd(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """The panel's loan-days with the previous row's dpd."""
     cfg = _cfg(cfg)
-    return panel_of(LoanTables(spark, root), cfg).select(*LOAN_DAY, "dpd", "prev_dpd")
+    return dpd_panel_of(LoanTables(spark, root), cfg).select(*LOAN_DAY, "dpd", "prev_dpd")
 
 
 def latest_attributes(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """Per panel loan, its last known loan-type name and counterparty type."""
     t, cfg = LoanTables(spark, root), _cfg(cfg)
-    return pnl.latest_attributes(panel_of(t, cfg), t.loan_request_dim, t.counterparties)
+    return pnl.latest_attributes(dpd_panel_of(t, cfg), t.loan_request_dim, t.counterparties)
 
 
 def threshold_crossings(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """Threshold-entry events of the window panel."""
     cfg = _cfg(cfg)
-    crossings = pnl.threshold_crossings(panel_of(LoanTables(spark, root), cfg), cfg)
+    crossings = pnl.threshold_crossings(dpd_panel_of(LoanTables(spark, root), cfg), cfg)
     return crossings.select(*LOAN_DAY, "threshold", "dpd")
 
 

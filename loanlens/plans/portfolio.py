@@ -14,7 +14,7 @@ from loanlens.functions.valuation import legacy_balance
 from loanlens.operators import migration as mig
 from loanlens.operators import portfolio as pf
 from loanlens.operators.inflow import rate_pct
-from loanlens.operators.panel import build_panel
+from loanlens.operators.panel import dpd_panel
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_counterparty_type, with_request_type
 from loanlens.operators.valuation import with_daily_fx_balance, with_fixed_fx_balance
 from loanlens.plans.sql_common import (
@@ -224,9 +224,7 @@ def approx_dpd_quantiles(spark: SparkSession, root: str, cfg: MigrationConfig |
     pieces; relative rank error is about 1/10000.
     """
     t, cfg = LoanTables(spark, root), cfg or MigrationConfig()
-    panel = build_panel(
-        t.snapshots, t.dpd_facts, t.legacy_balances, t.small("fx_rates"), t.small("commercial_types"), cfg
-    )
+    panel = dpd_panel(t.snapshots, t.dpd_facts, t.small("commercial_types"), cfg)
     overdue = panel.filter(
         F.col("snapshot_date").between(F.lit(cfg.start), F.lit(cfg.end)) & (F.col("dpd") >= 1)
     )

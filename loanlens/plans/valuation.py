@@ -38,10 +38,9 @@ def eligible_loans(
 ) -> DataFrame:
     """In-scope snapshot rows of a date range (the migration window by default)."""
     t, m = LoanTables(spark, root), MigrationConfig()
-    rows = scp.eligible_loans(
-        t.distinct("snapshots"), t.small("commercial_types"), scope or m.scope, start or m.start, end or m.end
+    return collapse_copies(
+        scp.eligible_loans(t.snapshots, t.small("commercial_types"), scope or m.scope, start or m.start, end or m.end)
     )
-    return rows
 
 
 def enrich_loans(
@@ -53,8 +52,8 @@ def enrich_loans(
 ) -> DataFrame:
     """In-scope rows with both loan-type names, counterparty type and label."""
     t, m = LoanTables(spark, root), MigrationConfig()
-    rows = scp.in_scope(
-        t.distinct("snapshots"), t.small("commercial_types"), scope or m.scope, start or m.start, end or m.end
+    rows = collapse_copies(
+        scp.in_scope(t.snapshots, t.small("commercial_types"), scope or m.scope, start or m.start, end or m.end)
     )
     enriched = scp.enrich_loans(
         rows, t.loan_request_dim, t.loan_requests, t.small("loan_types"), t.counterparties

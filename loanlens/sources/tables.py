@@ -129,12 +129,21 @@ KEYS: dict[str, tuple[str, ...]] = {
 BOUNDED_TABLES = ("fx_rates", "commercial_types", "loan_types")
 
 
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    ``root`` is a folder of parquet tables, or ``catalog:<database>`` for tables
+    that the session's catalog knows by name.
+    """
+    if root.startswith(CATALOG):
+        return spark.table(f"{root.removeprefix(CATALOG)}.{name}").to(SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -152,7 +161,7 @@ def read_snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int
 
 @dataclass
 class LoanTables:
-    """The nine input tables of one data folder, read lazily.
+    """The nine input tables of one data folder or catalog database, read lazily.
 
     Loan-day tables may carry exact copies of rows; ``distinct`` versions
     collapse them on the table key (rows equal in the key are copies).
@@ -173,12 +182,10 @@ class LoanTables:
         return self._cache[name]
 
     def stored_bytes(self, name: str) -> int:
-        """Size of a table's files, from file-system metadata (no Spark job)."""
+        """Size of a table by Spark's statistics (no Spark job); huge if it is unknown."""
         if name not in self._sizes:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            self._sizes[name] = int(fs.getContentSummary(path).getLength())
+            plan = getattr(self, name)._jdf.queryExecution().optimizedPlan()
+            self._sizes[name] = int(plan.stats().sizeInBytes())
         return self._sizes[name]
 
     def small(self, name: str) -> DataFrame:

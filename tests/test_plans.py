@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans import inflow, migration, portfolio
+from loanlens.plans import inflow, migration, portfolio, valuation
 from loanlens.sources.tables import LoanTables
 
 
@@ -18,6 +18,23 @@ def test_no_python_workers_in_report_plans(spark, data_dir):
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_dpd_jobs_read_no_balances(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    jobs = (migration.reconcile_dpd, migration.previous_dpd, migration.threshold_crossings, migration.latest_attributes)
+    for job in (*jobs, portfolio.approx_dpd_quantiles):
+        text = plan_of(job(spark, root))
+        assert "snapshots.parquet" in text and "legacy_balances" not in text and "fx_rates" not in text
+        assert "principal" not in text
+
+
+def test_scope_filter_comes_before_the_first_shuffle(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job in (valuation.eligible_loans, valuation.enrich_loans):
+        lines = plan_of(job(spark, root)).splitlines()
+        last_shuffle = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(deal_id" in line and "snapshot_date" in line)
+        assert any("Contains(" in line or "Реализация" in line for line in lines[last_shuffle:])
+
+
 def test_date_filters_reach_the_snapshot_scan(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     text = plan_of(inflow.current_cohort(spark, root))
