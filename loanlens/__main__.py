@@ -4,8 +4,9 @@
 
 The input is a folder that holds the nine tables as ``<name>.parquet``, or
 ``catalog:<database>`` for tables of the session's catalog. The output folder
-must not exist yet. ``--month`` runs a report for another month than its
-default. ``python -m loanlens --list`` prints the jobs.
+must not exist yet, except for ``inflow_report_archive``, which adds to it.
+``--month`` runs a report for another month than its default, ``--base-dates``
+names the month ends to archive. ``python -m loanlens --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from loanlens.plans import history, inflow, migration, models, portfolio, quality, valuation
+from loanlens.plans import history, inflow, migration, models, portfolio, quality, reconciliation, valuation
 from loanlens.sources.sinks import write_table
 from loanlens.streaming import fact_merge
 
-MODULES = (valuation, migration, inflow, portfolio, history, quality, models, fact_merge)
+MODULES = (valuation, migration, inflow, portfolio, history, quality, reconciliation, models, fact_merge)
 
 
 def jobs() -> dict:
@@ -53,6 +54,7 @@ def main() -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--month", type=lambda text: date.fromisoformat(f"{text}-01"), help="month to report on, as 2026-06")
     parser.add_argument("--until", type=date.fromisoformat, help="last day to read in that month")
+    parser.add_argument("--base-dates", nargs="+", type=date.fromisoformat, help="month ends whose next months to archive")
     parser.add_argument("--list", action="store_true", help="print the job names")
     args = parser.parse_args()
     available = jobs()
@@ -65,6 +67,10 @@ def main() -> None:
     settings = month_settings(job, args.month, args.until) if args.month else {}
     if (args.month or args.until) and not settings:
         parser.error("--until needs --month, and the job must report on a month")
+    if args.base_dates:
+        if "base_dates" not in inspect.signature(job).parameters:
+            parser.error("the job takes no base dates")
+        settings["base_dates"] = tuple(args.base_dates)
     spark = SparkSession.builder.appName(f"loanlens-{args.job}").getOrCreate()
     if "path" in inspect.signature(job).parameters:
         job(spark, args.input, path=args.output, **settings)

@@ -52,6 +52,14 @@ def routed_dpd(
     ).drop("_fact_dpd")
 
 
+def current_loans(
+    snapshots: DataFrame, dpd_facts: DataFrame, fx_rates: DataFrame, commercial_types: DataFrame, cfg: InflowConfig
+) -> DataFrame:
+    """Base-date rows of loans that are current and have a positive ``balance`` at the base-date rate."""
+    routed = routed_dpd(snapshots, dpd_facts, commercial_types, cfg).filter(F.col("routed_dpd") == 0)
+    return with_fixed_fx_balance(routed, fx_rates, cfg.rate_date).filter(F.col("balance") > 0)
+
+
 def current_cohort(
     snapshots: DataFrame,
     dpd_facts: DataFrame,
@@ -66,10 +74,7 @@ def current_cohort(
     ``base_balance`` is decimal; ``loan_type_name`` is the name of the deal's
     loan-type code.
     """
-    routed = routed_dpd(snapshots, dpd_facts, commercial_types, cfg).filter(
-        F.col("routed_dpd") == 0
-    )
-    valued = with_fixed_fx_balance(routed, fx_rates, cfg.rate_date).filter(F.col("balance") > 0)
+    valued = current_loans(snapshots, dpd_facts, fx_rates, commercial_types, cfg)
     named = with_coded_type(valued, loan_requests, loan_types)
     return named.select(
         *LOAN,
@@ -279,7 +284,7 @@ def monthly_inflow_rates(
     )
     routed = F.when(_fact_site(cfg), F.coalesce("_fact_dpd", F.lit(0))).otherwise(F.coalesce("dpd", F.lit(0)))
     cohort = (
-        _with_rate(rows.join(facts, LOAN_DAY, "left").filter(routed == 0), rates, F.col("snapshot_date"))
+        with_rate_of_day(rows.join(facts, LOAN_DAY, "left").filter(routed == 0), rates, F.col("snapshot_date"))
         .filter(F.col("balance") > 0)
         .select(F.col("snapshot_date").alias("base_date"), *LOAN, F.col("balance").alias("base_balance"))
     )
@@ -299,7 +304,7 @@ def monthly_inflow_rates(
         & F.col("deal_type_id").isin(list(cfg.scope.deal_types))
     )
     snap_firsts = (
-        _with_rate(overdue, rates, base_of)
+        with_rate_of_day(overdue, rates, base_of)
         .groupBy(base_of.alias("base_date"), *LOAN)
         .agg(F.min(F.struct("snapshot_date", "balance")).alias("_first"))
         .select("base_date", *LOAN, F.col("_first.balance").alias("_entry"), F.lit(False).alias("_from_fact"))
@@ -328,7 +333,7 @@ def usable_rates_on(fx_rates: DataFrame, days: list) -> DataFrame:
     )
 
 
-def _with_rate(rows: DataFrame, rates: DataFrame, rate_day) -> DataFrame:
+def with_rate_of_day(rows: DataFrame, rates: DataFrame, rate_day) -> DataFrame:
     """Value rows at the rate of ``rate_day`` (a column), falling back to equivalents."""
     keyed = rows.withColumn("_rate_day", rate_day)
     joined = keyed.join(rates, ["_rate_day", "currency_id"], "left")

@@ -12,6 +12,7 @@ from loanlens.config import InflowConfig
 from loanlens.operators import inflow as inf
 from loanlens.operators.scope import LOAN
 from loanlens.session import run_folder, work_dir
+from loanlens.sources.keyed_table import write_partitions
 from loanlens.sources.sinks import write_table
 from loanlens.sources.tables import LoanTables
 
@@ -103,6 +104,25 @@ def inflow_report(
     )
 
 
+def inflow_report_archive(
+    spark: SparkSession,
+    root: str,
+    base_dates: tuple[date, ...] = (date(2026, 3, 31), date(2026, 4, 30)),
+    path: str | None = None,
+) -> DataFrame:
+    """Add the inflow reports of the months after some month ends to one table, and read it back.
+
+    ``path`` is the table of all months so far, by default a new one in the
+    work folder. Running a base date again replaces its rows whole and leaves
+    those of other months alone.
+    """
+    target = path or run_folder(spark, "inflow-archive")
+    for base in base_dates:
+        report = build_inflow_report(spark, root, InflowConfig.for_month(base + timedelta(days=1)))
+        write_partitions(report, target, "base_date")
+    return spark.read.parquet(target).select(*report.columns)
+
+
 def _breakdown(spark: SparkSession, root: str, by: str, cfg: InflowConfig | None) -> DataFrame:
     t, cfg = LoanTables(spark, root), _cfg(cfg)
     return inf.inflow_breakdown(*cohort_and_exposures(t, cfg), by)
