@@ -31,6 +31,8 @@ class WordTokenizer(dict):
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.letters = _byte_letters()
         self.units: dict[str, bytes] = {}
 
@@ -41,7 +43,11 @@ class WordTokenizer(dict):
             return b"".join(i.to_bytes(4, "little") for i in ids)
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        found = b"".join([self.units.get(u) or self._unit(u) for u in UNITS.findall(text.lower())])
+        text = text.lower()
+        if text.isalpha():  # one unit
+            found = self.units.get(text) or self._unit(text)
+        else:
+            found = b"".join([self.units.get(u) or self._unit(u) for u in UNITS.findall(text)])
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -50,7 +56,7 @@ class WordTokenizer(dict):
 
     def _unit(self, unit: str) -> bytes:
         letters = unit if unit.isascii() and unit.isprintable() else unit.encode().decode("latin-1").translate(self.letters)
-        found = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
+        found = b"".join([self.packed[t.id] for t in self.model.tokenize(letters)])
         if len(unit) <= LONGEST_CACHED:
             if len(self.units) >= CACHED_WORDS:
                 self.units.clear()
