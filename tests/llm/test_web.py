@@ -35,6 +35,17 @@ def test_few_or_equal_pages_keep_their_text(spark):
     assert texts(spark, []) == {}
 
 
+def test_constant_elements_beside_varying_ones_are_template(spark):
+    page = "<div>menu</div><div>Story {n}</div><div>copyright</div>"
+    rows = [(i, f"http://d.example/{i}", page.replace("{n}", str(i)), None) for i in range(8)]
+    closed = "<article><p>Read this first{more}<p>Part {n}<p>Write to us</article>"
+    more = ["", "<ul><li>Point {n}</ul>", "<p>Aside {n}"]
+    rows += [(i, f"http://e.example/{i}", closed.replace("{more}", more[i % 3]).replace("{n}", str(i)), None) for i in range(10, 28)]
+    found = texts(spark, rows)
+    assert {found[i] for i in range(8)} == {f"Story {i}" for i in range(8)}
+    assert [found[i] for i in (12, 13, 14)] == ["Part 12", "Point 13\nPart 13", "Aside 14\nPart 14"]
+
+
 def test_matching_finds_the_largest_common_tree():
     a, b = (htmltext.parse(p)[0] for p in ("<div><p>1</p><ul><li>x</ul></div>", "<div><h2>0</h2><p>1</p></div><section></section>"))
     assert htmltext.matched(a, b) == 3
