@@ -46,6 +46,25 @@ def test_constant_elements_beside_varying_ones_are_template(spark):
     assert [found[i] for i in (12, 13, 14)] == ["Part 12", "Point 13\nPart 13", "Aside 14\nPart 14"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout has-sidebar"><div><p>{story}</div><div class="sidebar">Elsewhere {n}</div></div>',
+        '<h1></h1><div class="text-widget">{story}</div><div class="ad">Buy {n}</div>',
+        '<form><div class="menu">Menu {n}</div><p>{story}</form>',
+        '<div class="ad">Buy {n}</div><div class="comments-open"><p>{story}<div class="comments">I liked {n}</div></div>',
+        '<p>{story}<div class="comments">' + "A long reply to {n}. " * 9 + "</div>",
+        '<article><p>{story}</article><div class="ad">' + "Buy {n}. " * 20 + "</div>",
+    ],
+)
+def test_marked_elements_go_unless_they_hold_the_story(page):
+    assert htmltext.main_text(page.replace("{story}", "A story of some length about {n}").replace("{n}", "7")) == "A story of some length about 7"
+
+
+def test_an_article_keeps_its_headline():
+    assert htmltext.main_text('<article><header class="entry-header"><h1>Title</h1></header><p>Story</article>') == "Title\nStory"
+
+
 def test_matching_finds_the_largest_common_tree():
     a, b = (htmltext.parse(p)[0] for p in ("<div><p>1</p><ul><li>x</ul></div>", "<div><h2>0</h2><p>1</p></div><section></section>"))
     assert htmltext.matched(a, b) == 3
