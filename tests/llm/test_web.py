@@ -65,6 +65,12 @@ def test_an_article_keeps_its_headline():
     assert htmltext.main_text('<article><header class="entry-header"><h1>Title</h1></header><p>Story</article>') == "Title\nStory"
 
 
+def test_a_story_beside_article_cards_stays():
+    cards = "".join(f"<article>Teaser {i}</article>" for i in range(9))
+    assert htmltext.main_text(f"<div><p>A story of some length</div>{cards}").startswith("A story of some length\nTeaser 0")
+    assert htmltext.main_text("<p>Home<article>A story of some length</article>") == "A story of some length"
+
+
 def test_matching_finds_the_largest_common_tree():
     a, b = (htmltext.parse(p)[0] for p in ("<div><p>1</p><ul><li>x</ul></div>", "<div><h2>0</h2><p>1</p></div><section></section>"))
     assert htmltext.matched(a, b) == 3
