@@ -71,6 +71,18 @@ def test_a_story_beside_article_cards_stays():
     assert htmltext.main_text("<p>Home<article>A story of some length</article>") == "A story of some length"
 
 
+def test_copies_of_a_page_do_not_make_its_text_template(spark):
+    page = "<article><p>Story {n}{more}</article>"
+    rows = [(i, f"http://f.example/{i}", page.replace("{more}", "<ul><li>A list</ul>").replace("{n}", "0"), None) for i in range(9)]
+    rows += [(i, f"http://f.example/{i}", page.replace("{more}", "").replace("{n}", str(i)), None) for i in range(9, 20)]
+    # Five different pages of many have a remark in common.
+    rows += [(i, f"http://g.example/{i}", page.replace("{more}", "<p>Sold out" if i < 25 else "").replace("{n}", str(i)), None) for i in range(20, 50)]
+    found = texts(spark, rows)
+    assert {found[i] for i in range(9)} == {"Story 0\nA list"}
+    assert found[10] == "Story 10"
+    assert found[20] == "Story 20\nSold out"
+
+
 def test_matching_finds_the_largest_common_tree():
     a, b = (htmltext.parse(p)[0] for p in ("<div><p>1</p><ul><li>x</ul></div>", "<div><h2>0</h2><p>1</p></div><section></section>"))
     assert htmltext.matched(a, b) == 3
