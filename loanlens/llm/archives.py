@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.common import stored
 from loanlens.session import run_folder
 
 RECORDS_PER_FILE = 2000
@@ -116,7 +117,6 @@ def warc_records(archives: DataFrame) -> DataFrame:
         "WARC-Target-URI": F.col("url"),
         "WARC-IP-Address": F.col("address"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
-        "X-Payload-Length": F.octet_length("payload").cast("string"),
         "WARC-Refers-To": F.when(~own, first),
         "WARC-Profile": F.when(~own, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": kind,
@@ -133,24 +133,26 @@ def write_warc(records: DataFrame, path: str) -> None:
     writer.text(path, compression="gzip")
 
 
-def warc_headers(content: bytes) -> Iterator[dict[str, str]]:
-    """The header fields of every record of a WARC file; declared lengths lead from one to the next."""
+def warc_blocks(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """``(header fields, block)`` of every record of a WARC file; declared lengths lead from one to the next."""
     at = 0
     while at < len(content):
         end = content.index(END, at)
         lines = content[at:end].decode("utf-8", "replace").split("\r\n")
         header = dict(line.split(": ", 1) for line in lines[1:])
-        at = end + len(END) + int(header["Content-Length"])
+        start = end + len(END)
+        at = start + int(header["Content-Length"])
         if not lines[0].startswith("WARC/") or content[at : at + len(END)] != END:
             raise ValueError("not a whole WARC record")
-        yield header
+        yield header, content[start:at]
         at += len(END)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Archive and record numbers, type, digest, payload size and referred archive of every record under ``path``.
 
-    Files may be gzipped.
+    Digest and size are those of the stored payload; a revisit has those of the
+    response that it refers to, or nulls if that is missing. Files may be gzipped.
     """
 
     def numbers(identity: str | None) -> tuple[int | None, int | None]:
@@ -160,9 +162,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         archive = int(digits[:12] + digits[13:16] + digits[17], 16)
         return archive - (archive >> 63 << 64), int(digits[18:26], 16)
 
+    def measured(header: dict[str, str], block: bytes) -> tuple[str | None, int | None]:
+        if header["WARC-Type"] == "revisit":
+            return None, None
+        payload = split_http(block)[1] if header["Content-Type"].startswith("application/http") else block
+        return base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["archive", "number", "type", "digest", "payload_bytes", "refers_to", "url"]
-        kinds = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+        names = ["archive", "number", "type", "digest", "payload_bytes", "refers_to", "refers_number", "url"]
+        kinds = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.string()]
         for batch in batches:
             for value in batch.column(0):
                 content = value.as_py()
@@ -171,19 +179,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     (
                         *numbers(h["WARC-Record-ID"]),
                         h["WARC-Type"],
-                        h["WARC-Payload-Digest"].removeprefix("sha1:"),
-                        int(h["X-Payload-Length"]),
-                        numbers(h.get("WARC-Refers-To"))[0],
+                        *measured(h, block),
+                        *numbers(h.get("WARC-Refers-To")),
                         h["WARC-Target-URI"],
                     )
-                    for h in warc_headers(content)
+                    for h, block in warc_blocks(content)
                 ]
                 if rows:
                     columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(run, f"{_ID}, type string, digest string, payload_bytes bigint, refers_to bigint, url string")
+    schema = f"{_ID}, type string, digest string, payload_bytes bigint, refers_to bigint, refers_number int, url string"
+    records = stored(files.mapInArrow(run, schema), "warc-records")
+    revisit = F.col("type") == "revisit"
+    payloads = records.where(~revisit).select(
+        F.col("archive").alias("refers_to"), F.col("number").alias("refers_number"), "digest", "payload_bytes"
+    )
+    revisits = records.where(revisit).drop("digest", "payload_bytes").join(payloads, ["refers_to", "refers_number"], "left")
+    return records.where(~revisit).unionByName(revisits).drop("refers_number")
 
 
 def converted(archives: DataFrame) -> DataFrame:

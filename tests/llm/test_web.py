@@ -122,6 +122,17 @@ def test_archives_round_trip(spark):
     assert digests == {base64.b32encode(hashlib.sha1(payload).digest()).decode()}
 
 
+def test_a_damaged_payload_shows_when_read(spark, tmp_path):
+    body = b"HTTP/1.0 200 OK\r\n\r\nall is well"
+    files = spark.createDataFrame([(1, arc(1, [("http://a/1", body), ("http://a/2", body)]))], "archive bigint, content binary")
+    whole = "".join(r.value + archives.END.decode() for r in archives.warc_records(files).collect()).encode()
+    # Deliberately corrupted for the test, at unchanged length.
+    (tmp_path / "a.warc").write_bytes(whole.replace(b"all is well", b"all is hell"))
+    found = archives.read_warc(spark, str(tmp_path)).collect()
+    damaged = base64.b32encode(hashlib.sha1(b"all is hell").digest()).decode()
+    assert sorted((r.type, r.digest, r.payload_bytes) for r in found) == [("response", damaged, 11), ("revisit", damaged, 11)]
+
+
 def test_a_cut_off_record_is_an_error():
     with pytest.raises(ValueError, match="cut off"):
         list(archives.arc_records(arc(1, [("http://a/", b"x" * 50)])[:-20]))
