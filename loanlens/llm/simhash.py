@@ -124,12 +124,17 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest ``doc_id``.
 
-    Of rows that share this id too, any one stays. Columns are unchanged.
+    Null ids come last. Groups are told apart by their texts, so different
+    texts with one id, or none, all stay. Columns are unchanged.
     """
-    groups = near_duplicates(docs, words=words, max_bits=max_bits)
-    keep = groups.groupBy("component").agg(F.min("id").alias("id")).select("id").distinct()
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    digest = F.xxhash64(text_bytes())
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", digest.alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), "key", words=words, max_bits=max_bits)
+    keep = groups.select("component.doc_id", "component.digest").distinct()
+    keep = keep.withColumnsRenamed({"doc_id": "__id", "digest": "__kept"})
+    kept = docs.withColumn("__digest", digest)
+    kept = kept.join(keep, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__kept")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__digest"]).drop("__digest")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

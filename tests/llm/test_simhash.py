@@ -36,6 +36,14 @@ def test_groups_match_brute_force(spark):
     assert kept.columns == docs.columns
 
 
+def test_different_texts_with_one_id_or_none_stay(spark):
+    rng = random.Random(3)
+    a, b, c, d = (corpora.sentence(rng, 50) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, d), (None, c)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+
+
 def test_every_close_pair_is_found(spark):
     rng = random.Random(2)
     prints = {0, 2**64 - 1}
