@@ -4,7 +4,8 @@ Vectors are dealt into shards, and each shard builds a ball tree. No vector in
 a ball can have a larger product with a query than the ball's centre plus the
 query's norm times the radius, so balls are visited from the largest such bound
 down and left out once the bound is below the query's k-th score so far. That
-score is first found in one shard and then shared with all others.
+score is first found in one shard, a different one for each block of queries,
+and then shared with all others.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from loanlens.llm.common import read_table, stored
 LEAF_VECTORS = 256
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 2048
+#: Query blocks that meet a shard in one task; each further task gets its own copy of the shard.
+TASK_BLOCKS = 8
 QUERY_EVERY = 50
 SCALE = 256
 TOP = 5
@@ -91,23 +94,32 @@ def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
 def _blocks(vectors: DataFrame, rows_per_block: int, name: str) -> tuple[DataFrame, dict[int, int]]:
     """Blocks of about that many vectors of one length, and the number of blocks of each length."""
     counts = {r.dims: -(-r["count"] // rows_per_block) for r in vectors.groupBy("dims").count().collect()}
-    numbers = F.create_map(*(F.lit(x) for kv in counts.items() for x in kv)) if counts else F.lit(None).cast("map<int,int>")
-    block = F.pmod(F.xxhash64("id", F.lit(name)), numbers[F.col("dims")])
+    block = F.pmod(F.xxhash64("id", F.lit(name)), _per_length(counts))
     rows = F.array_sort(F.collect_list(F.struct("id", "vector", "least")))
     return vectors.groupBy("dims", block.cast("int").alias("block")).agg(rows.alias("rows")), counts
 
 
-def _search(shards: DataFrame, queries: DataFrame, top: int) -> DataFrame:
-    """``(query_id, id, score)``: up to ``top`` per query and shard; ``queries`` names the shard to search in ``block``."""
+def _per_length(counts: dict[int, int]) -> Column:
+    """The count for the row's vector length, null if there is none."""
+    numbers = F.create_map(*(F.lit(x) for kv in counts.items() for x in kv)) if counts else F.lit(None).cast("map<int,int>")
+    return numbers[F.col("dims")]
+
+
+def _search(shards: DataFrame, queries: DataFrame, parts: Column, top: int) -> DataFrame:
+    """``(query_id, id, score)``: up to ``top`` per query and shard.
+
+    ``queries`` names the shard to search in ``block``, and in ``part`` which of
+    the shard's ``parts`` tasks does it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = None
         for batch in batches:
             for i in range(batch.num_rows):
-                rows = batch.column(3)[i].values
+                rows = batch.column(4)[i].values
                 ids = rows.field("id").to_numpy(zero_copy_only=False)
                 matrix = rows.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-                if not batch.column(2)[i].as_py():  # a shard comes before its queries
+                if not batch.column(3)[i].as_py():  # a shard comes before its queries
                     tree = BallTree(ids, matrix)
                     continue
                 least = rows.field("least").to_numpy(zero_copy_only=False)
@@ -117,8 +129,10 @@ def _search(shards: DataFrame, queries: DataFrame, top: int) -> DataFrame:
                     columns = [query.astype(np.int64), np.concatenate([x for _, x, _ in found]), np.concatenate([x for *_, x in found]).astype(np.int64)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
-    both = shards.select("dims", "block", F.lit(False).alias("asks"), "rows").unionByName(queries.select("dims", "block", F.lit(True).alias("asks"), "rows"))
-    both = both.repartition("dims", "block").sortWithinPartitions("dims", "block", "asks")
+    copies = shards.withColumn("parts", parts).where("parts > 0").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    both = copies.select("dims", "block", "part", F.lit(False).alias("asks"), "rows")
+    both = both.unionByName(queries.select("dims", "block", "part", F.lit(True).alias("asks"), "rows"))
+    both = both.repartition("dims", "block", "part").sortWithinPartitions("dims", "block", "part", "asks")
     return both.mapInArrow(run, "query_id bigint, id bigint, score bigint")
 
 
@@ -136,16 +150,19 @@ def largest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) ->
     )
     shards, counts = _blocks(vectors, SHARD_VECTORS, "shard")
     shards = stored(shards, "shards")
-    asked, _ = _blocks(queries, QUERY_BLOCK, "query")
-    first = _search(shards, asked.withColumn("block", F.lit(0)), top)
+    asked, blocks = _blocks(queries, QUERY_BLOCK, "query")
+    n_shards, n_blocks = _per_length(counts), _per_length(blocks)
+    # Query block b first asks shard b modulo their number, in turns of TASK_BLOCKS blocks a task.
+    turn = F.floor(F.col("block") / n_shards / TASK_BLOCKS).cast("int")
+    dealt = asked.where(n_shards.isNotNull()).select("dims", F.pmod("block", n_shards).alias("block"), turn.alias("part"), "rows")
+    first = _search(shards, dealt, F.ceil((n_blocks - F.col("block")) / n_shards / TASK_BLOCKS).cast("int"), top)
     first = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
     first = stored(first.where(F.col("n") == top).select(F.col("query_id").alias("id"), F.col("kth").cast("double")), "kth-scores")
     queries = queries.join(first, "id", "left").withColumn("least", F.coalesce("kth", "least")).drop("kth")
     asked, _ = _blocks(queries, QUERY_BLOCK, "query")
-    numbers = F.create_map(*(F.lit(x) for kv in counts.items() for x in kv)) if counts else F.lit(None).cast("map<int,int>")
-    everywhere = asked.where(numbers[F.col("dims")].isNotNull())
-    everywhere = everywhere.withColumn("block", F.explode(F.sequence(F.lit(0), numbers[F.col("dims")] - 1)))
-    found = _search(shards, everywhere, top)
+    everywhere = asked.where(n_shards.isNotNull()).withColumn("part", F.floor(F.col("block") / TASK_BLOCKS).cast("int"))
+    everywhere = everywhere.withColumn("block", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    found = _search(shards, everywhere, F.ceil(n_blocks / TASK_BLOCKS).cast("int"), top)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "id", "score")
 
