@@ -9,6 +9,10 @@ after the anchor is unique hold no repeated window, and runs whose whole text
 repeats hold nothing else. Only the others, around the ends of repeated
 passages, are gathered by the text after their anchor, and their suffixes are
 sorted with difference-cover ranks (``suffixes``).
+
+A passage with very many copies gathers more runs than one task can sort. Such
+a bucket is dealt again: its runs are cut into shorter ones, whose windows have
+more text in common, and the same rules settle these, up to single windows.
 """
 
 from __future__ import annotations
@@ -27,12 +31,12 @@ from loanlens.llm.common import read_table, stored, text_bytes
 from loanlens.llm.suffixes import repeated_windows
 
 WINDOW_BYTES = 400
-ANCHOR_REACH = 300  # an anchor lies within so many bytes from the start of its window
+PASSAGE_BYTES = 250  # a passage of fifty words, of four letters and a space each
 GRAM = 8
-SLICE_WINDOWS = 1 << 20
-BLOCK_BYTES = 1 << 20
-# Distinct runs that one task sorts together; larger groups are decided window by window.
-LARGEST_GROUP = 3000
+SLICE_WINDOWS = 1 << 18
+BLOCK_BYTES = 1 << 18  # text that one task sorts at a time, in whole buckets
+BUCKET_BYTES = 1 << 18  # larger buckets are dealt again, by so many times more of their text:
+FINER = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,55 +72,101 @@ def _keys(text: Column) -> list[Column]:
     return [F.xxhash64("doc_id").alias("k1"), F.xxhash64(text).alias("k2")]
 
 
+def _hashes(text: memoryview, core: slice, whole: slice) -> tuple[int, int]:
+    """Hashes of the text that all windows of a run share and of all its text, 128 bits together."""
+    return xxhash.xxh3_64_intdigest(text[core]), xxhash.xxh3_64_intdigest(text[whole], seed=1)
+
+
+def _signed(hashes: list[int]) -> pa.Array:
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
+
+
 def _runs(docs: DataFrame, length: int, reach: int) -> DataFrame:
-    """``(k1, k2, start, windows, core, whole)``: hashes of the text after the anchor and of all the run's text."""
+    """``(k1, k2, start, windows, lead, core, whole)``; ``lead`` is the distance from the start to the anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, start, count, core, whole = [], [], [], [], []
+            rows, hashes = [], []
             for i, value in enumerate(batch.column(2)):
                 text = value.as_py()
                 view = memoryview(text)
                 for a, n, p in runs(text, length, reach):
-                    doc.append(i)
-                    start.append(a)
-                    count.append(n)
-                    core.append(xxhash.xxh3_64_intdigest(view[p : p + length + 1 - reach]))
-                    whole.append(xxhash.xxh3_128_digest(view[a : a + n - 1 + length]))
-            at = pa.array(doc, pa.int32())
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "k1": batch.column(0).take(at),
-                    "k2": batch.column(1).take(at),
-                    "start": pa.array(start, pa.int64()),
-                    "windows": pa.array(count, pa.int32()),
-                    "core": pa.array(np.array(core, np.uint64).view(np.int64)),
-                    "whole": pa.array(whole, pa.binary()),
-                }
-            )
+                    rows.append((i, a, n, p - a))
+                    hashes.append(_hashes(view, slice(p, p + length + 1 - reach), slice(a, a + n - 1 + length)))
+            doc, start, count, lead = np.array(rows, np.int64).reshape(-1, 4).T
+            core, whole = zip(*hashes, strict=True) if hashes else ([], [])
+            at = pa.array(doc)
+            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(start), pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*columns, _signed(core), _signed(whole)], names=["k1", "k2", "start", "windows", "lead", "core", "whole"])
 
     texts = docs.select(*_keys(F.col("text")), text_bytes("text").alias("text")).where(F.octet_length("text") >= length)
-    return texts.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, windows int, core bigint, whole binary")
+    return texts.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, windows int, lead int, core bigint, whole bigint")
+
+
+def _settled(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the runs that hold nothing but repeated windows, and one run for each text that may hold some."""
+    cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    cores = cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"))
+    # Read back from a table, a core with very many runs can be split over tasks in the join.
+    shared = stored(found.join(stored(cores, "shared-cores"), "core"), "shared-runs")
+    mixed = shared.where("mixed").drop("mixed")
+    copied = stored(mixed.groupBy("core", "whole").count().where("count > 1").select("core", "whole"), "copied-runs")
+    span = ["k1", "k2", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")]
+    spans = shared.where("not mixed").select(*span).unionByName(mixed.join(copied, ["core", "whole"]).select(*span))
+    return stored(spans, "copied-spans"), mixed.dropDuplicates(["core", "whole"])
 
 
 def _cut(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The text of the ``wanted(k1, k2, start, windows, core, ...)`` runs."""
+    """The ``wanted(k1, k2, start, windows, lead, core)`` runs with their ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text, pieces = batch.column(2)[i].as_py(), batch.column(3)[i].values
-                starts, counts = pieces.field("start"), pieces.field("windows")
-                cuts = [text[a : a + n - 1 + length] for a, n in zip(starts.to_pylist(), counts.to_pylist(), strict=True)]
+                own = [pieces.field(c) for c in ("start", "windows", "lead", "core")]
+                cuts = [text[a : a + n - 1 + length] for a, n in zip(own[0].to_pylist(), own[1].to_pylist(), strict=True)]
                 same = pa.array(np.full(len(cuts), i, np.int32))
-                columns = [batch.column(0).take(same), batch.column(1).take(same), starts, pieces.field("core"), pieces.field("large")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(cuts, pa.binary())], names=["k1", "k2", "start", "core", "large", "text"])
+                columns = [batch.column(0).take(same), batch.column(1).take(same), *own, pa.array(cuts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["k1", "k2", "start", "windows", "lead", "core", "text"])
 
-    lists = wanted.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "windows", "core", "large")).alias("pieces"))
+    lists = wanted.groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "windows", "lead", "core")).alias("pieces"))
     texts = docs.select(*_keys(F.col("text")), text_bytes("text").alias("text")).join(lists, ["k1", "k2"])
     # Documents that share id and text are the same one here.
     texts = texts.select("k1", "k2", "text", "pieces")
-    return texts.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, core bigint, large boolean, text binary").dropDuplicates(["k1", "k2", "start"])
+    cut = texts.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, windows int, lead int, core bigint, text binary")
+    return cut.dropDuplicates(["k1", "k2", "start"])
+
+
+def _finer(pieces: DataFrame, length: int, reach: int) -> DataFrame:
+    """The runs cut into shorter ones, of windows whose distances to their anchor differ by less than ``reach``."""
+    names = ["k1", "k2", "start", "windows", "lead", "core", "whole", "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for k1, k2, start, windows, lead, text in zip(*(batch.column(k).to_pylist() for k in range(6)), strict=True):
+                view, first = memoryview(text), 0
+                while first < windows:
+                    own = lead - first  # distance to the anchor
+                    nearest = own // reach * reach
+                    count = min(own - nearest + 1, windows - first)
+                    whole = slice(first, first + count - 1 + length)
+                    hashes = _hashes(view, slice(lead - nearest, lead - nearest - reach + 1 + length), whole)
+                    rows.append((k1, k2, start + first, count, own, *hashes, text[whole]))
+                    first += count
+                if len(rows) > 5000:
+                    yield table(rows)
+                    rows = []
+            if rows:
+                yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        k1, k2, start, count, lead, core, whole, text = zip(*rows, strict=True)
+        columns = [pa.array(c, t) for c, t in ((k1, pa.int64()), (k2, pa.int64()), (start, pa.int64()), (count, pa.int32()), (lead, pa.int32()))]
+        return pa.RecordBatch.from_arrays([*columns, _signed(core), _signed(whole), pa.array(text, pa.binary())], names=names)
+
+    pieces = pieces.select("k1", "k2", "start", "windows", "lead", "text")
+    return pieces.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, windows int, lead int, core bigint, whole bigint, text binary")
 
 
 _SPANS = StructType([StructField(c, LongType()) for c in ("k1", "k2", "start", "end")])
@@ -157,43 +207,20 @@ def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
     return grouped.mapInArrow(run, _SPANS)
 
 
-def _counted_spans(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for groups too large for one task: windows are counted by a hash of their text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k1, k2, start, text in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
-                view, n = memoryview(text), len(text) - length + 1
-                hashes = [xxhash.xxh3_128_digest(view[i : i + length]) for i in range(n)]
-                columns = [np.full(n, k1), np.full(n, k2), start + np.arange(n), pa.array(hashes, pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["k1", "k2", "start", "hash"])
-
-    windows = pieces.select("k1", "k2", "start", "text").mapInArrow(run, "k1 bigint, k2 bigint, start bigint, hash binary")
-    often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return windows.join(often, "hash").select("k1", "k2", "start", (F.col("start") + length).alias("end"))
-
-
-def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES, reach: int = ANCHOR_REACH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     """``(k1, k2, start, end)``: spans of bytes of ``docs(doc_id, text)`` that repeated windows cover; they may overlap."""
-    found = stored(_runs(docs, length, reach), "runs")
-    cores = found.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    cores = cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed"))
-    # Read back from a table, a core with very many runs can be split over tasks in the join.
-    cores = stored(cores, "shared-cores")
-    shared = stored(found.join(cores, "core"), "shared-runs")
-    span = ["k1", "k2", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end")]
-    plain = shared.where("not mixed").select(*span)
-    mixed = shared.where("mixed")
-    # One run stands for all with the same text.
-    first = F.min(F.struct("k1", "k2", "start", "windows")).alias("first")
-    texts = stored(mixed.groupBy("core", "whole").agg(F.count("*").alias("n"), first), "run-classes")
-    copied = mixed.join(texts.where("n > 1").select("core", "whole"), ["core", "whole"]).select(*span)
-    large = texts.groupBy("core").count().where(F.col("count") > LARGEST_GROUP).select("core", F.lit(True).alias("large"))
-    wanted = texts.select("core", "first.*").join(large, "core", "left").fillna(False, "large")
+    reach = length * 3 // 4  # an anchor lies within so many bytes from the start of its window
+    spans, wanted = _settled(stored(_runs(docs, length, reach), "runs"), length)
     pieces = stored(_cut(docs, wanted, length), "run-texts")
-    sorted_out = _sorted_spans(pieces.where("not large"), length)
-    counted = _counted_spans(pieces.where("large"), length)
-    return plain.unionByName(copied).unionByName(sorted_out).unionByName(counted)
+    while True:
+        sizes = pieces.groupBy("core").agg(F.sum(F.octet_length("text")).alias("size"))
+        large = stored(sizes.where(F.col("size") > BUCKET_BYTES).select("core"), "large-buckets")
+        spans = spans.unionByName(_sorted_spans(pieces.join(large, "core", "left_anti"), length))
+        if large.isEmpty():
+            return spans
+        reach = -(-reach // FINER)
+        more, pieces = _settled(stored(_finer(pieces.join(large, "core", "left_semi"), length, reach), "finer-runs"), length)
+        spans, pieces = spans.unionByName(more), stored(pieces, "finer-texts")
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
