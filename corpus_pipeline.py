@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.llm.common import read_table, stored
 from loanlens.llm.mixing import mix_documents
 from loanlens.llm.packing import TOKENIZER_FILE, pack_documents
-from loanlens.llm.repeats import drop_repeats
+from loanlens.llm.repeats import PASSAGE_BYTES, drop_repeats
 from loanlens.llm.simhash import drop_near_duplicates
 from loanlens.llm.toxicity import drop_toxic
 
@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Passages that also stand elsewhere are cut out."""
-    return drop_repeats(docs)
+    """Passages of some fifty words and more that also stand elsewhere are cut out."""
+    return drop_repeats(docs, PASSAGE_BYTES)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
