@@ -9,6 +9,8 @@ row of the month is ever joined.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, StringType
@@ -19,6 +21,8 @@ from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_coded_type
 from loanlens.operators.valuation import with_fixed_fx_balance
 
 RATE = DecimalType(38, 2)
+# Sums in which amounts are taken back later are kept in decimals, so that nothing is left of them.
+EXACT = DecimalType(28, 8)
 
 
 def _fact_site(cfg: InflowConfig):
@@ -89,6 +93,23 @@ def current_cohort(
     )
 
 
+def overdue_facts(dpd_facts: DataFrame, cfg: InflowConfig) -> DataFrame:
+    """Facts of the window that say overdue, at the sites that use facts."""
+    window = F.col("snapshot_date").between(F.lit(cfg.start), F.lit(cfg.end))
+    return dpd_facts.filter(window & _fact_site(cfg) & (F.col("dpd") >= cfg.min_dpd))
+
+
+def overdue_snapshots(snapshots: DataFrame, fx_rates: DataFrame, cfg: InflowConfig) -> DataFrame:
+    """Overdue snapshot rows of the window at the other sites, with ``balance`` at the base-date rate."""
+    rows = snapshots.filter(
+        F.col("snapshot_date").between(F.lit(cfg.start), F.lit(cfg.end))
+        & ~_fact_site(cfg)
+        & (F.coalesce("dpd", F.lit(0)) >= cfg.min_dpd)
+        & F.col("deal_type_id").isin(list(cfg.scope.deal_types))
+    )
+    return with_fixed_fx_balance(rows, fx_rates, cfg.rate_date)
+
+
 def first_overdue(
     cohort: DataFrame,
     snapshots: DataFrame,
@@ -104,21 +125,14 @@ def first_overdue(
     of that day at the base-date rate. A later cure does not undo the entry.
     Columns: key, ``first_overdue_date``, ``base_balance``, ``entry_balance``.
     """
-    window = F.col("snapshot_date").between(F.lit(cfg.start), F.lit(cfg.end))
     fact_firsts = (
-        dpd_facts.filter(window & _fact_site(cfg) & (F.col("dpd") >= cfg.min_dpd))
+        overdue_facts(dpd_facts, cfg)
         .groupBy(*LOAN)
         .agg(F.min("snapshot_date").alias("first_overdue_date"))
         .withColumn("_entry", F.lit(None).cast(BALANCE))
         .withColumn("_from_fact", F.lit(True))
     )
-    overdue_rows = snapshots.filter(
-        window
-        & ~_fact_site(cfg)
-        & (F.coalesce("dpd", F.lit(0)) >= cfg.min_dpd)
-        & F.col("deal_type_id").isin(list(cfg.scope.deal_types))
-    )
-    valued = with_fixed_fx_balance(overdue_rows, fx_rates, cfg.rate_date)
+    valued = overdue_snapshots(snapshots, fx_rates, cfg)
     snap_firsts = (
         valued.groupBy(*LOAN)
         .agg(F.min(F.struct("snapshot_date", "balance")).alias("_first"))
@@ -253,6 +267,74 @@ def inflow_by_day(cohort: DataFrame, exposures: DataFrame, cfg: InflowConfig) ->
     ).orderBy("day")
 
 
+def load_day(loaded_at: str = "loaded_at"):
+    """The UTC day of a load time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(loaded_at) / 86_400).cast("int"))
+
+
+def inflow_revisions(
+    snapshots: DataFrame,
+    dpd_facts: DataFrame,
+    fx_rates: DataFrame,
+    commercial_types: DataFrame,
+    cfg: InflowConfig,
+    last_day: date,
+) -> DataFrame:
+    """The inflow rate as it was known at the end of each day, from the window's start to ``last_day``.
+
+    A snapshot row is known from the day it was loaded, a fact from the day
+    after its date. A row matters only on the day it brings a loan into the
+    cohort, or gives it an earlier first overdue day than known before. Those
+    changes are summed by day, and running totals over the days give every
+    day's result: the tables are read once, however many days are asked for.
+    """
+    cohort = current_loans(snapshots, dpd_facts, fx_rates, commercial_types, cfg).select(
+        *LOAN, F.col("balance").alias("base_balance"), load_day().alias("_joined")
+    )
+    entries = overdue_snapshots(snapshots, fx_rates, cfg).select(*LOAN, load_day().alias("_known"), "snapshot_date", "balance", F.lit(False).alias("_fact"))
+    facts = overdue_facts(dpd_facts, cfg).select(
+        *LOAN, F.date_add("snapshot_date", 1).alias("_known"), "snapshot_date", F.lit(None).cast(BALANCE).alias("balance"), F.lit(True).alias("_fact")
+    )
+    entries = entries.unionByName(facts).groupBy(*LOAN, "_known").agg(F.min(F.struct("snapshot_date", "balance", "_fact")).alias("_first"))
+
+    by_load = Window.partitionBy(*LOAN).orderBy("_known")
+    earlier = F.min("_first.snapshot_date").over(by_load.rowsBetween(Window.unboundedPreceding, -1))
+    entries = entries.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull() | (F.col("_first.snapshot_date") < F.col("_earlier")))
+    # An entry holds until a row loaded later shows an earlier one.
+    entries = entries.withColumn("_until", F.lead("_known").over(by_load)).join(cohort, LOAN)
+    amount = F.when(F.col("_first._fact"), F.col("base_balance")).otherwise(F.col("_first.balance"))
+
+    def change(day, sign: int, balance=None, entry=None):
+        nothing = F.lit(None).cast(EXACT)
+        counts = [(F.lit(0) if value is None else F.when(value.isNotNull(), sign).otherwise(0)) for value in (balance, entry)]
+        return F.struct(
+            F.greatest(day, F.lit(cfg.start)).alias("as_of"),
+            (nothing if balance is None else balance.cast(EXACT)).alias("_den"),
+            counts[0].alias("_dens"),
+            (nothing if entry is None else (entry * sign).cast(EXACT)).alias("_num"),
+            counts[1].alias("_nums"),
+            F.lit(0 if entry is None else sign).alias("_loans"),
+        )
+
+    begin, end = F.greatest("_known", "_joined"), F.greatest("_until", "_joined")
+    ended = F.when(F.col("_until").isNotNull(), F.array(change(end, -1, entry=amount)))
+    changes = entries.select(F.inline(F.concat(F.array(change(begin, 1, entry=amount)), F.coalesce(ended, F.array()))))
+    changes = changes.unionByName(cohort.select(F.inline(F.array(change(F.col("_joined"), 1, balance=F.col("base_balance"))))))
+    names = ("_den", "_dens", "_num", "_nums", "_loans")
+    daily = changes.groupBy("as_of").agg(*[F.sum(c).alias(c) for c in names])
+    days = snapshots.sparkSession.range(1).select(F.explode(F.sequence(F.lit(cfg.start), F.lit(last_day))).alias("as_of"))
+    so_far = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.join(daily, "as_of", "left").select("as_of", *[F.sum(c).over(so_far).alias(c) for c in names])
+    denominator, numerator = (F.when(F.col(n) > 0, F.col(c)).cast(BALANCE) for n, c in (("_dens", "_den"), ("_nums", "_num")))
+    return totals.select(
+        "as_of",
+        F.coalesce("_loans", F.lit(0)).cast(LongType()).alias("entered_loans"),
+        denominator.alias("denominator"),
+        numerator.alias("numerator"),
+        rate_pct(numerator, denominator).alias("inflow_rate_pct"),
+    ).orderBy("as_of")
+
+
 def monthly_inflow_rates(
     snapshots: DataFrame,
     dpd_facts: DataFrame,

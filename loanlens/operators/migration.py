@@ -19,15 +19,15 @@ def with_product_group(df: DataFrame) -> DataFrame:
     )
 
 
-def label_migration(peaks: DataFrame, cfg: MigrationConfig) -> DataFrame:
+def label_migration(peaks: DataFrame, cfg: MigrationConfig, *kept: str) -> DataFrame:
     """Turn per-loan peak entries into report rows, sorted by loan.
 
     ``peaks`` carries the loan's ``loan_type_name`` and ``counterparty_type``.
     Balances become ``round(coalesce(x, 0), 2)`` half away from zero; the
-    status compares the first two periods' peaks.
+    status compares the first two periods' peaks. ``kept`` names further columns to return.
     """
     rows = with_product_group(peaks)
-    cols = [F.col("deal_id"), F.col("site_id"), F.col("product_group")]
+    cols = [*map(F.col, kept), F.col("deal_id"), F.col("site_id"), F.col("product_group")]
     for p in cfg.periods:
         cols += [
             F.col(f"{p.name}_threshold"),

@@ -24,7 +24,8 @@ from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope, with_counterparty
 from loanlens.operators.valuation import with_daily_fx_balance
 
 SEED, BOTH, SNAPSHOT, FACT = "seed", "both", "snapshot", "fact"
-
+# A period's peak entry: the highest threshold first, then the earliest day.
+PEAK_TYPE = f"struct<threshold:int,_earliest:int,entry_date:date,entry_dpd:int,entry_balance:{BALANCE.simpleString()}>"
 
 
 def by_day():
@@ -128,6 +129,33 @@ def merged_loan_days(
     )
 
 
+def reconciled(days: DataFrame, cfg: MigrationConfig) -> DataFrame:
+    """Merged loan-days with one ``dpd``, its ``source`` and the day's own ``balance``; see :func:`build_panel`."""
+    seed = _is_seed(cfg)
+    dpd = (
+        F.when(seed, F.coalesce("fact_dpd", "snapshot_dpd", F.lit(0)))
+        .when(F.col("fact_dpd").isNotNull(), F.col("fact_dpd"))
+        .when(F.col("is_snapshot"), F.coalesce("snapshot_dpd", F.lit(0)))
+    )
+    source = (
+        F.when(seed, F.lit(SEED))
+        .when(F.col("is_snapshot") & F.col("is_fact"), F.lit(BOTH))
+        .when(F.col("is_snapshot"), F.lit(SNAPSHOT))
+        .otherwise(F.lit(FACT))
+    )
+    balance = F.when(seed | ~F.col("is_snapshot"), F.lit(None).cast(BALANCE)).when(
+        F.col("snapshot_date") < F.lit(cfg.cutover), F.col("legacy_balance")
+    ).otherwise(F.col("snapshot_balance"))
+    return days.select(
+        *LOAN_DAY,
+        dpd.cast(IntegerType()).alias("dpd"),
+        source.alias("source"),
+        balance.alias("balance"),
+        (~seed & F.col("is_snapshot")).alias("is_window_snapshot"),
+        F.col("counterparty_id"),
+    )
+
+
 def build_panel(
     snapshots: DataFrame,
     dpd_facts: DataFrame,
@@ -161,28 +189,7 @@ def build_panel(
         | (~seed & F.col("is_snapshot"))
         | (~seed & F.col("is_fact") & F.col("loan_in_scope"))
     )
-    dpd = (
-        F.when(seed, F.coalesce("fact_dpd", "snapshot_dpd", F.lit(0)))
-        .when(F.col("fact_dpd").isNotNull(), F.col("fact_dpd"))
-        .when(F.col("is_snapshot"), F.coalesce("snapshot_dpd", F.lit(0)))
-    )
-    source = (
-        F.when(seed, F.lit(SEED))
-        .when(F.col("is_snapshot") & F.col("is_fact"), F.lit(BOTH))
-        .when(F.col("is_snapshot"), F.lit(SNAPSHOT))
-        .otherwise(F.lit(FACT))
-    )
-    balance = F.when(seed | ~F.col("is_snapshot"), F.lit(None).cast(BALANCE)).when(
-        F.col("snapshot_date") < F.lit(cfg.cutover), F.col("legacy_balance")
-    ).otherwise(F.col("snapshot_balance"))
-    rows = scoped.select(
-        *LOAN_DAY,
-        dpd.cast(IntegerType()).alias("dpd"),
-        source.alias("source"),
-        balance.alias("balance"),
-        (~seed & F.col("is_snapshot")).alias("is_window_snapshot"),
-        F.col("counterparty_id"),
-    )
+    rows = reconciled(scoped, cfg)
     return rows.select(
         "*",
         F.lag("dpd").over(by_day()).alias("prev_dpd"),
@@ -223,7 +230,8 @@ def _latest_type() -> Column:
     return F.max(F.when(known, F.struct("_last_day", "_type")))["_type"]
 
 
-def _named(loans: DataFrame, loan_request_dim: DataFrame) -> DataFrame:
+def named(loans: DataFrame, loan_request_dim: DataFrame) -> DataFrame:
+    """Add ``loan_type_name`` to loans that have in-scope days in the window (``_has_days``)."""
     names = loan_request_dim.select("deal_id", F.col("loan_type_name").alias("_name"))
     return loans.join(names, "deal_id", "left").withColumn(
         "loan_type_name", F.when(F.col("_has_days") == 1, F.col("_name"))
@@ -245,7 +253,7 @@ def latest_attributes(
     loans = typed.groupBy(*LOAN).agg(
         F.max("_has_days").alias("_has_days"), _latest_type().alias("counterparty_type")
     )
-    return _named(loans, loan_request_dim).select(*LOAN, "loan_type_name", "counterparty_type")
+    return named(loans, loan_request_dim).select(*LOAN, "loan_type_name", "counterparty_type")
 
 
 def scoped_dpd_facts(
@@ -327,10 +335,10 @@ def peak_entry_pivot(entries: DataFrame, cfg: MigrationConfig) -> DataFrame:
         )
         aggs.append(peak.alias(p.name))
     pivot = entries.groupBy(*LOAN).agg(*aggs)
-    return pivot.select(*LOAN, *_period_columns(cfg))
+    return pivot.select(*LOAN, *period_columns(cfg))
 
 
-def _period_columns(cfg: MigrationConfig) -> list[Column]:
+def period_columns(cfg: MigrationConfig) -> list[Column]:
     cols = []
     for p in cfg.periods:
         cols += [
@@ -391,7 +399,7 @@ def peak_entries_by_loan(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
     aggregate on the panel's own partitioning, with no explode.
     """
     pivot = _window_rows(panel, cfg).groupBy(*LOAN).agg(*_peak_aggregates(cfg))
-    return pivot.filter(_entered(cfg)).select(*LOAN, *_period_columns(cfg))
+    return pivot.filter(_entered(cfg)).select(*LOAN, *period_columns(cfg))
 
 
 def peaks_with_attributes(
@@ -411,5 +419,4 @@ def peaks_with_attributes(
         _latest_type().alias("counterparty_type"),
         *_peak_aggregates(cfg, combine=True),
     ).filter(_entered(cfg))
-    named = _named(loans, loan_request_dim)
-    return named.select(*LOAN, *_period_columns(cfg), "loan_type_name", "counterparty_type")
+    return named(loans, loan_request_dim).select(*LOAN, *period_columns(cfg), "loan_type_name", "counterparty_type")

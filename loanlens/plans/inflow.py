@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from loanlens.config import InflowConfig
 from loanlens.operators import inflow as inf
+from loanlens.operators.intervals import rate_intervals
 from loanlens.operators.scope import LOAN
 from loanlens.session import run_folder, work_dir
 from loanlens.sources.keyed_table import write_partitions
@@ -83,6 +84,15 @@ def inflow_rate(spark: SparkSession, root: str, cfg: InflowConfig | None = None)
     return totals.select(_double("denominator"), _double("numerator"), "inflow_rate_pct")
 
 
+def inflow_rate_revisions(
+    spark: SparkSession, root: str, cfg: InflowConfig | None = None, last_day: date = date(2026, 6, 15)
+) -> DataFrame:
+    """The inflow rate as it could be known at the end of each day, to see when a published figure settled."""
+    t, cfg = LoanTables(spark, root), _cfg(cfg)
+    revisions = inf.inflow_revisions(t.snapshots, t.dpd_facts, t.small("fx_rates"), t.small("commercial_types"), cfg, last_day)
+    return revisions.select("as_of", "entered_loans", _double("denominator"), _double("numerator"), "inflow_rate_pct")
+
+
 def build_inflow_report(spark: SparkSession, root: str, cfg: InflowConfig | None = None) -> DataFrame:
     """Newly overdue loans of the window plus a total row, as a DataFrame."""
     t, cfg = LoanTables(spark, root), _cfg(cfg)
@@ -116,6 +126,8 @@ def inflow_report_archive(
     work folder. Running a base date again replaces its rows whole and leaves
     those of other months alone.
     """
+    if not base_dates:
+        raise ValueError("at least one base date is needed")
     target = path or run_folder(spark, "inflow-archive")
     for base in base_dates:
         report = build_inflow_report(spark, root, InflowConfig.for_month(base + timedelta(days=1)))
@@ -133,6 +145,24 @@ def inflow_by_site(spark: SparkSession, root: str, cfg: InflowConfig | None = No
     return _breakdown(spark, root, "site_id", cfg)
 
 
+def inflow_rate_interval(spark: SparkSession, root: str, cfg: InflowConfig | None = None) -> DataFrame:
+    """Inflow rate per site and, with a null site, overall, with the 95 % interval that resampled loans give."""
+    t, cfg = LoanTables(spark, root), _cfg(cfg)
+    cohort, exposures = cohort_and_exposures(t, cfg)
+    by_site = inf.inflow_breakdown(cohort, exposures, "site_id")
+    overall = inf.inflow_breakdown(cohort.withColumn("site", F.lit(None).cast("int")), exposures, "site").withColumnRenamed("site", "site_id")
+    # Without any loan there is still a row for all sites.
+    overall = overall.unionByName(spark.range(1).select(F.lit(0).alias("loans")), allowMissingColumns=True)
+    overall = overall.orderBy(F.desc("loans")).limit(1).fillna(0, ["overdue_loans"])
+    loans = cohort.join(exposures.select(*LOAN, "entry_balance"), LOAN, "left")
+    ends = rate_intervals(loans, "site_id", LOAN, "entry_balance", "base_balance").withColumnRenamed("site_id", "_site")
+    rates = by_site.unionByName(overall).join(ends, F.col("site_id").eqNullSafe(F.col("_site")), "left")
+    known = F.col("rate_pct").isNotNull()
+    return rates.select(
+        "site_id", "loans", "overdue_loans", "rate_pct", F.when(known, F.col("rate_low")).alias("rate_low"), F.when(known, F.col("rate_high")).alias("rate_high")
+    )
+
+
 def inflow_by_product(spark: SparkSession, root: str, cfg: InflowConfig | None = None) -> DataFrame:
     """Inflow rate per loan-type name."""
     return _breakdown(spark, root, "loan_type_name", cfg)

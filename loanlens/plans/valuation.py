@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanlens.config import MigrationConfig, Scope
-from loanlens.functions.labels import counterparty_type_text, product_group as group_of
+from loanlens.functions.labels import product_group as group_of
 from loanlens.operators import scope as scp
 from loanlens.operators import valuation as val
 from loanlens.operators.scope import LOAN, LOAN_DAY
@@ -91,22 +91,18 @@ def hybrid_principal(spark: SparkSession, root: str, cutover: date | None = None
 
 
 def product_group(spark: SparkSession, root: str) -> DataFrame:
-    """Product group of every loan, from its loan-type name and latest borrower's type.
+    """Product group of every loan, from its loan-type name and its latest known borrower type.
 
-    The borrower is that of the loan's latest-dated snapshot row; the
-    counterparty lookup runs on one row per loan.
+    A later row whose borrower is missing, unknown or without a type does not
+    erase the type of an earlier one. The counterparty lookup runs on one row
+    per loan and borrower.
     """
     t = LoanTables(spark, root)
-    latest = t.snapshots.groupBy(*LOAN).agg(
-        F.max(F.struct("snapshot_date", "counterparty_id"))["counterparty_id"].alias("counterparty_id")
-    )
-    types = t.counterparties.select(
-        "counterparty_id",
-        "site_id",
-        counterparty_type_text(F.col("counterparty_type_id")).alias("counterparty_type"),
-    )
-    names = t.loan_request_dim.select("deal_id", "loan_type_name")
-    loans = latest.join(types, ["counterparty_id", "site_id"], "left").join(names, "deal_id", "left")
+    borrowers = t.snapshots.groupBy(*LOAN, "counterparty_id").agg(F.max("snapshot_date").alias("_last_day"))
+    typed = scp.with_counterparty_type(borrowers, t.counterparties)
+    known = F.when(F.col("counterparty_type").isNotNull(), F.struct("_last_day", "counterparty_type"))
+    latest = typed.groupBy(*LOAN).agg(F.max(known)["counterparty_type"].alias("counterparty_type"))
+    loans = latest.join(t.loan_request_dim.select("deal_id", "loan_type_name"), "deal_id", "left")
     return loans.select(
         *LOAN,
         "loan_type_name",
@@ -150,12 +146,15 @@ FROM (SELECT DISTINCT * FROM snapshots) s
 LEFT JOIN fx_rates r ON r.snapshot_date = s.snapshot_date AND r.currency_id = s.currency_id AND r.rate IS NOT NULL
 LEFT JOIN legacy_balances l ON l.deal_id = s.deal_id AND l.site_id = s.site_id AND l.snapshot_date = s.snapshot_date"""
 
-PRODUCT_GROUP_SQL = f"""WITH latest AS (
-    SELECT deal_id, site_id, arg_max({{'c': counterparty_id}}, snapshot_date).c AS counterparty_id
-    FROM snapshots GROUP BY deal_id, site_id
+PRODUCT_GROUP_SQL = f"""WITH typed AS (
+    SELECT s.deal_id, s.site_id,
+           arg_max(CAST(c.counterparty_type_id AS VARCHAR), s.snapshot_date)
+               FILTER (WHERE c.counterparty_type_id IS NOT NULL) AS counterparty_type
+    FROM snapshots s
+    LEFT JOIN counterparties c ON c.counterparty_id = s.counterparty_id AND c.site_id = s.site_id
+    GROUP BY s.deal_id, s.site_id
 )
-SELECT l.deal_id, l.site_id, d.loan_type_name, CAST(c.counterparty_type_id AS VARCHAR) AS counterparty_type,
-       {product_group_sql('d.loan_type_name', 'CAST(c.counterparty_type_id AS VARCHAR)')} AS product_group
-FROM latest l
-LEFT JOIN loan_request_dim d ON d.deal_id = l.deal_id
-LEFT JOIN counterparties c ON c.counterparty_id = l.counterparty_id AND c.site_id = l.site_id"""
+SELECT t.deal_id, t.site_id, d.loan_type_name, t.counterparty_type,
+       {product_group_sql('d.loan_type_name', 't.counterparty_type')} AS product_group
+FROM typed t
+LEFT JOIN loan_request_dim d ON d.deal_id = t.deal_id"""

@@ -26,6 +26,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def partition_values(spark: SparkSession, path: str) -> list[str]:
+    """The partition values of the table at ``path``, sorted as text; none if there is no table."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "*=*"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getName().split("=", 1)[1] for f in found or [])
+
+
 def replace_keys(
     spark: SparkSession,
     path: str,
