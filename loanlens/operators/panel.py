@@ -284,11 +284,12 @@ def opening_state(
     )
 
 
-def threshold_crossings(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
+def threshold_crossings(panel: DataFrame, cfg: MigrationConfig, *kept: str) -> DataFrame:
     """One row per window panel row and threshold ``t`` with ``prev < t <= dpd``.
 
     A missing previous value counts as 0, so a loan first seen overdue enters
     every threshold up to its dpd; seed rows and missing dpd emit nothing.
+    ``kept`` names further columns of the panel row to return.
     """
     prev = F.coalesce(F.col("prev_dpd"), F.lit(0))
     rows = panel.filter(_in_window(cfg)).select(
@@ -296,6 +297,7 @@ def threshold_crossings(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
         F.explode(crossed_thresholds(prev, F.col("dpd"), cfg.thresholds)).alias("threshold"),
         "dpd",
         "filled_balance",
+        *kept,
     )
     return rows.filter(F.col("threshold").isNotNull())
 

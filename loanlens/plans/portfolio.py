@@ -25,6 +25,7 @@ from loanlens.plans.sql_common import (
     legacy_balance_sql,
     product_group_sql,
 )
+from loanlens.session import work_dir
 from loanlens.sources.tables import LoanTables, collapse_copies
 
 REPORT_DAY = date(2026, 5, 26)
@@ -78,14 +79,14 @@ def _month_end_rows(t: LoanTables, days: tuple[date, ...]) -> DataFrame:
     return rows.withColumn("bucket", dpd_bucket(F.col("dpd"), DEFAULT_THRESHOLDS))
 
 
+def _grouped_month_end_rows(t: LoanTables, days: tuple[date, ...]) -> DataFrame:
+    rows = with_counterparty_type(with_request_type(_month_end_rows(t, days), t.loan_request_dim), t.counterparties)
+    return rows.withColumn("product_group", product_group(F.col("request_type_name"), F.col("counterparty_type")))
+
+
 def month_end_bucket_balance(spark: SparkSession, root: str, days: tuple[date, ...] = MONTH_ENDS) -> DataFrame:
     """Month-end in-scope balance per product group and dpd bucket."""
-    t = LoanTables(spark, root)
-    rows = with_counterparty_type(with_request_type(_month_end_rows(t, days), t.loan_request_dim), t.counterparties)
-    grouped = rows.withColumn(
-        "product_group", product_group(F.col("request_type_name"), F.col("counterparty_type"))
-    )
-    return grouped.groupBy(
+    return _grouped_month_end_rows(LoanTables(spark, root), days).groupBy(
         F.col("snapshot_date").alias("month_end"), "product_group", "bucket"
     ).agg(
         F.count(F.lit(1)).alias("loans"),
@@ -93,6 +94,47 @@ def month_end_bucket_balance(spark: SparkSession, root: str, days: tuple[date, .
     )
 
 
+def expected_default_balance(
+    spark: SparkSession, root: str, days: tuple[date, ...] = MONTH_ENDS, months: int = 12
+) -> DataFrame:
+    """How much of the balance on the last of ``days`` will be 91+ days overdue within ``months``, for provisions.
+
+    Balances move between buckets in the monthly shares seen between the given
+    month ends, by product group; 91+ is never left. Spark reduces all rows to
+    those shares, at most 25 for each product group, and only they reach the
+    driver, where they are applied month by month.
+    """
+    t, default = LoanTables(spark, root), "91+"
+    bucket = F.when(F.col("dpd") > 90, F.lit(default)).otherwise(F.col("bucket"))
+    rows = _grouped_month_end_rows(t, days).withColumn("bucket", bucket)
+    work_dir(spark)
+    rows = rows.select(*LOAN, "snapshot_date", "product_group", "bucket", "balance").checkpoint(eager=True)
+    by_month = Window.partitionBy(*LOAN).orderBy("snapshot_date")
+    following = F.create_map(*[F.lit(day) for pair in zip(days, days[1:], strict=False) for day in pair])
+    later = F.lead(F.struct("snapshot_date", "bucket")).over(by_month)
+    pairs = rows.withColumn("_later", later).filter(F.col("_later.snapshot_date") == following[F.col("snapshot_date")])
+    moved = pairs.groupBy("product_group", "bucket", F.col("_later.bucket").alias("to_bucket")).agg(pf.sum_or_zero(F.col("balance")).alias("moved"))
+    shares: dict[tuple, dict[str, float]] = {}
+    for r in moved.collect():
+        shares.setdefault((r.product_group, r.bucket), {})[r.to_bucket] = float(r.moved)
+    held = rows.filter(F.col("snapshot_date") == F.lit(days[-1])).groupBy("product_group", "bucket").agg(
+        F.count(F.lit(1)).alias("loans"), pf.sum_or_zero(F.col("balance")).cast(DoubleType()).alias("balance")
+    )
+    groups, names = {group for group, _ in shares}, ["0", "1-30", "31-60", "61-90", default]
+    reached = {(group, name): float(name == default) for group in groups for name in names}
+    for _ in range(months):
+        after = dict(reached)
+        for (group, name), to in shares.items():
+            if name != default and sum(to.values()) > 0:
+                after[group, name] = sum(part * reached[group, b] for b, part in to.items()) / sum(to.values())
+        reached = after
+    known = spark.createDataFrame([(*key, share) for key, share in reached.items()], "product_group string, bucket string, _share double")
+    share = F.coalesce("_share", (F.col("bucket") == default).cast(DoubleType()))
+    return held.join(F.broadcast(known), ["product_group", "bucket"], "left").select(
+        "product_group", "bucket", "loans", "balance", share.alias("default_share"), (F.col("balance") * share).alias("expected_default")
+    )
+
+
 def month_end_roll_rates(
     spark: SparkSession, root: str, from_day: date = MONTH_ENDS[1], to_day: date = MONTH_ENDS[2]
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from loanlens.config import MigrationConfig, Scope
 from loanlens.functions.labels import commercial_type_label
-from loanlens.operators.quality import key_summary
+from loanlens.operators.quality import key_summary, site_delivery
 from loanlens.operators.scope import LOAN, LOAN_DAY
+from loanlens.operators.valuation import principal_daily_fx
 from loanlens.plans.sql_common import EXCLUDED_TEXT
-from loanlens.sources.tables import KEYS, SCHEMAS, LoanTables
+from loanlens.sources.tables import KEYS, SCHEMAS, LoanTables, collapse_copies
 
 KEY_CHECK_SCHEMA = StructType(
     [
@@ -50,6 +51,13 @@ def input_key_check(spark: SparkSession, root: str, fail_on_conflict: bool = Tru
     return spark.createDataFrame([tuple(r) for r in rows], KEY_CHECK_SCHEMA)
 
 
+def site_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """What each site failed to deliver on each day, before reports run: loans, their principal, and facts in their place."""
+    t = LoanTables(spark, root)
+    valued = collapse_copies(principal_daily_fx(t.snapshots, t.small("fx_rates")))
+    return site_delivery(valued, t.dpd_facts)
+
+
 def excluded_loans_audit(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
     """Rows and loans of the window by the first eligibility rule they fail."""
     t, cfg = LoanTables(spark, root), cfg or MigrationConfig()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanlens.config import InflowConfig, MigrationConfig, Scope
+from loanlens.functions.labels import migration_status
 from loanlens.operators import inflow as inf
 from loanlens.operators import panel as pnl
 from loanlens.operators.migration import MONEY_2
@@ -43,6 +44,40 @@ def cured_loans_check(spark: SparkSession, root: str, cfg: MigrationConfig | Non
     return sums.withColumn("confirmed_pct", inf.rate_pct(F.col("current_balance"), F.col("cured_balance")))
 
 
+def migration_false_entries(spark: SparkSession, root: str, cfg: MigrationConfig | None = None) -> DataFrame:
+    """Threshold entries that only arise from a gap or dip in the days past due, and each loan's status without them.
+
+    Days past due grow by one a day, so a crossing tells on which day the loan
+    reached the threshold. If that is before the loan's previous panel row, that
+    row's value was missing or too low, and the entry came earlier. One
+    aggregate over the crossings gives the peaks with and without such entries.
+    """
+    t, cfg = LoanTables(spark, root), cfg or MigrationConfig()
+    panel = panel_of(t, cfg).withColumn("_previous_day", F.lag("snapshot_date").over(pnl.by_day()))
+    reached = F.date_sub("snapshot_date", F.col("dpd") - F.col("threshold"))
+    crossings = pnl.threshold_crossings(panel, cfg, "_previous_day").withColumn("_false", F.coalesce(reached < F.col("_previous_day"), F.lit(False)))
+    entry = F.struct("threshold", -F.unix_date("snapshot_date"), F.col("filled_balance").alias("balance"))
+    kinds = {"": F.lit(True), "corrected_": ~F.col("_false")}
+    peaks = {
+        f"{kind}{p.name}": F.max(F.when(counts & F.col("snapshot_date").between(p.start, p.end), entry)) for kind, counts in kinds.items() for p in cfg.periods
+    }
+    loans = crossings.groupBy(*LOAN).agg(
+        F.count("*").alias("crossings"), F.count_if("_false").alias("false_crossings"), *[peak.alias(f"_{name}") for name, peak in peaks.items()]
+    )
+    first, second = (p.name for p in cfg.periods[:2])
+    columns = []
+    for kind in kinds:
+        before, after = F.col(f"_{kind}{first}"), F.col(f"_{kind}{second}")
+        status = migration_status(before["threshold"], after["threshold"], cfg.step)
+        columns += [
+            before["threshold"].alias(f"{kind}{first}_threshold"),
+            after["threshold"].alias(f"{kind}{second}_threshold"),
+            F.round(F.coalesce(before["balance"], F.lit(0)), 2).cast(MONEY_2).alias(f"{kind}{first}_balance"),
+            F.when(before.isNull() & after.isNull(), F.lit("none")).otherwise(status).alias(f"{kind}status"),
+        ]
+    return loans.filter(F.coalesce(f"_{first}", f"_{second}").isNotNull()).select(*LOAN, "crossings", "false_crossings", *columns)
+
+
 def newly_overdue_reconciliation(
     spark: SparkSession, root: str, inflow_cfg: InflowConfig | None = None, migration_cfg: MigrationConfig | None = None
 ) -> DataFrame:
