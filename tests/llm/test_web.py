@@ -71,6 +71,17 @@ def test_a_story_beside_article_cards_stays():
     assert htmltext.main_text("<p>Home<article>A story of some length</article>") == "A story of some length"
 
 
+def test_very_deep_and_very_wide_pages(spark):
+    deep = '<div class="c{c}">' * 5000 + "Story {n}" + "</div>" * 5000
+    rows = [(i, "http://h.example/", deep.replace("{n}", str(i)).replace("{c}", "ad" if i == 3 else "x"), None) for i in range(4)]
+    for i in range(4, 8):
+        parts = "".join(f"<{tag}>{k} of {i}</{tag}>" for k in range(5000) for tag in [("div", "section", "h2")[k * i % 3]])
+        rows.append((i, "http://i.example/", parts, None))
+    found = texts(spark, rows)
+    assert [found[i] for i in range(4)] == [f"Story {i}" for i in range(4)]
+    assert [found[i] for i in range(4, 8)] == ["\n".join(f"{k} of {i}" for k in range(5000)) for i in range(4, 8)]
+
+
 def test_copies_of_a_page_do_not_make_its_text_template(spark):
     page = "<article><p>Story {n}{more}</article>"
     rows = [(i, f"http://f.example/{i}", page.replace("{more}", "<ul><li>A list</ul>").replace("{n}", "0"), None) for i in range(9)]
