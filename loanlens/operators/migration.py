@@ -55,10 +55,12 @@ def migration_report(
     loan_request_dim: DataFrame,
     counterparties: DataFrame,
     cfg: MigrationConfig,
+    *kept: str,
 ) -> DataFrame:
     """Highest bucket each loan entered per period and how it moved between them.
 
-    One row per loan with at least one threshold entry in a period.
+    One row per loan with at least one threshold entry in a period. ``kept``
+    names further columns of :func:`peaks_with_attributes` to return.
     """
     panel = build_panel(snapshots, dpd_facts, legacy_balances, fx_rates, commercial_types, cfg)
-    return label_migration(peaks_with_attributes(panel, cfg, loan_request_dim, counterparties), cfg)
+    return label_migration(peaks_with_attributes(panel, cfg, loan_request_dim, counterparties), cfg, *kept)

@@ -407,18 +407,20 @@ def peak_entries_by_loan(panel: DataFrame, cfg: MigrationConfig) -> DataFrame:
 def peaks_with_attributes(
     panel: DataFrame, cfg: MigrationConfig, loan_request_dim: DataFrame, counterparties: DataFrame
 ) -> DataFrame:
-    """Per loan with an entry: period peaks plus latest loan-type name and counterparty type.
+    """Per loan with an entry: period peaks, latest loan-type name and counterparty type, and ``last_dpd``, the last known dpd.
 
-    One aggregate by loan and borrower on the panel's partitioning yields
-    both the partial peaks and the borrower's last in-scope day; after the
-    borrower-type lookup (at that small grain) a second aggregate by loan
-    combines them. The panel is therefore computed once.
+    One aggregate by loan and borrower on the panel's partitioning yields the
+    partial peaks, the borrower's last in-scope day and its last known dpd;
+    after the borrower-type lookup (at that small grain) a second aggregate by
+    loan combines them. The panel is therefore computed once.
     """
-    borrowers = _by_borrower(_window_rows(panel, cfg), _peak_aggregates(cfg))
+    known = F.max(F.when(F.col("dpd").isNotNull(), F.struct("snapshot_date", "dpd"))).alias("_known")
+    borrowers = _by_borrower(_window_rows(panel, cfg), [known, *_peak_aggregates(cfg)])
     typed = _with_type(borrowers, counterparties)
     loans = typed.groupBy(*LOAN).agg(
         F.max("_has_days").alias("_has_days"),
         _latest_type().alias("counterparty_type"),
+        F.max("_known")["dpd"].alias("last_dpd"),
         *_peak_aggregates(cfg, combine=True),
     ).filter(_entered(cfg))
-    return named(loans, loan_request_dim).select(*LOAN, *period_columns(cfg), "loan_type_name", "counterparty_type")
+    return named(loans, loan_request_dim).select(*LOAN, *period_columns(cfg), "loan_type_name", "counterparty_type", "last_dpd")

@@ -195,8 +195,8 @@ def migration_report(
     return spark.read.parquet(target).orderBy(F.asc_nulls_last("deal_id"), F.asc_nulls_last("site_id"))
 
 
-def build_migration_report(t: LoanTables, cfg: MigrationConfig | None = None) -> DataFrame:
-    """The loan-level migration report as a DataFrame sorted by loan."""
+def build_migration_report(t: LoanTables, cfg: MigrationConfig | None = None, *kept: str) -> DataFrame:
+    """The loan-level migration report as a DataFrame sorted by loan; ``kept`` as in the operator."""
     cfg = _cfg(cfg)
     return mig.migration_report(
         t.snapshots,
@@ -207,6 +207,7 @@ def build_migration_report(t: LoanTables, cfg: MigrationConfig | None = None) ->
         t.loan_request_dim,
         t.counterparties,
         cfg,
+        *kept,
     )
 
 

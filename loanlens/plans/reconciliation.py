@@ -16,7 +16,7 @@ from loanlens.operators.migration import MONEY_2
 from loanlens.operators.portfolio import sum_or_zero, with_fact_preferred_dpd
 from loanlens.operators.scope import LOAN, in_scope
 from loanlens.operators.valuation import with_daily_fx_balance
-from loanlens.plans.migration import build_migration_report, dpd_panel_of, panel_of
+from loanlens.plans.migration import build_migration_report, panel_of
 from loanlens.plans.portfolio import MONTH_ENDS
 from loanlens.session import work_dir
 from loanlens.sources.tables import LoanTables, collapse_copies
@@ -30,10 +30,8 @@ def cured_loans_check(spark: SparkSession, root: str, cfg: MigrationConfig | Non
     """
     t, cfg = LoanTables(spark, root), cfg or MigrationConfig()
     a = cfg.periods[0].name
-    known = dpd_panel_of(t, cfg).filter(F.col("dpd").isNotNull())
-    last = known.groupBy(*LOAN).agg(F.max_by("dpd", "snapshot_date").alias("_last_dpd"))
-    cured = build_migration_report(t, cfg).filter(F.col("status") == "cured").join(last, LOAN, "left")
-    current, balance = F.coalesce(F.col("_last_dpd") < 1, F.lit(False)), F.col(f"{a}_balance")
+    cured = build_migration_report(t, cfg, "last_dpd").filter(F.col("status") == "cured")
+    current, balance = F.col("last_dpd") < 1, F.col(f"{a}_balance")
     sums = cured.groupBy("product_group", f"{a}_bucket").agg(
         F.count(F.lit(1)).alias("cured_loans"),
         F.count_if(current).alias("current_loans"),

@@ -106,8 +106,3 @@ def persisted(batch: DataFrame, write) -> None:
     materialized = batch.checkpoint(eager=True)
     if not materialized.isEmpty():
         write(materialized)
-
-
-def bucket_of(*cols: str, buckets: int) -> F.Column:
-    """Stable hash bucket of a key, for partitioning keyed tables without a date."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")

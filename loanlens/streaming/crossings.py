@@ -1,51 +1,62 @@
 """Threshold-entry events kept up to date from the snapshot stream.
 
 Events are defined by snapshot-date order, not arrival order: a row that
-arrives late can add or remove events of the loan's later rows. Every arrived
-row is therefore kept, and the events of each loan that a batch touches are
-worked out anew from all of its rows, however late they come.
+arrives late can add or remove events of the loan's next row. The stream
+therefore keeps the days and dpd of each loan month as its state. A batch looks
+at the months that it has rows of, however late, and at nothing else. Only a
+month's first row depends on an earlier month, and its events are worked out
+when the result is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from loanlens.config import DEFAULT_THRESHOLDS
-from loanlens.operators.history import entries_history, known_dpd_rows
+from loanlens.functions.labels import crossed_thresholds
 from loanlens.operators.scope import LOAN, LOAN_DAY
-from loanlens.sources.keyed_table import append_rows, bucket_of, persisted, replace_keys
+from loanlens.sources.change_log import WHOLE_EVERY, add_changes, newest_rows
 
-# Hash buckets by loan of the arrived rows and the events; raise with the
-# number of loans so that each bucket stays a few hundred megabytes.
-LOAN_BUCKETS = 16
+LOAN_MONTH = [*LOAN, "month"]
+EVENT = "struct<snapshot_date:date,threshold:int,dpd:int,prev_dpd:int>"
 
 
-def update_events(
-    spark: SparkSession, batch: DataFrame, path: str, thresholds: Sequence[int], buckets: int
-) -> None:
-    """Add the batch's rows to ``<path>-arrived`` and replace the events of its loans at ``path``.
+def _events(row: Column, before: Column, thresholds: Sequence[int]) -> Column:
+    """The events of a row of ``snapshot_date`` and ``dpd`` whose previous row has the dpd ``before``."""
+    crossed = F.filter(crossed_thresholds(before, row["dpd"], thresholds), lambda t: t.isNotNull())
+    return F.transform(crossed, lambda t: F.struct(row["snapshot_date"], t, row["dpd"], before).cast(EVENT))
 
-    Both tables are partitioned by a hash bucket of the loan. A batch that is
-    replayed adds copies of rows, which count once, and gives the same events.
-    """
-    rows = known_dpd_rows(batch).withColumn("bucket", bucket_of(*LOAN, buckets=buckets))
-    append_rows(rows, f"{path}-arrived", "bucket")
-    loans = rows.select(*LOAN, "bucket").distinct()
-    touched = [r[0] for r in loans.select("bucket").distinct().collect()]
-    arrived = spark.read.parquet(f"{path}-arrived").filter(F.col("bucket").isin(touched))
-    history = known_dpd_rows(arrived.join(loans, [*LOAN, "bucket"], "left_semi"))
-    events = entries_history(history, thresholds).withColumn("bucket", bucket_of(*LOAN, buckets=buckets))
-    replace_keys(spark, path, events, list(LOAN), "bucket", replaced=loans)
 
+def month_events(snapshots: DataFrame, thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per loan and month: its ``first`` row, its ``last_dpd`` and the ``events`` of all rows but the first.
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event table, one row per loan, date and threshold."""
-    events = spark.read.parquet(path)
-    return events.select(*LOAN_DAY, F.col("threshold").cast(IntegerType()), "dpd", "prev_dpd")
+    Rows without a dpd are not part of the history. Copies count once; of rows
+    that differ on one day, that with the greatest dpd counts.
+    """
+    known = snapshots.filter(F.col("dpd").isNotNull())
+    months = known.groupBy(*LOAN, F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.array_sort(F.collect_set(F.struct("snapshot_date", "dpd"))).alias("_all")
+    )
+    last_of_day = F.filter("_all", lambda row, i: ~F.get("_all", i + 1)["snapshot_date"].eqNullSafe(row["snapshot_date"]))
+    days = months.withColumn("_days", last_of_day)
+    later = F.transform(
+        F.slice("_days", F.lit(2), F.size("_days")), lambda row, i: _events(row, F.get("_days", i)["dpd"], thresholds)
+    )
+    return days.select(
+        *LOAN_MONTH, F.get("_days", F.lit(0)).alias("first"), F.element_at("_days", -1)["dpd"].alias("last_dpd"), F.flatten(later).alias("events")
+    )
+
+
+def read_events(spark: SparkSession, path: str, thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The events stored at ``path``, one row per loan, date and threshold; ``thresholds`` are those of the stream."""
+    months = newest_rows(spark, path, LOAN_MONTH)
+    before = F.coalesce(F.lag("last_dpd").over(Window.partitionBy(*LOAN).orderBy("month")), F.lit(0))
+    events = F.concat(_events(F.col("first"), F.col("_before"), thresholds), F.col("events"))
+    rows = months.withColumn("_before", before).select(*LOAN, F.inline(events))
+    return rows.select(*LOAN_DAY, "threshold", "dpd", "prev_dpd")
 
 
 def start_crossing_events(
@@ -55,17 +66,17 @@ def start_crossing_events(
     checkpoint: str,
     trigger: dict | None = None,
     thresholds: Sequence[int] = DEFAULT_THRESHOLDS,
-    buckets: int = LOAN_BUCKETS,
+    whole_every: int = WHOLE_EVERY,
 ):
-    """Start the stream that keeps the event table at ``events_path`` current.
+    """Start the stream that keeps the events at ``events_path`` current; :func:`read_events` returns them.
 
-    Progress lives in ``checkpoint``, so a restarted query resumes after the
-    last committed batch. Rows without a dpd are not part of the history.
+    Progress and state live in ``checkpoint``, so a restarted query resumes
+    after the last committed batch.
     """
 
-    def update(batch: DataFrame, _: int) -> None:
-        persisted(batch, lambda rows: update_events(spark, rows, events_path, thresholds, buckets))
+    def update(batch: DataFrame, number: int) -> None:
+        add_changes(batch, number, events_path, LOAN_MONTH, whole_every)
 
-    known = snapshots.filter(F.col("dpd").isNotNull()).select(*LOAN_DAY, "dpd")
-    writer = known.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    writer = month_events(snapshots, thresholds).writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(update)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

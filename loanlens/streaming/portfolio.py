@@ -9,7 +9,8 @@ from loanlens.config import Scope
 from loanlens.operators.portfolio import balance_by_site_currency
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope
 from loanlens.operators.valuation import with_daily_fx_balance
-from loanlens.sources.keyed_table import append_rows, bucket_of, persisted, replace_keys
+from loanlens.sources.change_log import WHOLE_EVERY, add_changes, newest_rows
+from loanlens.sources.keyed_table import append_rows, persisted, replace_keys
 
 TOTAL_KEYS = ["snapshot_date", "site_id", "currency_id"]
 
@@ -64,11 +65,6 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Hash buckets of the latest-state table; raise with the number of loans so
-# each bucket stays a few hundred megabytes.
-STATE_BUCKETS = 16
-
-
 def latest_states(snapshots: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Streaming latest row per loan: the greatest day wins whatever the arrival order.
 
@@ -93,28 +89,20 @@ def start_latest_states(
     states_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    buckets: int = STATE_BUCKETS,
+    whole_every: int = WHOLE_EVERY,
 ):
-    """Upsert each changed loan's latest state into the table at ``states_path``.
+    """Upsert each changed loan's latest state into the result at ``states_path``; :func:`read_states` returns it.
 
-    The table is keyed by loan and partitioned by a hash bucket of the key;
-    a batch rewrites the buckets of the loans it changed.
+    A batch writes only the loans that it has rows of.
     """
-    states = latest_states(snapshots, fx_rates)
-    writer = (
-        states.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            lambda batch, _: persisted(
-                batch,
-                lambda b: replace_keys(
-                    spark, states_path, b.withColumn("bucket", bucket_of(*LOAN, buckets=buckets)), LOAN, "bucket"
-                ),
-            )
-        )
-    )
+
+    def update(batch: DataFrame, number: int) -> None:
+        add_changes(batch, number, states_path, LOAN, whole_every)
+
+    writer = latest_states(snapshots, fx_rates).writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(update)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOAN, "latest_date", "dpd", "balance", "loaded_at")
+    return newest_rows(spark, path, LOAN).select(*LOAN, "latest_date", "dpd", "balance", "loaded_at")

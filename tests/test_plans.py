@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.plans import inflow, migration, portfolio, valuation
+from loanlens.plans import inflow, migration, portfolio, reconciliation, valuation
 from loanlens.sources.tables import LoanTables
 
 
@@ -78,3 +78,7 @@ def test_migration_report_reads_snapshots_once(spark, data_dir):
     assert text.count("snapshots.parquet") == 1
     shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or "Exchange range" in line]
     assert len(shuffles) <= 3, shuffles
+
+
+def test_cured_loans_check_builds_the_panel_once(spark, data_dir):
+    assert plan_of(reconciliation.cured_loans_check(spark, f"{data_dir}/sf0.001")).count("snapshots.parquet") == 1

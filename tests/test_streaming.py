@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from loanlens.operators.history import entries_history, known_dpd_rows
+from loanlens.sources.change_log import add_changes, newest_rows
 from loanlens.sources.keyed_table import replace_keys
 from loanlens.sources.tables import read_snapshot_stream
 from loanlens.streaming import crossings, portfolio
@@ -101,7 +102,7 @@ def test_rows_of_any_lateness_change_events_and_totals(spark):
     # Made up for the test: a row for 2 April that arrives well over a month late.
     deliver(spark, folder, [snapshot(1, 10, d(4, 2), 50), snapshot(2, 10, d(4, 1), 0)])
     run()
-    found = spark.read.parquet(events)
+    found = crossings.read_events(spark, events)
     assert {(r.snapshot_date, r.threshold) for r in found.collect()} == {(d(4, 2), 1), (d(4, 2), 31)}
     loans = {r.snapshot_date: r.loans for r in portfolio.read_totals(spark, totals).collect()}
     assert loans[d(4, 1)] == 2 and loans[d(4, 2)] == 1 and len(loans) == 32
@@ -132,3 +133,35 @@ def test_latest_state_is_never_replaced_by_an_older_late_row(spark):
     run()
     got = {r.deal_id: (r.latest_date, r.dpd, r.balance) for r in portfolio.read_states(spark, states).collect()}
     assert got == {1: (d(4, 10), 3, 500.0), 2: (d(4, 11), 1, 60.0)}
+
+
+def test_results_stay_the_same_when_changes_are_gathered(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    folder, events, states = (os.path.join(base, n) for n in ("in", "events", "states"))
+    rates, rows = table(spark, "fx_rates", []), []
+    # Made-up histories over three months, delivered out of order, with a copy and a loan that is current throughout.
+    days = [d(3, 30), d(5, 2), d(4, 30), d(4, 1), d(5, 1), d(3, 31), d(5, 3)]
+    for k, day in enumerate(days):
+        new = [snapshot(loan, 10, day, (37 * (k + loan) * loan) % 200, 100.0 + k) for loan in range(1, 6)] + [snapshot(9, 10, day, 0)]
+        deliver(spark, folder, [*new, new[0]])
+        rows += new
+        stream = read_snapshot_stream(spark, folder)
+        crossings.start_crossing_events(spark, stream, events, base + "/p1", whole_every=3).awaitTermination()
+        portfolio.start_latest_states(spark, stream, rates, states, base + "/p2", whole_every=3).awaitTermination()
+    assert sorted(os.listdir(events + "/whole")) == ["batch=2", "batch=5"]
+    expected = entries_history(known_dpd_rows(table(spark, "snapshots", rows)))
+    found = crossings.read_events(spark, events)
+    assert found.columns == expected.columns
+    problems = diff_rows([tuple(r) for r in expected.collect()], [tuple(r) for r in found.collect()])
+    assert not problems, problems
+    latest = portfolio.read_states(spark, states).collect()
+    assert len(latest) == 6 and {(r.latest_date, r.balance) for r in latest if r.deal_id < 9} == {(d(5, 3), 106.0)}
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    path = tempfile.mkdtemp(prefix="changes-test-") + "/t"
+    first, second, third = (spark.createDataFrame(rows, "k int, v string") for rows in ([(1, "a"), (2, "b")], [(1, "c")], [(3, None)]))
+    for number, rows in ((0, first), (0, first), (1, second), (1, second), (2, third)):
+        add_changes(rows, number, path, ["k"], whole_every=2)
+    assert sorted(tuple(r) for r in newest_rows(spark, path, ["k"]).collect()) == [(1, "c"), (2, "b"), (3, None)]
+    assert newest_rows(spark, path + "-none", ["k"]) is None
