@@ -34,6 +34,7 @@ WINDOW_BYTES = 400
 PASSAGE_BYTES = 250  # a passage of fifty words, of four letters and a space each
 GRAM = 8
 SLICE_WINDOWS = 1 << 18
+BATCH_RUNS = 10_000  # runs that a task holds before it hands them on
 BLOCK_BYTES = 1 << 18  # text that one task sorts at a time, in whole buckets
 BUCKET_BYTES = 1 << 18  # larger buckets are dealt again, by so many times more of their text:
 FINER = 8
@@ -84,6 +85,15 @@ def _signed(hashes: list[int]) -> pa.Array:
 def _runs(docs: DataFrame, length: int, reach: int) -> DataFrame:
     """``(k1, k2, start, windows, lead, core, whole)``; ``lead`` is the distance from the start to the anchor."""
 
+    names = ["k1", "k2", "start", "windows", "lead", "core", "whole"]
+
+    def table(batch: pa.RecordBatch, rows: list[tuple], hashes: list[tuple]) -> pa.RecordBatch:
+        doc, start, count, lead = np.array(rows, np.int64).T
+        core, whole = zip(*hashes, strict=True)
+        at = pa.array(doc)
+        columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(start), pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32))]
+        return pa.RecordBatch.from_arrays([*columns, _signed(core), _signed(whole)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hashes = [], []
@@ -93,11 +103,11 @@ def _runs(docs: DataFrame, length: int, reach: int) -> DataFrame:
                 for a, n, p in runs(text, length, reach):
                     rows.append((i, a, n, p - a))
                     hashes.append(_hashes(view, slice(p, p + length + 1 - reach), slice(a, a + n - 1 + length)))
-            doc, start, count, lead = np.array(rows, np.int64).reshape(-1, 4).T
-            core, whole = zip(*hashes, strict=True) if hashes else ([], [])
-            at = pa.array(doc)
-            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(start), pa.array(count.astype(np.int32)), pa.array(lead.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*columns, _signed(core), _signed(whole)], names=["k1", "k2", "start", "windows", "lead", "core", "whole"])
+                    if len(rows) == BATCH_RUNS:
+                        yield table(batch, rows, hashes)
+                        rows, hashes = [], []
+            if rows:
+                yield table(batch, rows, hashes)
 
     texts = docs.select(*_keys(F.col("text")), text_bytes("text").alias("text")).where(F.octet_length("text") >= length)
     return texts.mapInArrow(run, "k1 bigint, k2 bigint, start bigint, windows int, lead int, core bigint, whole bigint")
