@@ -9,8 +9,9 @@ of differing bits, and a join on the grid of counts finds every close pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,40 +64,45 @@ def with_fingerprint(docs: DataFrame, id_col: str, text_col: str, words: int = S
     return rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, fingerprint bigint")
 
 
-def _segment_counts(half: Column) -> Column:
-    """Bit counts of the sixteen two-bit segments of a 32-bit number, two bits each."""
-    ones = F.lit(0x55555555)
-    return half.bitwiseAND(ones) + F.shiftright(half, 1).bitwiseAND(ones)
+def _segment_counts(fingerprint: Column) -> Column:
+    """Bit counts of the 32 two-bit segments of a fingerprint, two bits each."""
+    ones = F.lit(0x5555555555555555)
+    low, high = fingerprint.bitwiseAND(ones), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(ones)
+    return F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
 
 
-def _halves(fingerprint: Column) -> Column:
-    low = F.lit(0xFFFFFFFF)
-    return F.array(F.shiftrightunsigned(fingerprint, 32), fingerprint.bitwiseAND(low))
+def _blocks(value: Column, names: Iterable[int]) -> Column:
+    """``value`` with only the named ones of its eight bytes."""
+    return value.bitwiseAND(F.lit(int.from_bytes(bytes(255 * (k in names) for k in range(8)), "little", signed=True)))
 
 
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``(a, b)`` for every two distinct fingerprints of ``prints(fingerprint)`` within ``max_bits`` bits.
 
-    Of two halves, one has at most ``max_bits // 2`` of the differing bits, so
-    its segment counts are equal or, up to three bits, one step apart in one
-    segment. Each fingerprint looks into its own grid cell and the cells one
-    step up; the pair's other order covers the steps down. The exact distance
-    is then checked.
+    Four segments make a block. Counts of close fingerprints have a Manhattan
+    distance of at most ``max_bits``, so they differ in no more blocks than
+    that and agree in the others. Each fingerprint is therefore laid on one
+    grid for every choice of those others, 56 grids for three bits, and pairs
+    that share a cell are compared exactly. A pair that shares cells of several
+    grids counts on the first of them only.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the grid join covers distances of 0 to 3 bits")
     prints = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    own = prints.select("fingerprint", F.posexplode(_halves(F.col("fingerprint"))).alias("side", "half"))
-    own = own.select("fingerprint", "side", _segment_counts(F.col("half")).alias("cell"))
-    # A count of two (binary 10) is a segment's largest and has no step up.
-    steps = F.array(*(F.lit(1 << (2 * k)).cast("bigint") for k in range(16)))
-    up = F.transform(F.filter(steps, lambda s: F.col("cell").bitwiseAND(s * 2) == 0), lambda s: F.col("cell") + s)
-    cells = F.concat(F.array("cell"), up) if max_bits > 1 else F.array("cell")
-    looks = own.select(F.col("fingerprint").alias("other"), "side", F.col("cell").alias("home"), F.explode(cells).alias("cell"))
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits
-    once = (F.col("cell") != F.col("home")) | (F.col("fingerprint") < F.col("other"))
-    pairs = own.join(looks, ["side", "cell"]).where(near & once)
-    return pairs.select(F.least("fingerprint", "other").alias("a"), F.greatest("fingerprint", "other").alias("b")).distinct()
+    left_out = [set(blocks) for blocks in combinations(range(8), max_bits)]
+
+    def cells(name: str) -> DataFrame:
+        counts = _segment_counts(F.col("fingerprint"))
+        views = F.array(*(_blocks(counts, set(range(8)) - out) for out in left_out))
+        return prints.select(F.col("fingerprint").alias(name), F.posexplode(views).alias("grid", "cell"))
+
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    # The first grid that leaves out all differing blocks, for every set of these, written as a number of eight bits.
+    grids = [next((g for g, out in enumerate(left_out) if all(k in out for k in range(8) if n >> k & 1)), -1) for n in range(256)]
+    apart = _segment_counts(F.col("a")).bitwiseXOR(_segment_counts(F.col("b")))
+    differing = reduce(Column.__add__, (F.when(_blocks(apart, {k}) != 0, 1 << k).otherwise(0) for k in range(8)))
+    first = F.get(F.lit(grids), differing) == F.col("grid")
+    return cells("a").join(cells("b"), ["grid", "cell"]).where((F.col("a") < F.col("b")) & near & first).select("a", "b")
 
 
 def near_duplicates(

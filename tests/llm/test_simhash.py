@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 import corpora
 
@@ -44,7 +45,10 @@ def test_different_texts_with_one_id_or_none_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
 
 
-def test_every_close_pair_is_found(spark):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_every_close_pair_is_found(spark, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     rng = random.Random(2)
     prints = {0, 2**64 - 1}
     while len(prints) < 400:
@@ -52,9 +56,12 @@ def test_every_close_pair_is_found(spark):
         prints.add(p ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))))
     signed = np.array(sorted(prints), np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame([(p,) for p in [*signed, None]], "fingerprint bigint")
-    for bits in range(4):
-        want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= bits}
-        assert {tuple(r) for r in simhash.close_pairs(rows, bits).collect()} == want
+    try:
+        for bits in range(4):
+            want = sorted((a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= bits)
+            assert sorted(tuple(r) for r in simhash.close_pairs(rows, bits).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_no_rows(spark):
