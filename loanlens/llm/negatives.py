@@ -4,7 +4,9 @@ Vectors are dealt into buckets of similar length. A score that matters asks for
 an angle with the query that no vector of a bucket may exceed, which leaves a
 range of feasible values for each coordinate. Each bucket keeps its directions
 in order of every coordinate, so the few coordinates where a query is largest
-give short candidate lists. Only vectors on all of them are multiplied out.
+may give a short candidate list. Then only vectors within all of these ranges
+are multiplied out. Queries without a short list are multiplied with the whole
+bucket, many at once. A bucket goes to a task once, ahead of all its queries.
 """
 
 from __future__ import annotations
@@ -20,10 +22,15 @@ from pyspark.sql.window import Window
 from loanlens.llm.common import read_table, stored
 from loanlens.llm.nearest import whole_numbers
 
-BUCKET_VECTORS = 4096
+BUCKET_VECTORS = 16_384
 BLOCK_QUERIES = 512
+#: Query blocks that meet a bucket in one task; each further task gets its own copy of the bucket.
+TASK_BLOCKS = 32
+#: Queries multiplied with a whole bucket at once.
+PRODUCT_QUERIES = 64
 BAND = 1.1  # lengths within a band differ by a tenth
-FOCUS = 5  # coordinates whose candidate lists are intersected
+FOCUS = 5  # coordinates whose ranges a candidate must meet
+SHORT_LIST = 0.1  # of a bucket's vectors, for a candidate list to save time
 POSITIVES = 5
 NEGATIVES = 3
 LEAST_PERCENT, MOST_PERCENT = 50, 95
@@ -39,12 +46,12 @@ class Bucket:
         self.ids, self.labels, self.vectors = ids, labels, vectors
         lengths = np.sqrt((vectors**2).sum(1))
         self.shortest, self.longest = lengths.min(), lengths.max()
-        directions = (vectors / np.where(lengths, lengths, 1)[:, None]).T
-        self.order = np.argsort(directions, axis=1).astype(np.int32)
-        self.sorted = np.take_along_axis(directions, self.order, axis=1)
+        self.directions = (vectors / np.where(lengths, lengths, 1)[:, None]).T
+        self.order = np.argsort(self.directions, axis=1).astype(np.int32)
+        self.sorted = np.take_along_axis(self.directions, self.order, axis=1)
 
     def candidates(self, query: np.ndarray, least: float) -> np.ndarray:
-        """Places of all vectors whose product with ``query`` may reach ``least``."""
+        """Places of all vectors whose product with ``query`` may reach ``least``; every place if no list of them is short."""
         length = np.sqrt(query @ query)
         reach = length * (self.longest if least > 0 else self.shortest)
         cosine = (least - 1e-6 * abs(least)) / reach if reach else (np.inf if least > 0 else -1)
@@ -55,24 +62,41 @@ class Bucket:
         focus = np.argsort(-np.abs(query))[:FOCUS]
         own, angle = np.arccos(query[focus] / length), np.arccos(cosine)
         low, high = np.cos(np.minimum(own + angle, np.pi)) - 1e-9, np.cos(np.maximum(own - angle, 0)) + 1e-9
-        seen = np.zeros(len(self.ids), np.int8)
-        for f, a, b in zip(focus, low, high, strict=True):
-            seen[self.order[f, np.searchsorted(self.sorted[f], a) : np.searchsorted(self.sorted[f], b, "right")]] += 1
-        return np.flatnonzero(seen == len(focus))
-
-    def best(self, query: dict, top: int, same_label: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``(want, ids, scores)``: the ``top`` vectors in each wanted range of scores, of the query's label or of others."""
-        vector, wants = np.array(query["vector"]), query["wants"]
-        places = self.candidates(vector, min(w["low"] for w in wants))
-        places = places[((self.labels[places] == query["label"]) == same_label) & (self.ids[places] != query["id"])]
-        scores = self.vectors[places] @ vector
-        order = np.lexsort((self.ids[places], -scores))
-        ids, scores = self.ids[places][order], scores[order]
-        for want in wants:
-            first = np.searchsorted(-scores, -want["high"])
-            last = min(np.searchsorted(-scores, -want["low"], "right"), first + top)
-            if last > first:
-                yield want["want"], ids[first:last], scores[first:last]
+        ends = [(self.sorted[f].searchsorted(a), self.sorted[f].searchsorted(b, "right")) for f, a, b in zip(focus, low, high, strict=True)]
+        size, k = min((end - start, k) for k, (start, end) in enumerate(ends))
+        if size > SHORT_LIST * len(self.ids):
+            return np.arange(len(self.ids))
+        places = self.order[focus[k], slice(*ends[k])]
+        values = self.directions[focus[:, None], places]
+        return places[((values >= low[:, None]) & (values <= high[:, None])).all(0)]
+
+    def best(self, queries: list[dict], top: int, same_label: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """``(id, want, ids, scores)``: the ``top`` vectors in each wanted range of scores, of the query's label or of others."""
+        whole = []
+        for query in queries:
+            vector = np.array(query["vector"])
+            places = self.candidates(vector, min(w["low"] for w in query["wants"]))
+            if len(places) == len(self.ids):
+                whole.append((query, vector))
+            elif len(places):
+                yield from self._wanted(query, places, self.vectors[places] @ vector, top, same_label)
+        for k in range(0, len(whole), PRODUCT_QUERIES):
+            part = whole[k : k + PRODUCT_QUERIES]
+            for (query, _), scores in zip(part, np.array([v for _, v in part]) @ self.vectors.T, strict=True):
+                places = np.flatnonzero(scores >= min(w["low"] for w in query["wants"]))
+                yield from self._wanted(query, places, scores[places], top, same_label)
+
+    def _wanted(self, query: dict, places: np.ndarray, scores: np.ndarray, top: int, same_label: bool) -> Iterator[tuple]:
+        usable = ((self.labels[places] == query["label"]) == same_label) & (self.ids[places] != query["id"])
+        ids, scores = self.ids[places[usable]], scores[usable]
+        for want in query["wants"]:
+            inside = np.flatnonzero((scores >= want["low"]) & (scores <= want["high"]))
+            if len(inside) > top:
+                last = np.partition(scores[inside], -top)[-top]
+                inside = inside[scores[inside] >= last]
+            if len(inside):
+                inside = inside[np.lexsort((ids[inside], -scores[inside]))[:top]]
+                yield query["id"], want["want"], ids[inside], scores[inside]
 
 
 def _buckets(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -95,26 +119,30 @@ def _buckets(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.groupBy(bucket).agg(F.collect_list(F.struct("id", "label", "vector")).alias("rows")), number + 1
 
 
-def _searched(buckets: DataFrame, count: int, queries: DataFrame, top: int, same_label: bool) -> DataFrame:
-    """``(id, want, found, score)`` for blocks of queries, each with the ``bucket`` to search."""
+def _searched(buckets: DataFrame, count: int, queries: DataFrame, parts: int, top: int, same_label: bool) -> DataFrame:
+    """``(id, want, found, score)`` for blocks of queries, each with the ``bucket`` to search and which of its ``parts`` tasks does it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, bucket = None, None
+        rows, bucket = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                if batch.column(0)[i].as_py() != number:
-                    rows = batch.column(1)[i].values
+                if batch.column(0)[i].is_valid:  # a bucket comes before its queries
+                    rows, bucket = batch.column(0)[i].values, None
+                    continue
+                if bucket is None:
                     ids, labels = (rows.field(k).to_numpy(zero_copy_only=False) for k in ("id", "label"))
-                    number, bucket = batch.column(0)[i].as_py(), Bucket(ids, labels, rows.field("vector").flatten().to_numpy().reshape(len(ids), -1))
-                out = [(q["id"], *found) for q in batch.column(2)[i].as_py() for found in bucket.best(q, top, same_label)]
+                    bucket = Bucket(ids, labels, rows.field("vector").flatten().to_numpy().reshape(len(ids), -1))
+                out = list(bucket.best(batch.column(1)[i].as_py(), top, same_label))
                 if out:
                     sizes = [len(ids) for _, _, ids, _ in out]
                     columns = [np.repeat([o[0] for o in out], sizes), np.repeat(np.array([o[1] for o in out], np.int32), sizes)]
                     columns += [np.concatenate([o[2] for o in out]), np.concatenate([o[3] for o in out]).astype(np.int64)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "want", "found", "score"])
 
-    met = buckets.repartition(min(count, 10_000), "bucket").join(queries, "bucket")
-    return met.select("bucket", "rows", "queries").mapInArrow(run, "id bigint, want int, found bigint, score bigint")
+    copies = buckets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn("asks", F.lit(False))
+    both = copies.unionByName(queries.select("bucket", "part", F.lit(True).alias("asks"), "queries"), allowMissingColumns=True)
+    both = both.repartition(min(count * parts, 10_000), "bucket", "part").sortWithinPartitions("bucket", "part", "asks")
+    return both.select("rows", "queries").mapInArrow(run, "id bigint, want int, found bigint, score bigint")
 
 
 def _best(buckets: DataFrame, count: int, queries: DataFrame, blocks: int, top: int, same_label: bool) -> DataFrame:
@@ -125,13 +153,15 @@ def _best(buckets: DataFrame, count: int, queries: DataFrame, blocks: int, top:
         return queries.groupBy(block).agg(F.collect_list(F.struct("id", "label", "vector", "wants").cast(_QUERY)).alias("queries"))
 
     # One bucket for each block first: scores below the last of its best need not be sought elsewhere.
-    one = blocked(queries).withColumn("bucket", F.col("block") % count)
-    floors = _searched(buckets, count, one, top, same_label).groupBy("id", "want").agg(F.count("*").alias("n"), F.min("score").alias("floor"))
+    turn = F.floor(F.col("block") / (count * TASK_BLOCKS)).cast("int")
+    one = blocked(queries).withColumns({"bucket": F.col("block") % count, "part": turn})
+    floors = _searched(buckets, count, one, -(-blocks // (count * TASK_BLOCKS)), top, same_label).groupBy("id", "want").agg(F.count("*").alias("n"), F.min("score").alias("floor"))
     floors = floors.where(F.col("n") == top).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("want", "floor"))).alias("floors"))
     raised = F.transform("wants", lambda w: w.withField("low", F.greatest(w["low"], F.try_element_at("floors", w["want"]).cast("double"))))
     queries = queries.join(stored(floors, "score-floors"), "id", "left").withColumn("wants", raised)
-    everywhere = blocked(queries).withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    found = _searched(buckets, count, everywhere, top, same_label)
+    everywhere = blocked(queries).withColumn("part", F.floor(F.col("block") / TASK_BLOCKS).cast("int"))
+    everywhere = everywhere.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    found = _searched(buckets, count, everywhere, -(-blocks // TASK_BLOCKS), top, same_label)
     rank = F.row_number().over(Window.partitionBy("id", "want").orderBy(F.desc("score"), "found"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from loanlens.llm import negatives
 from loanlens.llm.negatives import Bucket, embedding_negatives, hard_negatives
@@ -49,6 +50,14 @@ def test_negatives_match_all_pairs(spark, monkeypatch):
     assert hard_negatives(table, table.limit(0)).count() == 0
 
 
+def test_queries_are_streamed_to_the_buckets(spark):
+    """A join of buckets and queries could broadcast the queries once for every bucket, which grows with the square of the table."""
+    table = spark.range(200).select("id", (F.col("id") % 3).alias("label"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    plan = hard_negatives(table, table)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("bucket#" in line for line in joins)
+
+
 def test_every_anchor_of_a_folder(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/odd/embeddings.parquet").collect()
     rows = []
