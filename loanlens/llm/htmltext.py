@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Set
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +33,8 @@ CONSTANT_SHARE = 0.25
 PARTS = 32
 #: Elements below this level count to the place of the one around them.
 DEEPEST_PLACE = 100
-#: Pairs of siblings compared at once; longer rows of siblings are aligned part by part.
-COMPARED_PAIRS = 40_000
+#: Rows kept at least of the table that aligns two rows of siblings; others are worked out again when needed.
+KEPT_ROWS = 200
 #: Stands for the page itself among its texts.
 PAGE = 0
 
@@ -193,48 +194,70 @@ def parse(page: str) -> tuple[Place, list[tuple[Element, str]], list[Element]]:
 
 def matched(a: Place, b: Place) -> int:
     """Size of the largest common top-down, ordered match of two trees (simple tree matching)."""
-    return 0 if a.label != b.label else 1 + sum(_match(x, y)[-1][-1] for x, y in _parts(a.children, b.children))
+    if a.label != b.label:
+        return 0
+    if not a.children or not b.children:
+        return 1
+    for best in _match(a.children, b.children, np.zeros(len(b.children) + 1, np.int64)):
+        pass
+    return 1 + int(best[-1])
 
 
-def _parts(a: list[Place], b: list[Place]) -> Iterator[tuple[list[Place], list[Place]]]:
-    """Two rows of siblings, cut into equally many parts if they are long, so that time grows with their length alone."""
-    count = math.ceil(math.sqrt(len(a) * len(b) / COMPARED_PAIRS)) or 1
-    for k in range(count):
-        x, y = (slice(len(row) * k // count, len(row) * (k + 1) // count) for row in (a, b))
-        yield a[x], b[y]
+def _shape(place: Place) -> tuple:
+    return place.label, *map(_shape, place.children)
 
 
-def _match(a: list[Place], b: list[Place]) -> list[list[int]]:
-    best = [[0] * (len(b) + 1)]
+def _match(a: list[Place], b: list[Place], best: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the siblings ``a``, the size of the best match up to it with every first part of ``b``.
+
+    ``best`` has these sizes for the siblings before ``a``.
+    """
+    numbers: dict[tuple, int] = {}
+    kinds = [numbers.setdefault(_shape(y), len(numbers)) for y in b]
+    different = list(dict(zip(kinds, b, strict=True)).values())
+    known: dict[tuple, np.ndarray] = {}
     for x in a:
-        row = [0]
-        for j, y in enumerate(b):
-            row.append(max(best[-1][j + 1], row[j], best[-1][j] + matched(x, y)))
-        best.append(row)
-    return best
+        shape = _shape(x)
+        if shape not in known:
+            if len(known) >= KEPT_ROWS:
+                known.clear()
+            known[shape] = np.array([matched(x, y) for y in different], np.int64)[kinds]
+        row = np.zeros_like(best)
+        np.maximum.accumulate(np.maximum(best[1:], best[:-1] + known[shape]), out=row[1:])
+        best = row
+        yield best
 
 
 def aligned(a: list[Place], b: list[Place]) -> list[tuple[Place | None, Place | None]]:
     """Siblings of two trees side by side; those without a partner stand alone."""
     if [x.label for x in a] == [y.label for y in b]:
         return list(zip(a, b, strict=True))
-    return [pair for x, y in _parts(a, b) for pair in _aligned_part(x, y)]
-
-
-def _aligned_part(a: list[Place], b: list[Place]) -> list[tuple[Place | None, Place | None]]:
-    best = _match(a, b)
+    if not a or not b:
+        return [(x, None) for x in a] + [(None, y) for y in b]
+    # The whole table of a long row would not fit in memory, so one row of each part is kept on the way down.
+    size = max(KEPT_ROWS, math.isqrt(len(a)))
+    above = [np.zeros(len(b) + 1, np.int64)]
+    for start in range(0, len(a) - size, size):
+        for best in _match(a[start : start + size], b, above[-1]):
+            pass
+        above.append(best)
     i, j, pairs = len(a), len(b), []
-    while i or j:
-        if i and j and a[i - 1].label == b[j - 1].label and best[i][j] == best[i - 1][j - 1] + matched(a[i - 1], b[j - 1]):
-            i, j = i - 1, j - 1
-            pairs.append((a[i], b[j]))
-        elif i and best[i][j] == best[i - 1][j]:
-            i -= 1
-            pairs.append((a[i], None))
-        else:
-            j -= 1
-            pairs.append((None, b[j]))
-    return pairs[::-1]
+    while above:
+        start = size * (len(above) - 1)
+        first = above.pop()
+        table = [first, *_match(a[start:i], b, first)]
+        while i > start:
+            best, before = table[i - start], table[i - start - 1]
+            if j and a[i - 1].label == b[j - 1].label and best[j] == before[j - 1] + matched(a[i - 1], b[j - 1]):
+                i, j = i - 1, j - 1
+                pairs.append((a[i], b[j]))
+            elif best[j] == before[j]:
+                i -= 1
+                pairs.append((a[i], None))
+            else:
+                j -= 1
+                pairs.append((None, b[j]))
+    return [*((None, y) for y in b[:j]), *pairs[::-1]]
 
 
 def merge(a: Place, b: Place) -> None:

@@ -103,6 +103,12 @@ def test_matching_finds_the_largest_common_tree():
     ]
 
 
+def test_long_rows_of_siblings_are_aligned_as_a_whole():
+    a, b = ([htmltext.Place(f"div {k}") for k in row] for row in (range(900), range(-700, 900, 2)))
+    pairs = [(x.label, y.label) for x, y in htmltext.aligned(a, b) if x and y]
+    assert pairs == [(f"div {k}", f"div {k}") for k in range(0, 900, 2)]
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     names = {1: "URL IP-address Archive-date Content-type Archive-length"}
     names[2] = names[1].replace("Archive-length", "Result-code Checksum Location Offset Filename Archive-length")
