@@ -27,6 +27,7 @@ def loan_day_features(
     counterparties: DataFrame,
     fx_rates: DataFrame | None = None,
     lookback_days: int = 30,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per loan-day with dpd (facts preferred, null if unknown), history features and descriptors.
 
@@ -34,15 +35,23 @@ def loan_day_features(
     worst dpd so far, days since the last overdue row, the change since the
     previous row, days since the loan's first row, whether the currency is foreign, the
     log balance (when rates are given), product group and counterparty type.
+    ``partitions`` sets the number of tasks that share the sorts by loan-day and
+    by loan; adaptive execution would otherwise merge small stored partitions
+    into ones that are large in memory.
     """
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(partitions, *keys) if partitions else rows
+
     # Valued before the first shuffle, which then carries one balance instead of every amount.
     if fx_rates is not None:
         valued = with_daily_fx_balance(snapshots, fx_rates)
     else:
         valued = snapshots.withColumn("balance", F.lit(None).cast("double"))
-    rows = with_fact_preferred_dpd(valued.dropDuplicates(LOAN_DAY), dpd_facts, unknown=None)
+    rows = with_fact_preferred_dpd(dealt(valued.dropDuplicates(LOAN_DAY), *LOAN_DAY), dpd_facts, unknown=None)
     names = loan_request_dim.select("deal_id", "loan_type_name")
-    rows = with_counterparty_type(rows.join(names, "deal_id", "left"), counterparties)
+    # Dealt by deal, rows meet their names and then their loan's other days without another shuffle.
+    rows = dealt(with_counterparty_type(rows, counterparties), "deal_id").join(names, "deal_id", "left")
     past = _days(-lookback_days, -1)
     history = Window.partitionBy(*LOAN).orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
     first_day = F.min("snapshot_date").over(Window.partitionBy(*LOAN))

@@ -37,6 +37,9 @@ NUMERIC = [
     "log_balance",
 ]
 HOLDOUT_ONE_IN = 5
+#: Stored bytes of snapshots (some 200,000 rows) whose loan-days one task sorts, and the most tasks.
+TASK_BYTES = 4 * 1024 * 1024
+MOST_TASKS = 4000
 CATEGORICAL = ["product_group", "counterparty_type"]
 
 
@@ -50,9 +53,14 @@ def _pipeline(numeric: list[str]) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def _tasks(t: LoanTables) -> int | None:
+    """Tasks for the loan-days, so that the memory of one does not grow with the table; None if Spark's own number will do."""
+    tasks = min(-(-t.stored_bytes("snapshots") // TASK_BYTES), MOST_TASKS)
+    return tasks if tasks > t.spark.sparkContext.defaultParallelism else None
+
+
 def fit_and_score(
     labelled: DataFrame,
-    candidates: DataFrame,
     population,
     horizon_days: int,
     numeric: list[str],
@@ -84,7 +92,7 @@ def fit_and_score(
     if holdout.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(holdout))
     log.info("AUC %s on held-out loans", auc)
-    scored = model.transform(candidates.filter(population & (F.col("snapshot_date") == F.lit(last_day))))
+    scored = model.transform(labelled.filter(population & (F.col("snapshot_date") == F.lit(last_day))))
     return scored.select(
         *LOAN,
         F.col("snapshot_date").alias("score_date"),
@@ -99,15 +107,15 @@ def fit_and_score(
 def delinquency_entry_model(spark: SparkSession, root: str, horizon_days: int = 30) -> DataFrame:
     """Probability that each loan current on the latest day goes 1+ days overdue within the horizon."""
     t = LoanTables(spark, root)
-    features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties, t.fx_rates)
+    features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties, t.fx_rates, partitions=_tasks(t))
     labelled = with_future_label(features, F.col("dpd") >= 1, horizon_days, "label")
-    return fit_and_score(labelled, labelled, F.col("dpd") == 0, horizon_days, NUMERIC)
+    return fit_and_score(labelled, F.col("dpd") == 0, horizon_days, NUMERIC)
 
 
 def cure_propensity_model(spark: SparkSession, root: str, horizon_days: int = 30) -> DataFrame:
     """Probability that each loan overdue on the latest day returns to 0 days past due within the horizon."""
     t = LoanTables(spark, root)
-    features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties)
+    features = loan_day_features(t.snapshots, t.dpd_facts, t.loan_request_dim, t.counterparties, partitions=_tasks(t))
     labelled = with_future_label(features, F.col("dpd") == 0, horizon_days, "label")
     numeric = [c for c in NUMERIC if c != "log_balance"]  # no rates, no balance
-    return fit_and_score(labelled, labelled, F.col("dpd") >= 1, horizon_days, numeric).drop("balance")
+    return fit_and_score(labelled, F.col("dpd") >= 1, horizon_days, numeric).drop("balance")

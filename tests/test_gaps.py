@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from loanlens.operators.features import loan_day_features, with_future_label
-from loanlens.plans import history, inflow
+from loanlens.plans import history, inflow, models
+from loanlens.sources.tables import LoanTables
 from tests.builders import d, saved, snapshot, tables
 
 
@@ -53,3 +54,16 @@ def test_unknown_dpd_is_neither_cured_nor_current(spark):
         (2, 1): (5, 1.0),
         (2, 2): (0, None),
     }
+
+
+def test_model_rows_are_shared_by_more_tasks_as_the_table_grows(spark, tmp_path, monkeypatch):
+    snaps = [snapshot(loan, 10, d(4, day), loan % 3) for loan in range(40) for day in range(1, 5)]
+    t = tables(spark, snapshots=snaps)
+    t["snapshots"].write.parquet(f"{tmp_path}/snapshots.parquet")
+    stored = LoanTables(spark, str(tmp_path))
+    assert models._tasks(stored) is None
+    monkeypatch.setattr(models, "TASK_BYTES", stored.stored_bytes("snapshots") // 9)
+    tasks = models._tasks(stored)
+    features = loan_day_features(stored.snapshots, t["dpd_facts"], t["loan_request_dim"], t["counterparties"], partitions=tasks)
+    assert features.count() == 160
+    assert features.rdd.getNumPartitions() == tasks >= 9
