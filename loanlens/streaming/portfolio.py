@@ -10,7 +10,7 @@ from loanlens.operators.portfolio import balance_by_site_currency
 from loanlens.operators.scope import LOAN, LOAN_DAY, in_scope
 from loanlens.operators.valuation import with_daily_fx_balance
 from loanlens.sources.change_log import WHOLE_EVERY, add_changes, newest_rows
-from loanlens.sources.keyed_table import append_rows, persisted, replace_keys
+from loanlens.sources.keyed_table import append_rows, replace_keys
 
 TOTAL_KEYS = ["snapshot_date", "site_id", "currency_id"]
 
@@ -27,13 +27,17 @@ def update_totals(
 
     Both tables are partitioned by day. The totals of a day come from all of
     its rows, so it does not matter how late one arrives; copies count once.
+    An empty batch changes nothing.
     """
+    touched = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
+    if not touched:
+        return
     append_rows(batch, f"{path}-arrived", "snapshot_date")
-    days = batch.select("snapshot_date").distinct()
-    touched = [r[0] for r in days.collect()]
     arrived = spark.read.parquet(f"{path}-arrived").filter(F.col("snapshot_date").isin(touched))
-    rows = in_scope(arrived, commercial_types, scope or Scope(), None, None).dropDuplicates(LOAN_DAY)
-    totals = balance_by_site_currency(with_daily_fx_balance(rows, fx_rates))
+    # Valued before copies collapse, so that the shuffle carries one balance instead of every amount.
+    valued = with_daily_fx_balance(in_scope(arrived, commercial_types, scope or Scope(), None, None), fx_rates)
+    totals = balance_by_site_currency(valued.select(*LOAN_DAY, "currency_id", "balance").dropDuplicates(LOAN_DAY))
+    days = spark.createDataFrame([(day,) for day in touched], "snapshot_date date")
     replace_keys(spark, path, totals, ["snapshot_date"], "snapshot_date", replaced=days)
 
 
@@ -53,7 +57,7 @@ def start_daily_totals(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        persisted(batch, lambda rows: update_totals(spark, rows, commercial_types, fx_rates, totals_path))
+        update_totals(spark, batch, commercial_types, fx_rates, totals_path)
 
     writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

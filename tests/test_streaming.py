@@ -11,7 +11,7 @@ from loanlens.sources.keyed_table import replace_keys
 from loanlens.sources.tables import read_snapshot_stream
 from loanlens.streaming import crossings, portfolio
 from loanlens.streaming.fact_merge import merge_dpd_facts
-from tests.builders import d, snapshot, table
+from tests.builders import d, snapshot, table, tables
 from tests.compare import diff_rows
 
 
@@ -165,3 +165,11 @@ def test_a_replayed_batch_changes_nothing(spark):
         add_changes(rows, number, path, ["k"], whole_every=2)
     assert sorted(tuple(r) for r in newest_rows(spark, path, ["k"]).collect()) == [(1, "c"), (2, "b"), (3, None)]
     assert newest_rows(spark, path + "-none", ["k"]) is None
+
+
+def test_an_empty_batch_leaves_the_totals_as_they_are(spark, tmp_path):
+    t = tables(spark, snapshots=[snapshot(1, 10, d(4, 1), 0), snapshot(2, 10, d(4, 2), 0)])
+    path = str(tmp_path / "totals")
+    for rows in (t["snapshots"].limit(0), t["snapshots"], t["snapshots"].limit(0)):
+        portfolio.update_totals(spark, rows, t["commercial_types"], t["fx_rates"], path)
+    assert sorted((r.snapshot_date, r.loans) for r in portfolio.read_totals(spark, path).collect()) == [(d(4, 1), 1), (d(4, 2), 1)]
