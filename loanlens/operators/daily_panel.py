@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.config import MigrationConfig
 from loanlens.functions.labels import highest_crossed
 from loanlens.functions.valuation import BALANCE
-from loanlens.operators.panel import SEED, PEAK_TYPE, reconciled
+from loanlens.operators.panel import SEED, PEAK_TYPE, by_day, reconciled, up_to_row
 from loanlens.operators.scope import LOAN, with_counterparty_type
 
 ROWS = f"array<struct<snapshot_date:date,dpd:int,source:string,prev_dpd:int,filled_balance:{BALANCE.simpleString()}>>"
@@ -52,43 +52,40 @@ def with_days(state: DataFrame | None, days: DataFrame, counterparties: DataFram
     may be one or many; adding them one by one or together ends the same.
     """
     listed = days.filter(F.col("is_snapshot") | (F.col("is_fact") & (F.col("snapshot_date") != F.lit(cfg.seed_date))))
-    rows = with_counterparty_type(reconciled(listed, cfg), counterparties)
+    rows = with_counterparty_type(reconciled(listed, cfg), counterparties).withColumns(
+        {"prev_dpd": F.lag("dpd").over(by_day()), "filled_balance": F.last("balance", ignorenulls=True).over(up_to_row())}
+    )
     typed = F.when(F.col("is_window_snapshot") & F.col("counterparty_type").isNotNull(), F.struct("snapshot_date", "counterparty_type"))
+    valued = F.when(F.col("balance").isNotNull(), F.struct("snapshot_date", "balance"))
     added = rows.groupBy(*LOAN).agg(
-        F.array_sort(F.collect_list(F.struct("snapshot_date", "dpd", "source", "balance"))).alias("_new"),
+        F.sort_array(F.collect_list(F.struct("snapshot_date", "dpd", "source", "prev_dpd", "filled_balance"))).alias("_new"),
         F.max("is_window_snapshot").alias("_seen"),
         F.max(typed)["counterparty_type"].alias("_type"),
+        F.min(valued)["balance"].alias("_first"),
     )
     types = _state_types(cfg)
     if state is None:
         loans = added.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
     else:
         loans = state.select(*LOAN, *types).join(added, LOAN, "full")
-    loans = loans.withColumn("_new", F.coalesce("_new", F.array()))
-    balances = F.transform("_new", lambda row: row["balance"])
-
-    def known(values: Column, place: int) -> Column:
-        return F.try_element_at(F.filter(values, lambda b: b.isNotNull()), F.lit(place))
-
-    def panel_row(row: Column, i: Column) -> Column:
-        before = F.when(i == 0, F.col("last_dpd")).otherwise(F.get("_new", i - 1)["dpd"])
-        filled = F.coalesce(known(F.slice(balances, F.lit(1), i + 1), -1), F.col("last_balance"))
-        return F.struct(row["snapshot_date"], row["dpd"], row["source"], before, filled)
-
     none = F.array().cast(ROWS)
     loans = loans.withColumns(
-        {
-            "_rows": F.concat(F.coalesce("open", none), F.transform("_new", panel_row).cast(ROWS)),
-            "_first": F.coalesce(F.col("last_balance"), known(balances, 1)),
-        }
+        {"_new": F.coalesce("_new", none), "open": F.coalesce("open", none), "_first": F.coalesce("last_balance", "_first")}
     )
-    fill = F.transform("_rows", lambda row: row.withField("filled_balance", F.coalesce(row["filled_balance"], F.col("_first"))))
-    settled = F.when(F.col("_first").isNotNull(), fill).otherwise(none)
-    loans = loans.withColumn("settled", settled)
+
+    def panel_row(row: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.col("last_dpd")).otherwise(row["prev_dpd"])
+        return F.struct(row["snapshot_date"], row["dpd"], row["source"], before, F.coalesce(row["filled_balance"], F.col("_first")))
+
+    # Open rows have no balance yet, so the first known one is theirs.
+    opened = F.transform("open", lambda row: row.withField("filled_balance", F.col("_first")))
+    loans = loans.withColumn("_rows", F.concat(opened, F.transform("_new", panel_row).cast(ROWS)))
+    loans = loans.withColumn("settled", F.when(F.col("_first").isNotNull(), F.col("_rows")).otherwise(none))
+    newest = F.try_element_at("_new", F.lit(-1))
     after = {
         "in_scope": F.coalesce("in_scope", F.lit(False)) | F.coalesce("_seen", F.lit(False)),
-        "last_dpd": F.when(F.size("_new") > 0, F.element_at("_new", -1)["dpd"]).otherwise(F.col("last_dpd")),
-        "last_balance": F.coalesce(known(balances, -1), F.col("last_balance")),
+        "last_dpd": F.when(F.size("_new") > 0, newest["dpd"]).otherwise(F.col("last_dpd")),
+        "last_balance": F.coalesce(newest["filled_balance"], F.col("last_balance")),
         "counterparty_type": F.coalesce("_type", "counterparty_type"),
         "open": F.when(F.col("_first").isNull(), F.col("_rows")).otherwise(none),
     }

@@ -22,13 +22,31 @@ def _stored(spark: SparkSession, path: str, cfg: MigrationConfig) -> DataFrame:
     return spark.read.schema(daily.stored_schema(cfg)).parquet(path)
 
 
-def add_days(spark: SparkSession, root: str, path: str, until: date, cfg: MigrationConfig | None = None) -> None:
+def _arrived(t: LoanTables, first: date, until: date, cfg: MigrationConfig) -> DataFrame:
+    """The merged loan-days of ``first..until``."""
+    new = F.col("snapshot_date").between(first, until)
+    return pnl.merged_loan_days(
+        t.snapshots.filter(new), t.dpd_facts.filter(new), t.legacy_balances.filter(new), t.small("fx_rates"), t.small("commercial_types"), cfg
+    )
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Loan-days stored with a folder for each day, so that reading a day costs as much as that day holds."""
+    path = run_folder(rows.sparkSession, "loan-days")
+    write_partitions(rows, path, "snapshot_date")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def add_days(
+    spark: SparkSession, root: str, path: str, until: date, cfg: MigrationConfig | None = None, arrived: DataFrame | None = None
+) -> None:
     """Extend the panel stored at ``path`` up to ``until``.
 
     Reads the dated rows after the last stored day and that day's state of each
     loan, and writes one new partition. A first run starts with the seed day.
     Running the latest day again writes the same partition; days must not be
-    added before a stored one.
+    added before a stored one. ``arrived`` holds the merged loan-days if they
+    are at hand, other days' among them or not; by default the input tables are read.
     """
     cfg = cfg or MigrationConfig()
     days = [date.fromisoformat(day) for day in partition_values(spark, path)]
@@ -36,13 +54,14 @@ def add_days(spark: SparkSession, root: str, path: str, until: date, cfg: Migrat
         raise ValueError(f"later days than {until} are stored")
     before = max((day for day in days if day < until), default=None)
     first = before + timedelta(days=1) if before else cfg.seed_date
-    t, new = LoanTables(spark, root), F.col("snapshot_date").between(first, until)
-    rows = pnl.merged_loan_days(
-        t.snapshots.filter(new), t.dpd_facts.filter(new), t.legacy_balances.filter(new), t.small("fx_rates"), t.small("commercial_types"), cfg
-    )
+    t = LoanTables(spark, root)
+    if arrived is None:
+        rows = _arrived(t, first, until, cfg)
+    else:
+        rows = arrived.filter(F.col("snapshot_date").between(first, until))
     state = _stored(spark, path, cfg).filter(F.col("through") == before) if before else None
     after = daily.with_days(state, rows, t.counterparties, cfg)
-    write_partitions(after.withColumn("through", F.lit(until)), path, "through")
+    write_partitions(after.withColumn("through", F.lit(until)), path, "through", single=True)
 
 
 def stored_panel(spark: SparkSession, root: str, path: str, cfg: MigrationConfig | None = None) -> DataFrame:
@@ -63,16 +82,20 @@ def migration_daily_run(
 
     The days before that period are added together. ``path`` is the stored
     panel, by default a new one in the work folder; days that it already holds
-    are not added again.
+    are not added again. The input tables need not be sorted by day, so they
+    are read once for all days to add, not once a day.
     """
     cfg = cfg or MigrationConfig()
     path = path or run_folder(spark, "stored-panel")
     first = cfg.periods[-1].start
     done = max(partition_values(spark, path), default="")
-    for k in range(-1, (cfg.end - first).days + 1):
-        day = first + timedelta(days=k)
-        if day.isoformat() > done:
-            add_days(spark, root, path, day, cfg)
+    days = [first + timedelta(days=k) for k in range(-1, (cfg.end - first).days + 1)]
+    missing = [day for day in days if day.isoformat() > done]
+    if missing:
+        start = date.fromisoformat(done) + timedelta(days=1) if done else cfg.seed_date
+        arrived = _by_day(_arrived(LoanTables(spark, root), start, cfg.end, cfg))
+        for day in missing:
+            add_days(spark, root, path, day, cfg, arrived)
     states = _stored(spark, path, cfg).filter(F.col("through").between(first, cfg.end))
     peaks = daily.peaks_so_far(states, cfg).withColumn("loan_type_name", F.lit(None).cast("string"))
     columns = ["through", *LOAN, "loan_type_name", "counterparty_type"]

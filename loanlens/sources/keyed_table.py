@@ -71,10 +71,13 @@ def replace_keys(
         empty_partitions(merged, path, partition_col, touched)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``rows`` over the partitions that they belong to; other partitions stay."""
+def write_partitions(rows: DataFrame, path: str, partition_col: str, single: bool = False) -> None:
+    """Write ``rows`` over the partitions that they belong to; other partitions stay.
+
+    Rows of a ``single`` partition are written by the tasks that hold them, without a shuffle.
+    """
     (
-        rows.hint("rebalance", partition_col)
+        (rows if single else rows.hint("rebalance", partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -64,3 +64,15 @@ def test_daily_reports_of_a_folder(spark, data_dir):
     # The rest in one step ends with the same panel and totals as a full build.
     add_days(spark, root, path, CFG.end, CFG)
     assert rows(stored_panel(spark, root, path, CFG)) == rows(migration.loan_daily_panel(spark, root))
+
+
+def test_inputs_are_read_once_for_all_missing_days(spark, monkeypatch):
+    snaps = [snapshot(1, 10, d(3, 31) + timedelta(days=k), 10 * k, 700) for k in range(34)]
+    root, path = saved(tables(spark, snapshots=snaps)), new_path()
+    cfg = replace(CFG, end=d(5, 3), periods=(CFG.periods[0], Period("may", d(5, 1), d(5, 3))))
+    add_days(spark, root, path, d(4, 20), cfg)
+    reads, merged = [], migration_daily.pnl.merged_loan_days
+    monkeypatch.setattr(migration_daily.pnl, "merged_loan_days", lambda *given: reads.append(given) or merged(*given))
+    found = rows(migration_daily.migration_daily_run(spark, root, cfg, path).select("report_day", "loans"))
+    assert found == [(d(5, 1), 1), (d(5, 2), 1), (d(5, 3), 1)]
+    assert len(reads) == 1
